@@ -48,22 +48,35 @@ def _hex_bounds(cidr: str) -> tuple[str, str]:
     return f"{lo:032x}", f"{hi:032x}"
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate `value` once and hand it to `body`.
+
+    Binding an intermediate value through a one-element ``transform`` keeps
+    the expression tree linear: Catalyst would otherwise copy the (large)
+    parsing expression into every place that uses it.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _ranges_literal(cidrs: tuple[str, ...]) -> Column:
+    return F.array(*[
+        F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+        for lo, hi in (_hex_bounds(c) for c in cidrs)
+    ])
+
+
 def _in_any(addr: Column, cidrs: tuple[str, ...]) -> Column:
-    cond = F.lit(False)
-    for cidr in cidrs:
-        lo, hi = _hex_bounds(cidr)
-        cond = cond | ((addr >= F.lit(lo)) & (addr <= F.lit(hi)))
-    return cond
+    return F.exists(_ranges_literal(cidrs), lambda r: (addr >= r["lo"]) & (addr <= r["hi"]))
 
 
 def _byte_hex(part: Column) -> Column:
     return F.lpad(F.lower(F.hex(part.cast("int"))), 2, "0")
 
 
-def _ipv4_hex(v4: Column) -> Column:
+def _ipv4_hex(v4: Column, sep: str = "") -> Column:
     """Eight hex digits of dotted IPv4 text already known to be valid."""
-    parts = F.split(v4, r"\.")
-    return F.concat(*[_byte_hex(F.get(parts, i)) for i in range(4)])
+    return _let(F.split(v4, r"\."), lambda p: F.concat(
+        _byte_hex(p[0]), _byte_hex(p[1]), F.lit(sep), _byte_hex(p[2]), _byte_hex(p[3])))
 
 
 def _groups_valid(groups: Column) -> Column:
@@ -74,44 +87,39 @@ def _groups_hex(groups: Column) -> Column:
     return F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
 
 
+def _split_groups(text: Column) -> Column:
+    return _let(text, lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, ":", -1)))
+
+
+def _expand_groups(e: Column) -> Column:
+    """Hex of colon-separated groups with at most one '::'; NULL when malformed."""
+    def from_halves(h: Column) -> Column:
+        def with_groups(lg: Column, rg: Column) -> Column:
+            n_given = F.size(lg) + F.size(rg)
+            return F.when(
+                (F.size(h) == 2) & (n_given <= 7) & _groups_valid(lg) & _groups_valid(rg),
+                F.concat(_groups_hex(lg), F.repeat(F.lit("0000"), 8 - n_given), _groups_hex(rg)),
+            )
+        compressed = _let(_split_groups(h[0]), lambda lg: _let(_split_groups(F.get(h, 1)), lambda rg: with_groups(lg, rg)))
+        full = _let(F.split(e, ":", -1), lambda g: F.when(
+            (F.size(h) == 1) & (F.size(g) == 8) & _groups_valid(g), _groups_hex(g)))
+        return F.coalesce(compressed, full)
+    return _let(F.split(e, "::", -1), from_halves)
+
+
 def _ipv6_hex(s: Column) -> Column:
     """32 hex digits of IPv6 text in any standard form, NULL when unreadable."""
-    body = F.regexp_replace(s, r"%.*$", "")  # drop a zone index such as %eth0
-    tail = F.regexp_extract(body, r":([^:]*)$", 1)
-    tail_is_v4 = tail.rlike(IPV4_PATTERN)
-    v4_hex = _ipv4_hex(tail)
-    expanded = F.when(
-        body.contains("."),
-        F.when(
-            tail_is_v4,
-            F.concat(
-                F.regexp_replace(body, r"[^:]*$", ""),
-                F.substring(v4_hex, 1, 4), F.lit(":"), F.substring(v4_hex, 5, 4),
-            ),
-        ),
-    ).otherwise(body)
-    halves = F.split(expanded, "::", -1)
-    n_halves = F.size(halves)
-    left = F.get(halves, 0)
-    right = F.get(halves, 1)
-    left_groups = F.when(left == "", F.array().cast("array<string>")).otherwise(F.split(left, ":", -1))
-    right_groups = F.when(right == "", F.array().cast("array<string>")).otherwise(F.split(right, ":", -1))
-    n_given = F.size(left_groups) + F.size(right_groups)
-    compressed = F.when(
-        (n_halves == 2) & (n_given <= 7) & _groups_valid(left_groups) & _groups_valid(right_groups),
-        F.concat(
-            _groups_hex(left_groups),
-            F.repeat(F.lit("0000"), 8 - n_given),
-            _groups_hex(right_groups),
-        ),
-    )
-    full_groups = F.split(expanded, ":", -1)
-    full = F.when(
-        (n_halves == 1) & (F.size(full_groups) == 8) & _groups_valid(full_groups),
-        _groups_hex(full_groups),
-    )
-    ok_chars = body.rlike(r"^[0-9a-f:.]+$") & body.contains(":")
-    return F.when(ok_chars & expanded.isNotNull(), F.coalesce(compressed, full))
+    def with_body(body: Column) -> Column:
+        def with_tail(tail: Column) -> Column:
+            expanded = F.when(
+                body.contains("."),
+                F.when(tail.rlike(IPV4_PATTERN),
+                       F.concat(F.regexp_replace(body, r"[^:]*$", ""), _ipv4_hex(tail, ":"))),
+            ).otherwise(body)
+            ok = body.rlike(r"^[0-9a-f:.]+$") & body.contains(":")
+            return F.when(ok, _let(expanded, _expand_groups))
+        return _let(F.regexp_extract(body, r":([^:]*)$", 1), with_tail)
+    return _let(F.regexp_replace(s, r"%.*$", ""), with_body)  # a zone index such as %eth0 is dropped
 
 
 def ip_to_address(ip: Column) -> Column:
@@ -120,11 +128,10 @@ def ip_to_address(ip: Column) -> Column:
     IPv4 needs four decimal parts 0-255 without leading zeros.  IPv6 accepts
     full, compressed ('::') and embedded-IPv4 forms in either letter case.
     """
-    s = F.lower(trim_unicode(ip))
-    return (
+    return _let(F.lower(trim_unicode(ip)), lambda s: (
         F.when(s.rlike(IPV4_PATTERN), F.concat(F.lit(V4_MAPPED_PREFIX), _ipv4_hex(s)))
         .otherwise(_ipv6_hex(s))
-    )
+    ))
 
 
 def is_v4_mapped(address: Column) -> Column:
@@ -136,14 +143,12 @@ def ip_status(address: Column) -> Column:
 
     IPv4-mapped addresses are judged by their IPv4 part.
     """
-    v4_non_global = _in_any(address, NON_GLOBAL_V4) & ~_in_any(address, GLOBAL_EXCEPTIONS_V4)
-    v6_non_global = _in_any(address, NON_GLOBAL_V6) & ~_in_any(address, GLOBAL_EXCEPTIONS_V6)
-    non_global = F.when(is_v4_mapped(address), v4_non_global).otherwise(v6_non_global)
-    return (
-        F.when(address.isNull(), "INVALID")
-        .when(non_global, "NON_GLOBAL")
-        .otherwise("GLOBAL")
-    )
+    def status(a: Column) -> Column:
+        v4_non_global = _in_any(a, NON_GLOBAL_V4) & ~_in_any(a, GLOBAL_EXCEPTIONS_V4)
+        v6_non_global = _in_any(a, NON_GLOBAL_V6) & ~_in_any(a, GLOBAL_EXCEPTIONS_V6)
+        non_global = F.when(is_v4_mapped(a), v4_non_global).otherwise(v6_non_global)
+        return F.when(a.isNull(), "INVALID").when(non_global, "NON_GLOBAL").otherwise("GLOBAL")
+    return _let(address, status)
 
 
 def is_valid_ip_text(ip: Column) -> Column:

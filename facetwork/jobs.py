@@ -78,3 +78,169 @@ def revenue_by_currency(spark, data_dir): return measures.revenue_by_currency(wa
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.conversion_funnel(RawInputs.read(spark, data_dir).raw_events)
+
+
+# ---------------------------------------------------------------- IP geolocation
+
+def _ranges(spark, data_dir):
+    from facetwork.sources.tables import read_table
+    return read_table(spark, data_dir, "ip_ranges")
+
+
+def classify_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct trimmed event IP with its 32-hex-digit address and status."""
+    from facetwork.functions.ipaddr import ip_status, ip_to_address
+    from facetwork.functions.text import trim_unicode
+
+    ev = RawInputs.read(spark, data_dir).raw_events
+    ips = ev.select(trim_unicode(F.col("ip")).alias("ip")).filter(
+        F.col("ip").isNotNull() & (F.col("ip") != "")).distinct()
+    return ips.select("ip", ip_to_address(F.col("ip")).alias("address")).withColumn(
+        "ip_status", ip_status(F.col("address")))
+
+
+def enrich_ip_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The IP location table built from the events and the range database."""
+    from facetwork.operators import geo
+
+    return geo.enrich_ip_locations(RawInputs.read(spark, data_dir).raw_events, _ranges(spark, data_dir))
+
+
+def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IPs and events per lookup status against the 80% located-events target."""
+    from facetwork.operators import geo
+
+    ev = RawInputs.read(spark, data_dir).raw_events
+    return geo.geo_coverage(geo.enrich_ip_locations(ev, _ranges(spark, data_dir)), ev)
+
+
+# ---------------------------------------------------------------- profiling
+
+def _raw_tables(spark, data_dir):
+    inp = RawInputs.read(spark, data_dir)
+    return {"raw_events": inp.raw_events, "raw_ip_locations": inp.raw_ip_locations, "raw_products": inp.raw_products}
+
+
+def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and stored size of each raw table."""
+    from facetwork.operators import profiling
+    return profiling.table_stats(_raw_tables(spark, data_dir))
+
+
+def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of each raw table as stored."""
+    from facetwork.operators import profiling
+    from facetwork.sources.tables import read_table
+    stored = {n: read_table(spark, data_dir, n) for n in ("raw_events", "raw_ip_locations", "raw_products")}
+    return profiling.column_catalog(spark, stored)
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, blanks and approximate distinct values per raw column, worst first."""
+    from facetwork.operators import profiling
+    t = _raw_tables(spark, data_dir)
+    ev_cols = [c for c in t["raw_events"].columns if c != "payload"]
+    parts = [
+        profiling.profile_columns(t["raw_events"], "raw_events", ev_cols, with_blanks=True),
+        profiling.profile_columns(t["raw_ip_locations"], "raw_ip_locations"),
+        profiling.profile_columns(t["raw_products"], "raw_products"),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.orderBy(F.desc("null_pct"), "table_name", "column_name")
+
+
+def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of events per event type."""
+    from facetwork.operators import profiling
+    return profiling.value_distribution(RawInputs.read(spark, data_dir).raw_events, "collection")
+
+
+def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows against distinct keys for each raw table's key."""
+    from facetwork.operators import profiling
+    t = _raw_tables(spark, data_dir)
+    a = profiling.key_uniqueness(t["raw_events"], "raw_events", "event_id")
+    b = profiling.key_uniqueness(t["raw_ip_locations"], "raw_ip_locations", "ip")
+    c = profiling.key_uniqueness(t["raw_products"], "raw_products", "product_id")
+    return a.unionByName(b).unionByName(c)
+
+
+def event_conformance(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.event_conformance(RawInputs.read(spark, data_dir).raw_events)
+
+
+def event_time_range(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.event_time_range(RawInputs.read(spark, data_dir).raw_events)
+
+
+def json_type_census(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.json_type_census(RawInputs.read(spark, data_dir).raw_events)
+
+
+def json_key_census(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.json_key_census(RawInputs.read(spark, data_dir).raw_events)
+
+
+def path_event_types(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.path_event_types(RawInputs.read(spark, data_dir).raw_events)
+
+
+def ip_conformance(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.ip_conformance(RawInputs.read(spark, data_dir).raw_ip_locations)
+
+
+def geo_status_summary(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.geo_status_summary(RawInputs.read(spark, data_dir).raw_ip_locations)
+
+
+def top_countries(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.top_countries(RawInputs.read(spark, data_dir).raw_ip_locations)
+
+
+def product_conformance(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.product_conformance(RawInputs.read(spark, data_dir).raw_products)
+
+
+def top_categories(spark, data_dir):
+    from facetwork.operators import profiling
+    return profiling.top_categories(RawInputs.read(spark, data_dir).raw_products)
+
+
+def ip_join_coverage(spark, data_dir):
+    from facetwork.operators import profiling
+    inp = RawInputs.read(spark, data_dir)
+    return profiling.ip_join_coverage(inp.raw_events, inp.raw_ip_locations)
+
+
+def product_join_coverage(spark, data_dir):
+    from facetwork.operators import profiling
+    inp = RawInputs.read(spark, data_dir)
+    return profiling.product_join_coverage(inp.raw_events, inp.raw_products)
+
+
+def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct event IP texts estimated with a HyperLogLog++ sketch, plus exact non-NULL rows."""
+    from facetwork.operators.profiling import SKETCH_RSD
+    ev = RawInputs.read(spark, data_dir).raw_events
+    return ev.agg(
+        F.approx_count_distinct("ip", SKETCH_RSD).cast("bigint").alias("distinct_ips_approx"),
+        F.count("ip").cast("bigint").alias("exact_rows"),
+    )
+
+
+def sample_documents(spark: SparkSession, data_dir: str, n: int = 20_000, seed: int = 7) -> DataFrame:
+    """A repeatable uniform sample of n source documents (file position as identity)."""
+    from facetwork.operators import profiling
+    from facetwork.sources.tables import table_path
+    docs = spark.read.parquet(table_path(data_dir, "event_docs")).select(
+        "doc", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return profiling.sample_rows(docs, n, seed, ["_file", "_row"]).select("doc")
