@@ -244,3 +244,132 @@ def sample_documents(spark: SparkSession, data_dir: str, n: int = 20_000, seed:
     docs = spark.read.parquet(table_path(data_dir, "event_docs")).select(
         "doc", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return profiling.sample_rows(docs, n, seed, ["_file", "_row"]).select("doc")
+
+
+# ---------------------------------------------------------------- discovery and catalogue
+
+BRAND = "aurelle"
+PREFERRED_HOSTS = ["www.aurelle-us.example", "www.aurelle-uk.example"]
+DEFAULT_HOST = "www.aurelle-us.example"
+
+
+def _events(spark, data_dir):
+    return RawInputs.read(spark, data_dir).raw_events
+
+
+def _pages(spark, data_dir):
+    from facetwork.sources.tables import read_table
+    return read_table(spark, data_dir, "fetched_pages")
+
+
+def discover_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl worklist: product ids from page views and successful carts."""
+    from facetwork.operators import discovery
+    return discovery.discover_products(_events(spark, data_dir))
+
+
+def storefront_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand shop hosts ranked by discovered products."""
+    from facetwork.operators import discovery
+    return discovery.storefront_hosts(discovery.discover_products(_events(spark, data_dir)), BRAND)
+
+
+def discovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import discovery
+    wl = discovery.discover_products(_events(spark, data_dir))
+    return discovery.discovery_summary(wl, discovery.storefront_hosts(wl, BRAND))
+
+
+def host_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import discovery
+    wl = discovery.discover_products(_events(spark, data_dir))
+    return discovery.host_pools(spark, discovery.storefront_hosts(wl, BRAND), PREFERRED_HOSTS, DEFAULT_HOST)
+
+
+def fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch attempt classified as a success or a named error."""
+    from facetwork.operators import pages
+    return pages.fetch_log(_pages(spark, data_dir))
+
+
+def extract_jsonld_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import pages
+    return pages.extract_jsonld_products(_pages(spark, data_dir))
+
+
+def pending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worklist products without a final fetch outcome, most popular first."""
+    from facetwork.operators import discovery, pages
+    wl = discovery.discover_products(_events(spark, data_dir))
+    return discovery.pending_products(wl, pages.fetch_log(_pages(spark, data_dir)))
+
+
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next fetch URL for every pending product."""
+    from facetwork.operators import discovery, pages
+    wl = discovery.discover_products(_events(spark, data_dir))
+    log = pages.fetch_log(_pages(spark, data_dir))
+    pools = discovery.host_pools(spark, discovery.storefront_hosts(wl, BRAND), PREFERRED_HOSTS, DEFAULT_HOST)
+    return discovery.fetch_plan(discovery.pending_products(wl, log), pools, log)
+
+
+def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import catalog, discovery, pages
+    wl = discovery.discover_products(_events(spark, data_dir))
+    return catalog.fetch_summary(pages.fetch_log(_pages(spark, data_dir)), wl)
+
+
+def latest_successful_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest successful fetch per product as its clean product record."""
+    from facetwork.operators import catalog, pages
+    return catalog.latest_successful_products(pages.fetch_log_with_attributes(_pages(spark, data_dir)))
+
+
+def dedupe_prefer_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import catalog
+    return catalog.dedupe_prefer_named(RawInputs.read(spark, data_dir).raw_products)
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import catalog, discovery
+    inp = RawInputs.read(spark, data_dir)
+    return catalog.catalog_coverage(inp.raw_products, discovery.discover_products(inp.raw_events))
+
+
+def validate_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import catalog
+    p = RawInputs.read(spark, data_dir).raw_products
+    return catalog.validate_load(p, p, "product_id")
+
+
+def load_product_catalog(spark: SparkSession, data_dir: str, source_file: str = "raw_products.parquet") -> DataFrame:
+    """The product table loaded from the crawl log: one row per id, named rows preferred."""
+    from facetwork.operators import catalog
+    chosen = catalog.choose_named_rows(RawInputs.read(spark, data_dir).raw_products)
+    return chosen.withColumn("_loaded_at", F.current_timestamp()).withColumn("_source_file", F.lit(source_file))
+
+
+def patch_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored product rows patched with the latest fetch facts of each product."""
+    from facetwork.sources.upsert import upsert_patch
+    inp = RawInputs.read(spark, data_dir)
+    pages_df = _pages(spark, data_dir)
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    latest = pages_df.groupBy("product_id").agg(F.max_by(
+        F.struct("host", "source_url", "http_status", "crawled_at"), F.col("crawled_at")).alias("_r"))
+    updates = latest.select(
+        "product_id", F.col("_r.host").alias("host"), F.col("_r.source_url").alias("source_url"),
+        F.col("_r.http_status").cast("string").alias("http_status"),
+        F.date_format(F.to_utc_timestamp(F.col("_r.crawled_at"), tz), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("crawled_at"),
+    )
+    return upsert_patch(inp.raw_products, updates, "product_id", ["host", "source_url", "http_status", "crawled_at"])
+
+
+def all_product_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import discovery
+    return discovery.all_product_refs(_events(spark, data_dir))
+
+
+def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    from facetwork.operators import catalog
+    return catalog.repair_categories(warehouse(spark, data_dir).stg_products)
