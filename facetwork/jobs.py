@@ -373,3 +373,122 @@ def all_product_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetwork.operators import catalog
     return catalog.repair_categories(warehouse(spark, data_dir).stg_products)
+
+
+# ---------------------------------------------------------------- data-quality checks
+
+def check_not_null_columns(spark, data_dir):
+    from facetwork.operators import quality
+    return quality.check_not_null(quality.warehouse_tables(warehouse(spark, data_dir)), quality.NOT_NULL_RULES)
+
+
+def check_value_ranges(spark, data_dir):
+    from facetwork.operators import quality
+    return quality.check_ranges(quality.warehouse_tables(warehouse(spark, data_dir)), quality.RANGE_RULES)
+
+
+def check_accepted_values(spark, data_dir):
+    from facetwork.operators import quality
+    return quality.check_accepted_values(quality.warehouse_tables(warehouse(spark, data_dir)), quality.ACCEPTED_VALUE_RULES)
+
+
+def check_unique_keys(spark, data_dir):
+    from facetwork.operators import quality
+    return quality.check_unique(quality.warehouse_tables(warehouse(spark, data_dir)), quality.UNIQUE_RULES)
+
+
+def check_fact_relationships(spark, data_dir):
+    from facetwork.operators import quality
+    wh = warehouse(spark, data_dir)
+    return quality.check_relationships(wh.fact_sales_order_detail, quality.fact_relationship_rules(wh))
+
+
+def check_domain_currency(spark, data_dir):
+    from facetwork.operators import quality
+    return quality.check_domain_currency(warehouse(spark, data_dir).stg_order_lines)
+
+
+def check_row_parity(spark, data_dir):
+    from facetwork.operators import quality
+    wh = warehouse(spark, data_dir)
+    return quality.check_row_parity(wh.fact_sales_order_detail, wh.stg_order_lines)
+
+
+def check_sum_parity(spark, data_dir):
+    from facetwork.operators import quality
+    wh = warehouse(spark, data_dir)
+    return quality.check_sum_parity(wh.fact_sales_order_detail, wh.mart_sales)
+
+
+def check_no_raw_pii(spark, data_dir):
+    from facetwork.operators import quality
+    return quality.check_no_raw_pii(spark, warehouse(spark, data_dir).models())
+
+
+# ---------------------------------------------------------------- documents, exports, loads
+
+def normalize_options(spark, data_dir):
+    from facetwork.operators.options import normalize_options as run
+    return run(_events(spark, data_dir))
+
+
+def _docs(spark, data_dir):
+    from facetwork.sources.tables import read_table
+    return read_table(spark, data_dir, "event_docs")
+
+
+def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source documents made safe for a fixed-schema table."""
+    from facetwork.sources import documents
+    return documents.normalize_documents(_docs(spark, data_dir))
+
+
+def land_event_documents(spark: SparkSession, data_dir: str, run_id: str = "run_landing") -> DataFrame:
+    """Source documents landed as raw event rows (normalised payload, declared text columns)."""
+    from facetwork.sources import documents
+    return documents.land_event_documents(_docs(spark, data_dir), run_id)
+
+
+def export_event_documents(spark: SparkSession, data_dir: str, part_size: int = 1_000_000) -> DataFrame:
+    """Export raw events as key-ordered gzip JSON Lines parts below the checkpoint folder."""
+    from facetwork.session import new_work_dir
+    from facetwork.sources import export
+    target = new_work_dir(spark, "export")
+    ev = RawInputs.read(spark, data_dir).raw_events
+    return export.export_table(ev, "raw_events", "event_id", target, export.read_manifest(spark, target), part_size)
+
+
+def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the announced files into the raw tables and return every loaded line."""
+    from facetwork.session import new_work_dir
+    from facetwork.streaming import ingest
+    work = new_work_dir(spark, "ingest")
+    ingest.ingest_stream(spark, data_dir, f"{work}/tables", f"{work}/checkpoint", file_glob="file_arrivals.parquet")
+    return ingest.loaded_lines(spark, f"{work}/tables")
+
+
+def refresh_sales_incremental(spark: SparkSession, data_dir: str, new_run_ids=None) -> DataFrame:
+    """Build the fact without the newest run, land that run, refresh only its months.
+
+    By default the newest `_run_id` value counts as newly landed.  Returns
+    the refreshed stored fact, which equals a full rebuild.
+    """
+    from facetwork.plans.incremental import refresh_fact
+    from facetwork.plans.warehouse import RawInputs as Inputs, write_fact
+    from facetwork.session import new_work_dir
+    inp = RawInputs.read(spark, data_dir)
+    ev = inp.raw_events
+    if new_run_ids is None:
+        new_run_ids = [ev.agg(F.max("_run_id")).collect()[0][0]]
+    is_new = F.col("_run_id").isin(*new_run_ids)
+    work = new_work_dir(spark, "refresh")
+    table = f"{work}/fact_sales_order_detail"
+    before = Inputs(ev.filter(~is_new), inp.raw_ip_locations, inp.raw_products, inp.store_currency, inp.exchange_rates)
+    write_fact(Warehouse(before, pii_salt(spark)).fact_sales_order_detail, table)
+    emptied = refresh_fact(inp, pii_salt(spark), ev.filter(is_new), table, f"{work}/staging")
+    stored = spark.read.parquet(table)
+    if emptied:
+        # Months left without orders are dropped from the result of this run's own table.
+        stored = stored.filter(~F.col("order_month").isin(*emptied))
+    from facetwork.plans.star import FACT_COLUMNS
+    return stored.select(*FACT_COLUMNS)
