@@ -68,7 +68,7 @@ def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, mani
     status = "OK" if exported == stats["source"] else "MISMATCH"
     row = spark.createDataFrame([(table_name, last_id, parts, exported, stats["source"], status, True)], MANIFEST_SCHEMA)
     row.coalesce(1).write.mode("overwrite").json(f"{target}/_manifest")
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{target}/_manifest")
+    return row
 
 
 def reconcile_counts(counts: dict[str, DataFrame]) -> DataFrame:
