@@ -157,7 +157,11 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
     typed = typed.withColumn("category_group_name", category_group(F.col("category_name")))
     first = keep_first(
         typed, ["product_id"],
-        [~F.col("is_crawl_success"), F.col("crawled_at").isNull(), F.lit(0) - F.unix_micros(F.col("crawled_at"))],
+        [~F.col("is_crawl_success"), F.col("crawled_at").isNull(), F.lit(0) - F.unix_micros(F.col("crawled_at")),
+         # Equal crawls: a deterministic pick, so reruns choose the same row.
+         F.col("product_name").isNotNull(), F.col("product_name"), F.col("category_name").isNotNull(),
+         F.col("category_name"), F.col("sku").isNotNull(), F.col("sku"), F.col("representative_url").isNotNull(),
+         F.col("representative_url")],
     )
     return first.select(
         "product_id", "product_name", "sku", "category_name", "category_group_name",
