@@ -228,11 +228,11 @@ def product_join_coverage(spark, data_dir):
 
 
 def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct event IP texts estimated with a HyperLogLog++ sketch, plus exact non-NULL rows."""
-    from facetwork.operators.profiling import SKETCH_RSD
+    """Distinct event IP texts estimated with a HyperLogLog sketch, plus exact non-NULL rows."""
+    from facetwork.operators.profiling import DISTINCT_IPS_LG_K, approx_distinct
     ev = RawInputs.read(spark, data_dir).raw_events
     return ev.agg(
-        F.approx_count_distinct("ip", SKETCH_RSD).cast("bigint").alias("distinct_ips_approx"),
+        approx_distinct(F.col("ip"), DISTINCT_IPS_LG_K).alias("distinct_ips_approx"),
         F.count("ip").cast("bigint").alias("exact_rows"),
     )
 

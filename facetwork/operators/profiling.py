@@ -14,10 +14,18 @@ from facetwork.functions.ipaddr import is_valid_ip_text
 from facetwork.functions.text import DECIMAL_TEXT, INTEGER_TEXT, is_integer_text
 
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
-# HyperLogLog++ relative standard deviations: 0.4% keeps a 1% bound at 2.5
-# sigma; 0.5% keeps the 2% bound of the column profile at 4 sigma.
-SKETCH_RSD = 0.004
-PROFILE_RSD = 0.005
+# HyperLogLog sketch sizes (log2 of the register count).  The relative
+# standard error is about 1.04 / sqrt(2^lg_k): 0.29% at 17 keeps a 1% bound
+# at 3.5 sigma; 0.41% at 16 keeps the column profile's 2% bound at 5 sigma.
+# The sketches (Apache DataSketches) are compact binary aggregation buffers,
+# merged map-side, so memory per group stays a few tens of kilobytes.
+DISTINCT_IPS_LG_K = 17
+PROFILE_LG_K = 16
+
+
+def approx_distinct(c: Column, lg_k: int) -> Column:
+    """Approximate count of distinct non-NULL values with a HyperLogLog sketch."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
 _MAX_EPOCH = 253402300799
 
 
@@ -46,12 +54,12 @@ def column_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
 
 
 def profile_columns(df: DataFrame, table_name: str, columns=None, with_blanks: bool = False,
-                    rsd: float = PROFILE_RSD) -> DataFrame:
+                    lg_k: int = PROFILE_LG_K) -> DataFrame:
     """Per column: rows, NULL count and percent, blank count and approximate distinct count.
 
     Exact counts come from one wide aggregate.  Distinct values are sketched
-    after unpivoting to (column, value) pairs, so one HyperLogLog++ buffer per
-    column is combined map-side instead of one very wide aggregation buffer.
+    after unpivoting to (column, value) pairs, one HyperLogLog sketch per
+    column, combined map-side.
     """
     cols = list(columns or df.columns)
     aggs = [F.count(F.lit(1)).alias("_total")]
@@ -70,7 +78,7 @@ def profile_columns(df: DataFrame, table_name: str, columns=None, with_blanks: b
     exact = wide.select(F.col("_total"), F.inline(entries))
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
     distinct = (df.select(F.inline(pairs)).groupBy("column_name")
-                .agg(F.approx_count_distinct("value", rsd).alias("distinct_approx")))
+                .agg(approx_distinct(F.col("value"), lg_k).alias("distinct_approx")))
     j = exact.join(distinct, "column_name", "left")
     return j.select(
         F.lit(table_name).alias("table_name"), "column_name",
