@@ -57,14 +57,15 @@ def profile_columns(df: DataFrame, table_name: str, columns=None, with_blanks: b
                     lg_k: int = PROFILE_LG_K) -> DataFrame:
     """Per column: rows, NULL count and percent, blank count and approximate distinct count.
 
-    Exact counts come from one wide aggregate.  Distinct values are sketched
-    after unpivoting to (column, value) pairs, one HyperLogLog sketch per
-    column, combined map-side.
+    One scan computes every column's figures in a single aggregate (each
+    distinct count is a compact HyperLogLog sketch merged map-side); the wide
+    result row is then unpivoted to one row per column.
     """
     cols = list(columns or df.columns)
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
+        aggs.append(approx_distinct(F.col(c).cast("string"), lg_k).alias(f"_d{i}"))
         if with_blanks:
             aggs.append(F.count_if(F.col(c) == "").alias(f"_b{i}"))
     wide = df.agg(*aggs)
@@ -73,20 +74,17 @@ def profile_columns(df: DataFrame, table_name: str, columns=None, with_blanks: b
             F.lit(c).alias("column_name"),
             (F.col("_total") - F.col(f"_nn{i}")).alias("null_count"),
             (F.col(f"_b{i}") if with_blanks else F.lit(None).cast("bigint")).alias("blank_count"),
+            F.col(f"_d{i}").alias("distinct_approx"),
         ) for i, c in enumerate(cols)
     ])
-    exact = wide.select(F.col("_total"), F.inline(entries))
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-    distinct = (df.select(F.inline(pairs)).groupBy("column_name")
-                .agg(approx_distinct(F.col("value"), lg_k).alias("distinct_approx")))
-    j = exact.join(distinct, "column_name", "left")
-    return j.select(
+    long = wide.select(F.col("_total"), F.inline(entries))
+    return long.select(
         F.lit(table_name).alias("table_name"), "column_name",
         F.col("_total").cast("bigint").alias("total_rows"),
         F.col("null_count").cast("bigint"),
         F.when(F.col("_total") > 0, F.round(100.0 * F.col("null_count") / F.col("_total"), 2)).alias("null_pct"),
         F.col("blank_count").cast("bigint"),
-        F.coalesce(F.col("distinct_approx"), F.lit(0)).cast("bigint").alias("distinct_approx"),
+        F.col("distinct_approx").cast("bigint"),
     )
 
 

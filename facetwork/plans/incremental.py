@@ -39,7 +39,7 @@ def refresh_fact(inputs: RawInputs, salt: str, new_events: DataFrame, table_dir:
     caller's to retire, since dynamic overwrite cannot write an empty one).
     """
     spark = new_events.sparkSession
-    orders = broadcast_if_small(touched_orders(new_events), 1_000_000)
+    orders = broadcast_if_small(touched_orders(new_events))
     events = inputs.raw_events.filter(F.col("collection") == CHECKOUT_SUCCESS)
     events = events.join(orders, normalize_id(events["order_id"]) == orders["order_id"], "left_semi")
     scoped = RawInputs(events, inputs.raw_ip_locations, inputs.raw_products, inputs.store_currency,

@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a lookup table is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Largest estimated in-memory size of a lookup table that is broadcast.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Stored (compressed, columnar) bytes can grow this much once decoded in memory.
+MEMORY_EXPANSION = 10
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after counting it against `max_rows`.
+def estimated_bytes(df: DataFrame) -> int:
+    """Upper estimate of a DataFrame's size from its optimized plan statistics.
 
-    The count reads at most max_rows + 1 rows.  A larger table is returned
-    unmarked, so the planner (and adaptive execution at run time) picks a
-    shuffle join instead of shipping it to every executor.
+    No job runs: file scans report their stored size, and filters and
+    projections never raise the estimate.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark `df` for broadcast only when its estimated size is below `max_bytes`.
+
+    Larger (or unknown-size) tables are returned unmarked, so the planner, and
+    adaptive execution with the real run-time size, pick a shuffle join.
+    """
+    return F.broadcast(df) if estimated_bytes(df) * MEMORY_EXPANSION <= max_bytes else df
