@@ -492,3 +492,9 @@ def refresh_sales_incremental(spark: SparkSession, data_dir: str, new_run_ids=No
         stored = stored.filter(~F.col("order_month").isin(*emptied))
     from facetwork.plans.star import FACT_COLUMNS
     return stored.select(*FACT_COLUMNS)
+
+
+def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per nested payload path of the raw events: types, presence, emptiness, an example."""
+    from facetwork.operators.document_profile import profile_documents as run
+    return run(_events(spark, data_dir), "payload")

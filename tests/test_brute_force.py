@@ -218,3 +218,26 @@ def test_measures_from_mart(spark, sf001):
     weekly = {r.period: r.lines for r in jobs.revenue_by_time(spark, sf001).collect() if r.grain == "week"}
     iso = Counter(None if pd.isna(d) else "%04d-W%02d" % pd.Timestamp(d).isocalendar()[:2] for d in mart.order_date)
     assert weekly == dict(iso)
+
+
+def test_profile_documents(spark, sf001, tables):
+    from facetwork.operators.document_profile import document_paths
+    docs = [json.loads(p) for p in tables["raw_events"].payload]
+    present, empty, types, examples = Counter(), Counter(), defaultdict(Counter), defaultdict(list)
+    for d in docs:
+        for path, typ, is_empty, ex in document_paths(d):
+            present[path] += 1
+            empty[path] += is_empty
+            types[path][typ] += 1
+            if ex is not None:
+                examples[path].append(ex)
+    got = {r.path: r for r in jobs.profile_documents(spark, sf001).collect()}
+    assert set(got) == set(present)
+    for path, n in present.items():
+        r = got[path]
+        assert r.pct_present == round(100.0 * n / len(docs), 2)
+        assert r.pct_empty == round(100.0 * empty[path] / n, 2)
+        assert r.types == [t for t, _ in sorted(types[path].items(), key=lambda kv: (-kv[1], kv[0]))]
+        assert r.example == (min(examples[path]) if examples[path] else None)
+    assert got["email_address"].example in (None, "***")
+    assert "cart_products[].price" in got
