@@ -498,3 +498,68 @@ def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per nested payload path of the raw events: types, presence, emptiness, an example."""
     from facetwork.operators.document_profile import profile_documents as run
     return run(_events(spark, data_dir), "payload")
+
+
+# ---------------------------------------------------------------- scheduled runs that write
+
+def run_ip_enrichment(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the IP location table, then report IPs and events per status against the target."""
+    from facetwork.operators import geo
+    ev = RawInputs.read(spark, data_dir).raw_events
+    path = f"{out_dir.rstrip('/')}/ip_locations"
+    geo.enrich_ip_locations(ev, _ranges(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return geo.geo_coverage(spark.read.parquet(path), ev)
+
+
+def run_product_discovery(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the worklist (most referenced first) and the brand hosts; return the summary."""
+    from facetwork.operators import discovery
+    from facetwork.sources.sinks import write_lines
+    out = out_dir.rstrip("/")
+    discovery.write_worklist(discovery.discover_products(_events(spark, data_dir)), f"{out}/worklist")
+    wl = spark.read.option("header", True).schema("product_id string, url string, event_count bigint").csv(f"{out}/worklist")
+    hosts = discovery.storefront_hosts(wl, BRAND)
+    write_lines(hosts.orderBy(F.desc("products"), "host"), "host", f"{out}/hosts")
+    return discovery.discovery_summary(wl, hosts)
+
+
+def run_fetch_log_append(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
+    """Append this run's classified fetch attempts to the crawl log and return the whole log."""
+    from facetwork.operators import pages
+    from facetwork.sources.sinks import append_table
+    append_table(pages.fetch_log(_pages(spark, data_dir)), log_path)
+    return spark.read.parquet(log_path)
+
+
+PRODUCT_TABLE_SCHEMA = (
+    "product_id string, success string, http_status string, error string, product_name string, sku string, "
+    "price string, currency string, category string, image_url string, description string, source_url string, "
+    "host string, crawled_at string, _loaded_at timestamp, _source_file string"
+)
+
+
+def run_product_load(spark: SparkSession, data_dir: str, table_dir: str,
+                     source_file: str = "raw_products.parquet") -> DataFrame:
+    """Replace whole product rows by id in a new table version; report counts and validation."""
+    from facetwork.operators import catalog
+    from facetwork.sources.sinks import read_current, write_next_version
+    from facetwork.sources.upsert import upsert_counts, upsert_replace
+    raw = RawInputs.read(spark, data_dir).raw_products
+    updates = load_product_catalog(spark, data_dir, source_file)
+    current = read_current(spark, table_dir, PRODUCT_TABLE_SCHEMA)
+    counts = upsert_counts(current, updates).collect()[0]
+    version = write_next_version(upsert_replace(current, updates), table_dir)
+    stored = spark.read.parquet(f"{table_dir.rstrip('/')}/version={version:06d}")
+    check = catalog.validate_load(stored, raw, "product_id")
+    return check.select(F.lit(version).alias("version"), F.lit(counts.inserted).cast("bigint").alias("inserted"),
+                        F.lit(counts.modified).cast("bigint").alias("modified"), "*")
+
+
+def run_landing(spark: SparkSession, data_dir: str, raw_dir: str, run_id: str) -> DataFrame:
+    """Append landed documents to the raw events (by event type) and report skipped lines."""
+    from facetwork.sources import documents
+    from facetwork.sources.sinks import write_raw_events
+    docs = _docs(spark, data_dir)
+    landed = documents.land_event_documents(docs, run_id)
+    write_raw_events(landed, raw_dir)
+    return documents.count_skipped(docs, documents.normalize_documents(docs))
