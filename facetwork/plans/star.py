@@ -41,21 +41,9 @@ def geo_natural_key(country: Column, region: Column, city: Column) -> Column:
 
 # ---------------------------------------------------------------- dimensions
 
-def dim_date(orders: DataFrame) -> DataFrame:
-    """Every day of the calendar years in which orders fall, plus Unknown.
-
-    The order-year bounds are a one-row aggregate; the days are generated
-    from it with `sequence`, so no table is scanned twice.
-    """
-    bounds = orders.filter(F.col("order_time").isNotNull()).agg(
-        F.min(F.year(utc_date(F.col("order_time")))).alias("y0"),
-        F.max(F.year(utc_date(F.col("order_time")))).alias("y1"),
-    )
-    days = bounds.filter(F.col("y0").isNotNull()).select(
-        F.explode(F.sequence(F.make_date("y0", F.lit(1), F.lit(1)), F.make_date("y1", F.lit(12), F.lit(31)))).alias("d")
-    )
-    d = F.col("d")
-    real = days.select(
+def calendar_attributes(d: Column) -> list[Column]:
+    """The calendar columns of a date: key yyyyMMdd, Monday = 1, ISO week, English names."""
+    return [
         date_key(d).alias("date_key"),
         d.alias("full_date"),
         F.dayofmonth(d).cast("bigint").alias("day_of_month"),
@@ -69,12 +57,30 @@ def dim_date(orders: DataFrame) -> DataFrame:
         F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter_name"),
         F.year(d).cast("bigint").alias("year"),
         (F.weekday(d) >= 5).alias("is_weekend"),
-        F.lit(False).alias("is_unknown"),
+    ]
+
+
+UNKNOWN_DATE = {
+    "date_key": UNKNOWN_KEY, "day_name": "Unknown", "month_name": "Unknown",
+    "year_month": "Unknown", "quarter_name": "Unknown", "is_weekend": False, "is_unknown": True,
+}
+
+
+def dim_date(orders: DataFrame) -> DataFrame:
+    """Every day of the calendar years in which orders fall, plus Unknown.
+
+    The order-year bounds are a one-row aggregate; the days are generated
+    from it with `sequence`, so no table is scanned twice.
+    """
+    bounds = orders.filter(F.col("order_time").isNotNull()).agg(
+        F.min(F.year(utc_date(F.col("order_time")))).alias("y0"),
+        F.max(F.year(utc_date(F.col("order_time")))).alias("y1"),
     )
-    return with_unknown(real, {
-        "date_key": UNKNOWN_KEY, "day_name": "Unknown", "month_name": "Unknown",
-        "year_month": "Unknown", "quarter_name": "Unknown", "is_weekend": False, "is_unknown": True,
-    })
+    days = bounds.filter(F.col("y0").isNotNull()).select(
+        F.explode(F.sequence(F.make_date("y0", F.lit(1), F.lit(1)), F.make_date("y1", F.lit(12), F.lit(31)))).alias("d")
+    )
+    real = days.select(*calendar_attributes(F.col("d")), F.lit(False).alias("is_unknown"))
+    return with_unknown(real, UNKNOWN_DATE)
 
 
 def dim_store(orders: DataFrame, store_currency: DataFrame) -> DataFrame:
@@ -215,24 +221,32 @@ FACT_COLUMNS = (
 )
 
 
-def fact_sales_order_detail(lines: DataFrame, ip_locations: DataFrame, fx: DataFrame) -> DataFrame:
+def fact_sales_order_detail(lines: DataFrame, ip_locations: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per order line with seven dimension keys and local and USD amounts.
 
-    The location comes by `ip_hash`, the rate by (date_key, currency_code);
-    both are left joins, so no line is lost.  Keys are hashed from the
-    line's own natural keys.
+    The location comes by `ip_hash`.  `rates` is either a daily table
+    (date_key, currency_code, exchange_rate_to_usd) or the currency seed
+    (currency_code, usd_per_unit), whose one rate holds on every calendar day;
+    the calendar spans every order date by construction, so a line with an
+    order time takes its currency's seed rate directly, without building the
+    calendar.  A (day, currency) with several rates takes the smallest, so
+    lines are never multiplied.  Both lookups are left joins: no line is lost.
     """
     loc = ip_locations.select(
         F.col("ip_hash").alias("_ip_hash"),
         geo_natural_key(F.col("country_code"), F.col("region_name"), F.col("city_name")).alias("_geo_nk"),
     )
-    rate = fx.select(
-        F.col("date_key").alias("_rate_date"), F.col("currency_code").alias("_rate_ccy"),
-        F.col("exchange_rate_to_usd").alias("_rate"),
-    )
     d = lines.withColumn("_date_key", date_key(utc_date(F.col("order_time"))))
     d = d.join(loc, d["ip_hash"] == loc["_ip_hash"], "left")
-    d = d.join(rate, (d["_date_key"] == rate["_rate_date"]) & (d["currency_code"] == rate["_rate_ccy"]), "left")
+    if "date_key" in rates.columns:
+        rate = rates.groupBy(F.col("date_key").alias("_rate_date"), F.col("currency_code").alias("_rate_ccy")).agg(
+            F.min("exchange_rate_to_usd").alias("_rate"))
+        on = (d["_date_key"] == rate["_rate_date"]) & (d["currency_code"] == rate["_rate_ccy"])
+    else:
+        rate = broadcast_if_small(rates.groupBy(F.col("currency_code").alias("_rate_ccy")).agg(
+            F.min("usd_per_unit").alias("_rate")))
+        on = (d["_date_key"] != UNKNOWN_KEY) & (d["currency_code"] == rate["_rate_ccy"])
+    d = d.join(rate, on, "left")
     bot = is_bot(F.col("user_agent"))
     return d.select(
         surrogate_key(F.concat_ws("-", F.col("order_id"), F.col("line_number").cast("string"))).alias("sales_order_detail_key"),
@@ -261,26 +275,43 @@ MART_COLUMNS = (
 )
 
 
-def _dim(df: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:
-    """Select a dimension's key and columns under private names for joining."""
-    return df.select(F.col(key).alias(f"_k_{key}"), *[F.col(src).alias(dst) for src, dst in cols.items()])
-
+def _dim(df: DataFrame, key: str, cols: dict[str, str], one_per_key: bool = False) -> DataFrame:
+    """A dimension's key and columns under private names for joining.
 
-def mart_sales(fact: DataFrame, dates: DataFrame, geo: DataFrame, stores: DataFrame,
-               products: DataFrame, customers: DataFrame, devices: DataFrame,
-               currencies: DataFrame) -> DataFrame:
-    """The sales fact joined to all seven dimensions, plus the UTC order hour.
-
-    Dimensions are joined by key with left joins; adaptive execution
-    broadcasts the ones that turn out small at run time and shuffles the rest.
+    Dimensions grouped by their natural key hold one row per key already.
+    The currency dimension keeps the seed's rows as they are, so there one
+    row per key is picked (deterministically) and fact rows are never
+    multiplied.
+    """
+    if not one_per_key:
+        return df.select(F.col(key).alias(f"_k_{key}"), *[F.col(src).alias(dst) for src, dst in cols.items()])
+    picked = df.groupBy(F.col(key).alias(f"_k_{key}")).agg(
+        F.min(F.struct(*[F.col(src).alias(dst) for src, dst in cols.items()])).alias("_d"))
+    return picked.select(f"_k_{key}", *[F.col(f"_d.{dst}").alias(dst) for dst in cols.values()])
+
+
+def mart_sales(fact: DataFrame, geo: DataFrame, stores: DataFrame, products: DataFrame,
+               customers: DataFrame, devices: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The sales fact joined to its dimensions, plus the UTC order hour.
+
+    Calendar columns are computed from the order date with the same
+    expressions that build dim_date (a date's calendar row is a pure function
+    of the date; a fact without an order time gets the Unknown row's values),
+    so the calendar is never rebuilt.  The other dimensions are left-joined
+    by key; adaptive execution broadcasts the small ones at run time.
     """
-    m = fact.withColumn("order_hour_utc", utc_hour(F.col("order_time")))
+    d = utc_date(F.col("order_time"))
+    unknown = {k: v for k, v in UNKNOWN_DATE.items() if k not in ("date_key", "is_unknown")}
+    date_cols = []
+    for c, name in zip(calendar_attributes(d), [
+            "date_key", "order_date", "day_of_month", "day_of_week", "day_name", "week_of_year", "month_number",
+            "month_name", "year_month", "quarter_number", "quarter_name", "year", "is_weekend"]):
+        if name in ("date_key", "day_of_month", "quarter_number"):
+            continue
+        fallback = F.lit(unknown[name]) if name in unknown else F.lit(None)
+        date_cols.append(F.when(F.col("order_time").isNotNull(), c).otherwise(fallback).alias(name))
+    m = fact.select("*", *date_cols, utc_hour(F.col("order_time")).alias("order_hour_utc"))
     joins = [
-        ("date_key", _dim(dates, "date_key", {
-            "full_date": "order_date", "year_month": "year_month", "year": "year",
-            "quarter_name": "quarter_name", "month_number": "month_number", "month_name": "month_name",
-            "week_of_year": "week_of_year", "day_of_week": "day_of_week", "day_name": "day_name",
-            "is_weekend": "is_weekend"})),
         ("geo_key", _dim(geo, "geo_key", {
             "country_code": "country_code", "country_name": "country_name",
             "region_name": "region_name", "city_name": "city_name"})),
@@ -292,7 +323,7 @@ def mart_sales(fact: DataFrame, dates: DataFrame, geo: DataFrame, stores: DataFr
         ("customer_key", _dim(customers, "customer_key", {
             "customer_key": "_dim_customer_key", "customer_type": "customer_type"})),
         ("device_key", _dim(devices, "device_key", {"device_type": "device_type", "is_bot": "is_bot"})),
-        ("currency_key", _dim(currencies, "currency_key", {"currency_name": "currency_name"})),
+        ("currency_key", _dim(currencies, "currency_key", {"currency_name": "currency_name"}, one_per_key=True)),
     ]
     m = m.withColumnRenamed("currency_code", "_fact_currency_code")
     for key, dim in joins:

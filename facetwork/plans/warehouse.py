@@ -105,13 +105,13 @@ class Warehouse:
 
     @cached_property
     def fact_sales_order_detail(self) -> DataFrame:
-        return star.fact_sales_order_detail(self.stg_order_lines, self.stg_ip_locations, self.fact_exchange_rate_usd)
+        return star.fact_sales_order_detail(self.stg_order_lines, self.stg_ip_locations, self.stg_exchange_rates)
 
     # mart
     @cached_property
     def mart_sales(self) -> DataFrame:
         return star.mart_sales(
-            self.fact_sales_order_detail, self.dim_date, self.dim_geo, self.dim_store,
+            self.fact_sales_order_detail, self.dim_geo, self.dim_store,
             self.dim_product, self.dim_customer, self.dim_device, self.dim_currency,
         )
 
