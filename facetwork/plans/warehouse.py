@@ -125,6 +125,15 @@ class Warehouse:
         return {n: getattr(self, n) for n in names}
 
 
+def register_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Expose every model as a temporary view (staging stays a view over the raw tables)."""
+    names = []
+    for name, df in wh.models().items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 def with_order_month(df: DataFrame) -> DataFrame:
     """Add the 'YYYY-MM' partition column of order_time (NULL for no time)."""
     return df.withColumn(MONTH_COLUMN, year_month(utc_date(F.col("order_time"))))
