@@ -94,11 +94,14 @@ def file_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def locate_addresses(ips: DataFrame, ranges: DataFrame, address_col: str = "address") -> DataFrame:
+def locate_addresses(ips: DataFrame, ranges: DataFrame, address_col: str = "address",
+                     eligible: Column | None = None) -> DataFrame:
     """Left-join each row's address to the non-overlapping range containing it.
 
     Adds `loc` (struct of the range's location fields), NULL when no range
-    contains the address or the address is NULL.
+    contains the address, the address is NULL, or `eligible` is not true.
+    Ineligible rows get a NULL probe key rather than being filtered out, so
+    no predicate is pushed below the caller's aggregation.
     """
     filed = file_ranges(ranges)
     levels = filed.groupBy("family", "shift").count().collect()  # at most nine small rows
@@ -106,6 +109,8 @@ def locate_addresses(ips: DataFrame, ranges: DataFrame, address_col: str = "addr
     addr = F.col(address_col)
     fam = F.when(is_v4_mapped(addr), F.lit(4)).otherwise(F.lit(6))
     key = F.when(is_v4_mapped(addr), _v4_key(addr)).otherwise(_v6_key(addr))
+    if eligible is not None:
+        key = F.when(eligible, key)
     out = ips.withColumn("_fam", fam).withColumn("_key", key)
     found = []
     for i, row in enumerate(sorted(levels, key=lambda r: (r["family"], r["shift"]))):
@@ -146,15 +151,14 @@ def geolocate_ips(ip_counts: DataFrame, ranges: DataFrame) -> DataFrame:
     Location columns are NULL unless FOUND.
     """
     c = classify_ips(ip_counts)
-    g = c.filter(F.col("ip_status") == "GLOBAL")
-    rest = c.filter(F.col("ip_status") != "GLOBAL").withColumn("loc", F.lit(None))
-    located = locate_addresses(g, ranges)
+    # Parsing runs once per distinct IP: the status is a projection after the
+    # per-IP aggregate, and only global addresses probe the ranges.
+    located = locate_addresses(c, ranges, eligible=F.col("ip_status") == "GLOBAL")
     cc = trim_unicode(F.col("loc.country_code"))
     found = F.col("loc").isNotNull() & cc.isNotNull() & ~cc.isin("", "-") & ~F.upper(cc).contains("INVALID")
-    located = located.withColumn("geo_status", F.when(found, "FOUND").otherwise("NOT_FOUND"))
-    rest = rest.withColumn("loc", F.lit(None).cast(located.schema["loc"].dataType)).withColumn(
-        "geo_status", F.col("ip_status"))
-    allrows = located.unionByName(rest)
+    allrows = located.withColumn(
+        "geo_status",
+        F.when(F.col("ip_status") != "GLOBAL", F.col("ip_status")).when(found, "FOUND").otherwise("NOT_FOUND"))
     is_found = F.col("geo_status") == "FOUND"
     return allrows.select(
         "ip",

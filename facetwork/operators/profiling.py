@@ -110,16 +110,25 @@ def _not_int(c: Column) -> Column:
 
 
 def event_conformance(events: DataFrame) -> DataFrame:
-    """Counts of raw event values that do not fit their intended types."""
-    return events.agg(
+    """Counts of raw event values that do not fit their intended types.
+
+    IP validity needs a full address parse, so it is judged once per
+    distinct IP text (counted map-side first) and weighted by its rows.
+    """
+    rows = events.agg(
         F.count_if(_not_int(F.col("time_stamp"))).alias("time_stamp_not_int"),
         F.count_if(_not_int(F.col("store_id"))).alias("store_id_not_int"),
         F.count_if(_not_int(F.col("product_id"))).alias("product_id_not_int"),
         F.count_if(_not_int(F.col("user_id_db")) & (F.col("user_id_db") != "")).alias("user_id_db_not_int"),
-        F.count_if(F.col("ip").isNotNull() & ~F.coalesce(is_valid_ip_text(F.col("ip")), F.lit(False))).alias("ip_invalid"),
         F.count_if(F.col("email_address").isNotNull() & (F.col("email_address") != "")
                    & ~F.col("email_address").rlike(EMAIL_PATTERN)).alias("email_invalid"),
-    )
+    ).withColumn("_one", F.lit(1))
+    per_ip = events.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
+    ips = per_ip.agg(F.coalesce(F.sum(F.when(~F.coalesce(is_valid_ip_text(F.col("ip")), F.lit(False)), F.col("_n"))),
+                                F.lit(0)).alias("ip_invalid")).withColumn("_one", F.lit(1))
+    return rows.join(ips, "_one").select(
+        "time_stamp_not_int", "store_id_not_int", "product_id_not_int", "user_id_db_not_int",
+        F.col("ip_invalid").cast("bigint"), "email_invalid")
 
 
 def _epoch_ts(c: Column) -> Column:
