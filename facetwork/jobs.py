@@ -563,3 +563,9 @@ def run_landing(spark: SparkSession, data_dir: str, raw_dir: str, run_id: str) -
     landed = documents.land_event_documents(docs, run_id)
     write_raw_events(landed, raw_dir)
     return documents.count_skipped(docs, documents.normalize_documents(docs))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every warehouse data test with its failures and PASS, WARN or ERROR."""
+    from facetwork.operators import quality
+    return quality.quality_report(warehouse(spark, data_dir))

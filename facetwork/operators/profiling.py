@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetwork.functions.ipaddr import is_valid_ip_text
-from facetwork.functions.text import DECIMAL_TEXT, INTEGER_TEXT, is_integer_text
+from facetwork.functions.text import DECIMAL_TEXT, is_integer_text
 
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 # HyperLogLog sketch sizes (log2 of the register count).  The relative

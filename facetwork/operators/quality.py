@@ -6,7 +6,7 @@ each check kind unions its per-table results into one small report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwork.functions.categories import CATEGORY_GROUPS
@@ -22,7 +22,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_not_null(tables: dict[str, DataFrame], rules: list[tuple[str, str, str]]) -> DataFrame:
+def check_not_null(tables: dict[str, DataFrame], rules: list[tuple[str, str, str]],
+                   keep_passing: bool = False) -> DataFrame:
     """Columns holding NULLs: rules are (table, column, severity)."""
     parts = []
     by_table: dict[str, list[tuple[str, str]]] = {}
@@ -35,10 +36,12 @@ def check_not_null(tables: dict[str, DataFrame], rules: list[tuple[str, str, str
                      F.col(f"_n{i}").cast("bigint").alias("null_rows"), F.lit(sev).alias("severity"))
             for i, (c, sev) in enumerate(cols)])
         parts.append(agg.select(F.inline(entries)))
-    return _union(parts).filter(F.col("null_rows") > 0)
+    out = _union(parts)
+    return out if keep_passing else out.filter(F.col("null_rows") > 0)
 
 
-def check_ranges(tables: dict[str, DataFrame], rules: list[tuple[str, str, str]]) -> DataFrame:
+def check_ranges(tables: dict[str, DataFrame], rules: list[tuple[str, str, str]],
+                 keep_passing: bool = False) -> DataFrame:
     """Values outside a bound (NULL passes): rules are (table, column, '>= 1' style rule)."""
     ops = {">=": lambda c, v: c >= v, ">": lambda c, v: c > v, "<=": lambda c, v: c <= v, "<": lambda c, v: c < v}
     parts = []
@@ -55,7 +58,8 @@ def check_ranges(tables: dict[str, DataFrame], rules: list[tuple[str, str, str]]
                      F.col(f"_n{i}").cast("bigint").alias("failing_rows"))
             for i, (c, rule) in enumerate(cols)])
         parts.append(tables[t].agg(*aggs).select(F.inline(entries)))
-    return _union(parts).filter(F.col("failing_rows") > 0)
+    out = _union(parts)
+    return out if keep_passing else out.filter(F.col("failing_rows") > 0)
 
 
 def check_accepted_values(tables: dict[str, DataFrame], rules: list[tuple[str, str, tuple]]) -> DataFrame:
@@ -175,29 +179,50 @@ def fact_relationship_rules(wh) -> list[tuple[str, DataFrame, str]]:
 
 
 def quality_report(wh) -> DataFrame:
-    """Every check of the warehouse as (check, table_name, detail, failures, status).
+    """Every data test of the warehouse: (check, table_name, detail, failures, status).
 
-    status is PASS, WARN (only warning-severity NULL checks fail) or ERROR.
+    status is PASS when nothing fails, else the rule's severity (WARN for
+    the two NULL-price rules, ERROR otherwise).  Row rules of one table
+    share one aggregate; the rule list itself is a small constant table.
     """
     t = warehouse_tables(wh)
     spark = wh.inputs.raw_events.sparkSession
-    nn = check_not_null(t, NOT_NULL_RULES).select(
+    nn = check_not_null(t, NOT_NULL_RULES, keep_passing=True).select(
         F.lit("not_null").alias("check"), "table_name", F.col("column_name").alias("detail"),
-        F.col("null_rows").alias("failures"), F.col("severity"))
-    rg = check_ranges(t, RANGE_RULES).select(
+        F.col("null_rows").alias("failures"), "severity")
+    rg = check_ranges(t, RANGE_RULES, keep_passing=True).select(
         F.lit("range").alias("check"), "table_name", F.concat_ws(" ", "column_name", "rule").alias("detail"),
         F.col("failing_rows").alias("failures"), F.lit("ERROR").alias("severity"))
-    av = check_accepted_values(t, ACCEPTED_VALUE_RULES).groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("failures")).select(
-        F.lit("accepted_values").alias("check"), "table_name", F.col("column_name").alias("detail"),
-        F.col("failures").cast("bigint"), F.lit("ERROR").alias("severity"))
-    uq = check_unique(t, UNIQUE_RULES).groupBy("table_name", "columns").agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("unique").alias("check"), "table_name", F.col("columns").alias("detail"), "failures",
+    found = _union([
+        check_accepted_values(t, ACCEPTED_VALUE_RULES).groupBy("table_name", F.col("column_name").alias("detail"))
+        .agg(F.sum("rows").alias("failures")).withColumn("check", F.lit("accepted_values")),
+        check_unique(t, UNIQUE_RULES).groupBy("table_name", F.col("columns").alias("detail"))
+        .agg(F.count(F.lit(1)).alias("failures")).withColumn("check", F.lit("unique")),
+        check_relationships(wh.fact_sales_order_detail, fact_relationship_rules(wh)).groupBy(F.col("key_column").alias("detail"))
+        .agg(F.count(F.lit(1)).alias("failures"))
+        .withColumn("table_name", F.lit("fact_sales_order_detail")).withColumn("check", F.lit("relationship")),
+        check_domain_currency(wh.stg_order_lines).agg(F.sum("lines").alias("failures"))
+        .withColumn("table_name", F.lit("stg_order_lines")).withColumn("detail", F.lit("store_domain"))
+        .withColumn("check", F.lit("domain_currency")),
+        check_row_parity(wh.fact_sales_order_detail, wh.stg_order_lines).agg(F.count(F.lit(1)).alias("failures"))
+        .withColumn("table_name", F.lit("fact_sales_order_detail")).withColumn("detail", F.lit("rows"))
+        .withColumn("check", F.lit("row_parity")),
+        check_sum_parity(wh.fact_sales_order_detail, wh.mart_sales).agg(F.count(F.lit(1)).alias("failures"))
+        .withColumn("table_name", F.lit("mart_sales")).withColumn("detail", F.lit("line_amount_usd"))
+        .withColumn("check", F.lit("sum_parity")),
+    ])
+    listed = (
+        [("accepted_values", tb, c) for tb, c, _ in ACCEPTED_VALUE_RULES]
+        + [("unique", tb, ",".join(cols)) for tb, cols in UNIQUE_RULES]
+        + [("relationship", "fact_sales_order_detail", c) for c, _, _ in fact_relationship_rules(wh)]
+        + [("domain_currency", "stg_order_lines", "store_domain"), ("row_parity", "fact_sales_order_detail", "rows"),
+           ("sum_parity", "mart_sales", "line_amount_usd")]
+    )
+    rules = spark.createDataFrame(listed, "check string, table_name string, detail string")
+    rest = rules.join(found, ["check", "table_name", "detail"], "left").select(
+        "check", "table_name", "detail", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
         F.lit("ERROR").alias("severity"))
-    rel = check_relationships(wh.fact_sales_order_detail, fact_relationship_rules(wh)).groupBy("key_column").agg(
-        F.count(F.lit(1)).alias("failures")).select(
-        F.lit("relationship").alias("check"), F.lit("fact_sales_order_detail").alias("table_name"),
-        F.col("key_column").alias("detail"), "failures", F.lit("ERROR").alias("severity"))
-    failures = _union([nn, rg, av, uq, rel])
-    del spark
-    return failures.withColumn("status", F.col("severity"))
+    allrows = _union([nn, rg, rest])
+    return allrows.select(
+        "check", "table_name", "detail", F.col("failures").cast("bigint").alias("failures"),
+        F.when(F.col("failures") == 0, "PASS").otherwise(F.col("severity")).alias("status"))

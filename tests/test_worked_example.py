@@ -91,7 +91,9 @@ def test_mart_measures(wh):
 
 def test_quality_report_has_two_warnings(wh):
     rep = quality.quality_report(wh).collect()
-    assert sorted(r.severity for r in rep) == ["WARN", "WARN"]
+    assert sorted(r.status for r in rep if r.status != "PASS") == ["WARN", "WARN"]
+    assert len(rep) == len(quality.NOT_NULL_RULES) + len(quality.RANGE_RULES) + len(quality.ACCEPTED_VALUE_RULES) \
+        + len(quality.UNIQUE_RULES) + 7 + 3
 
 
 def test_no_line_lost_and_totals_agree(wh):
