@@ -86,13 +86,14 @@ def discovery_summary(worklist: DataFrame, hosts: DataFrame, top: int = 5) -> Da
         F.count("url").alias("with_url"),
         F.count_if(F.col("url").isNull()).alias("cart_only"),
     ).withColumn("_one", F.lit(1))
-    h = hosts.agg(
-        F.count(F.lit(1)).alias("hosts"),
-        F.slice(F.transform(
-            F.sort_array(F.collect_list(F.struct((-F.col("products")).alias("k"), F.col("host")))),
-            lambda s: s["host"]), 1, top).alias("top_hosts"),
-    ).withColumn("_one", F.lit(1))
-    return w.join(h, "_one").select("unique_products", "with_url", "cart_only", "hosts", "top_hosts")
+    n_hosts = hosts.agg(F.count(F.lit(1)).alias("hosts")).withColumn("_one", F.lit(1))
+    # A top-k: each partition keeps `top` hosts, so only `top` rows are collected.
+    best = hosts.orderBy(F.desc("products"), F.asc("host")).limit(top)
+    top_hosts = best.agg(F.transform(
+        F.sort_array(F.collect_list(F.struct((-F.col("products")).alias("k"), F.col("host")))),
+        lambda s: s["host"]).alias("top_hosts")).withColumn("_one", F.lit(1))
+    return (w.join(n_hosts, "_one").join(top_hosts, "_one")
+            .select("unique_products", "with_url", "cart_only", "hosts", "top_hosts"))
 
 
 def host_pools(spark: SparkSession, hosts: DataFrame, preferred: list[str], default_host: str,
