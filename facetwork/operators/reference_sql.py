@@ -138,3 +138,39 @@ SELECT path, CAST(len(types) AS BIGINT) AS n_types,
        CASE WHEN types = all_types THEN 'all'
             ELSE array_to_string(types[1:4], ', ') || CASE WHEN len(types) > 4 THEN ' (+' || (len(types) - 4) || ')' ELSE '' END END AS label
 FROM t, a"""
+
+_HOST = ("lower(nullif(regexp_replace(regexp_replace(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1), "
+         "'^.*@', ''), ':[0-9]*$', ''), ''))")
+
+STOREFRONT_HOSTS_CTE = f"""
+brand_hosts AS (
+  SELECT host, count(*) AS products FROM (SELECT {_HOST} AS host FROM worklist WHERE url IS NOT NULL)
+  WHERE contains(host, 'aurelle') GROUP BY host
+)"""
+
+BRAND_HOSTS_RANKED = f"""WITH {WORKLIST_CTE}, {STOREFRONT_HOSTS_CTE}
+SELECT host, products, dense_rank() OVER (ORDER BY products DESC) AS rank FROM brand_hosts"""
+
+DISCOVERY_TOTALS = f"""WITH {WORKLIST_CTE}, {STOREFRONT_HOSTS_CTE}
+SELECT (SELECT count(*) FROM worklist) AS unique_products, (SELECT count(url) FROM worklist) AS with_url,
+       (SELECT count(*) FROM worklist WHERE url IS NULL) AS cart_only, (SELECT count(*) FROM brand_hosts) AS hosts,
+       (SELECT coalesce(list(host ORDER BY products DESC, host), []) FROM
+          (SELECT * FROM brand_hosts ORDER BY products DESC, host LIMIT 5)) AS top_hosts"""
+
+_CART_IDS = ("nullif(trim(regexp_replace(json_extract_string(el, '$.product_id'), '\\.0*$', ''), " + _WS + "), '')")
+
+WIDENED_PRODUCT_REFERENCES = f"""
+WITH refs AS (
+  SELECT nullif(trim(coalesce(product_id, viewing_product_id), {_WS}), '') AS product_id, 'page' AS source
+  FROM raw_events WHERE collection IN {_PAGE_TYPES}
+  UNION ALL
+  SELECT {_CART_IDS}, CASE WHEN collection = 'checkout_success' THEN 'success_cart' ELSE 'cart' END
+  FROM (SELECT collection, unnest(CAST(json_extract(payload, '$.cart_products') AS JSON[])) AS el
+        FROM raw_events WHERE collection IN ('checkout_success', 'view_shopping_cart', 'checkout') AND json_valid(payload)
+          AND json_type(json_extract(payload, '$.cart_products')) = 'ARRAY')
+  UNION ALL
+  SELECT nullif(trim(json_extract_string(payload, '$.recommendation_product_id'), {_WS}), ''), 'recommendation'
+  FROM raw_events WHERE json_valid(payload)
+)
+SELECT product_id, count(*) AS references, list_sort(list(DISTINCT source)) AS sources
+FROM refs WHERE product_id IS NOT NULL GROUP BY product_id"""
