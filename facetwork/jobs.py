@@ -23,8 +23,39 @@ def pii_salt(spark: SparkSession) -> str:
     return spark.conf.get(SALT_SETTING, None) or DEVELOPMENT_SALT
 
 
+# Built (lazy) warehouse plans, by session, folder, salt and table versions.
+_PLANS: dict = {}
+_WAREHOUSE_TABLES = ("raw_events", "raw_ip_locations", "raw_products", "store_currency", "exchange_rates")
+
+
+def _table_versions(spark: SparkSession, data_dir: str) -> tuple:
+    """Modification time and length of each input table path (a cheap listing, no data read)."""
+    from facetwork.sources.tables import table_path
+    jvm = spark.sparkContext._jvm
+    out = []
+    for name in _WAREHOUSE_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        st = fs.getContentSummary(p) if fs.exists(p) else None
+        mtime = fs.getFileStatus(p).getModificationTime() if st is not None else None
+        out.append((name, mtime, None if st is None else st.getLength(), None if st is None else st.getFileCount()))
+    return tuple(out)
+
+
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(RawInputs.read(spark, data_dir), pii_salt(spark))
+    """The lazy warehouse plan over the tables in `data_dir`.
+
+    Building the plan costs thousands of round trips to the JVM, so a built
+    plan is reused while the session, salt and the tables' files are
+    unchanged; new or rewritten table files give a fresh plan.
+    """
+    key = (id(spark), data_dir, pii_salt(spark), _table_versions(spark, data_dir))
+    wh = _PLANS.get(key)
+    if wh is None:
+        wh = Warehouse(RawInputs.read(spark, data_dir), pii_salt(spark))
+        _PLANS.clear()
+        _PLANS[key] = wh
+    return wh
 
 
 # ---------------------------------------------------------------- staging, core, mart
