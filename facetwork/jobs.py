@@ -517,12 +517,14 @@ def refresh_sales_incremental(spark: SparkSession, data_dir: str, new_run_ids=No
     before = Inputs(ev.filter(~is_new), inp.raw_ip_locations, inp.raw_products, inp.store_currency, inp.exchange_rates)
     write_fact(Warehouse(before, pii_salt(spark)).fact_sales_order_detail, table)
     emptied = refresh_fact(inp, pii_salt(spark), ev.filter(is_new), table, f"{work}/staging")
-    stored = spark.read.parquet(table)
-    if emptied:
-        # Months left without orders are dropped from the result of this run's own table.
-        stored = stored.filter(~F.col("order_month").isin(*emptied))
+    # This run created the table, so it retires the month partitions left without orders.
+    jvm = spark.sparkContext._jvm
+    for month in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+        p = jvm.org.apache.hadoop.fs.Path(f"{table}/order_month={folder}")
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
     from facetwork.plans.star import FACT_COLUMNS
-    return stored.select(*FACT_COLUMNS)
+    return spark.read.parquet(table).select(*FACT_COLUMNS)
 
 
 def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,29 @@ def test_refresh_equals_full_rebuild(spark, sf001, scratch):
     for p in old:
         if os.path.dirname(p) in untouched:
             assert new.get(p) == old[p]
+
+
+def test_month_emptied_by_a_late_duplicate(spark, scratch):
+    """An order moves to an earlier month when an earlier copy lands late (made-up rows)."""
+    from decimal import Decimal
+
+    from tests.helpers import inputs, raw_event
+
+    def ev(eid, ts, run):
+        doc = {"_id": eid, "cart_products": [{"product_id": 1, "amount": 1, "price": "10.00", "currency": "$"}]}
+        return raw_event(event_id=eid, collection="checkout_success", time_stamp=str(ts), ip="8.8.8.8",
+                         device_id="d", store_id="1", current_url="https://us.shop.example/x", order_id="7",
+                         payload_doc=doc, _run_id=run)
+    late = ev("b", 1585699200, "run_2")            # 2020-04-01, lands in the newer run
+    first = ev("a", 1588291200, "run_1")           # 2020-05-01
+    inp = inputs(spark, [first, late], [], [], [("us.shop.example", "USD", "US")],
+                 [("USD", "US Dollar", "$", Decimal("1"))])
+    ev_all = inp.raw_events
+    before = RawInputs(ev_all.filter("_run_id = 'run_1'"), inp.raw_ip_locations, inp.raw_products,
+                       inp.store_currency, inp.exchange_rates)
+    table = f"{scratch}/fact"
+    write_fact(Warehouse(before, SALT).fact_sales_order_detail, table)
+    emptied = refresh_fact(inp, SALT, ev_all.filter("_run_id = 'run_2'"), table, f"{scratch}/work")
+    assert emptied == ["2020-05"]
+    stored = spark.read.parquet(table)
+    assert [r.order_month for r in stored.collect()] == ["2020-04", "2020-05"]
