@@ -47,13 +47,16 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
     Building the plan costs thousands of round trips to the JVM, so a built
     plan is reused while the session, salt and the tables' files are
-    unchanged; new or rewritten table files give a fresh plan.
+    unchanged; new or rewritten table files give a fresh plan (and release
+    the old one's kept staged orders).
     """
     key = (id(spark), data_dir, pii_salt(spark), _table_versions(spark, data_dir))
     wh = _PLANS.get(key)
     if wh is None:
-        wh = Warehouse(RawInputs.read(spark, data_dir), pii_salt(spark))
+        for old in _PLANS.values():
+            old.release()
         _PLANS.clear()
+        wh = Warehouse(RawInputs.read(spark, data_dir), pii_salt(spark), keep_staged_orders=True)
         _PLANS[key] = wh
     return wh
 

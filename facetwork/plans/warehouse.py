@@ -43,16 +43,33 @@ class RawInputs:
 
 
 class Warehouse:
-    """All staging, core and mart models of one build, as lazy DataFrames."""
+    """All staging, core and mart models of one build, as lazy DataFrames.
 
-    def __init__(self, inputs: RawInputs, salt: str):
+    With `keep_staged_orders`, the staged orders (read by the order lines and
+    four dimensions) are kept in executor memory, spilling to disk, after
+    their first computation, so later models and queries do not rescan the
+    raw events.  A lost executor only means that part is recomputed from
+    its lineage.  `release` drops them.
+    """
+
+    def __init__(self, inputs: RawInputs, salt: str, keep_staged_orders: bool = False):
         self.inputs = inputs
         self.salt = salt
+        self.keep_staged_orders = keep_staged_orders
+
+    def release(self) -> None:
+        """Drop kept intermediate results from executor memory and disk."""
+        if self.keep_staged_orders and "stg_checkout_orders" in self.__dict__:
+            self.__dict__["stg_checkout_orders"].unpersist()
 
     # staging
     @cached_property
     def stg_checkout_orders(self) -> DataFrame:
-        return staging.stg_checkout_orders(self.inputs.raw_events, self.salt)
+        orders = staging.stg_checkout_orders(self.inputs.raw_events, self.salt)
+        if self.keep_staged_orders:
+            from pyspark import StorageLevel
+            orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
+        return orders
 
     @cached_property
     def stg_order_lines(self) -> DataFrame:
