@@ -44,3 +44,8 @@ def utc_text_to_timestamp(text: Column) -> Column:
     t = F.regexp_replace(F.trim(text), " ", "T")
     has_zone = t.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
     return F.when(has_zone, t.try_cast("timestamp")).otherwise(F.concat(t, F.lit("Z")).try_cast("timestamp"))
+
+
+def utc_text(ts: Column, fmt: str) -> Column:
+    """A timestamp written as text in UTC, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)

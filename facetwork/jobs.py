@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwork.functions.timefn import utc_date, year_month
+from facetwork.functions.timefn import utc_date, utc_text, year_month
 from facetwork.plans import measures
 from facetwork.plans.warehouse import RawInputs, Warehouse
 
@@ -50,7 +50,8 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     unchanged; new or rewritten table files give a fresh plan (and release
     the old one's kept staged orders).
     """
-    key = (id(spark), data_dir, pii_salt(spark), _table_versions(spark, data_dir))
+    key = (id(spark), spark.conf.get("spark.sql.session.timeZone"), data_dir, pii_salt(spark),
+           _table_versions(spark, data_dir))
     wh = _PLANS.get(key)
     if wh is None:
         for old in _PLANS.values():
@@ -388,13 +389,12 @@ def patch_products(spark: SparkSession, data_dir: str) -> DataFrame:
     from facetwork.sources.upsert import upsert_patch
     inp = RawInputs.read(spark, data_dir)
     pages_df = _pages(spark, data_dir)
-    tz = spark.conf.get("spark.sql.session.timeZone")
     latest = pages_df.groupBy("product_id").agg(F.max_by(
         F.struct("host", "source_url", "http_status", "crawled_at"), F.col("crawled_at")).alias("_r"))
     updates = latest.select(
         "product_id", F.col("_r.host").alias("host"), F.col("_r.source_url").alias("source_url"),
         F.col("_r.http_status").cast("string").alias("http_status"),
-        F.date_format(F.to_utc_timestamp(F.col("_r.crawled_at"), tz), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("crawled_at"),
+        utc_text(F.col("_r.crawled_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("crawled_at"),
     )
     return upsert_patch(inp.raw_products, updates, "product_id", ["host", "source_url", "http_status", "crawled_at"])
 
