@@ -1,12 +1,11 @@
 """Key-ordered export of a table to gzip JSON Lines parts, resumable by manifest.
 
-One aggregate pass counts the source, the rows still to export and their
-greatest key; one write pass range-partitions the remaining rows by key,
-sorts each partition and writes files of at most `part_size` rows
-(``maxRecordsPerFile``).  Gzip files are not splittable, so parts stay
-bounded.  Each run writes into its own numbered folder, so part numbers
-continue after earlier runs; the manifest is saved when a run's parts are
-committed, and a rerun resumes after its `last_id`.
+One aggregate pass counts the source and the rows still to export; a seeded
+key sample cuts the remaining keys into chunks.  Each chunk's rows are
+range-partitioned by key, sorted, and written as files of at most
+`part_size` rows (``maxRecordsPerFile``); gzip files are not splittable, so
+parts stay bounded.  The manifest is saved after every committed chunk, and
+a rerun resumes after its `last_id`.
 """
 
 from __future__ import annotations
@@ -37,9 +36,36 @@ def read_manifest(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).json(path)
 
 
+def _save(spark: SparkSession, target: str, row: tuple) -> DataFrame:
+    df = spark.createDataFrame([row], MANIFEST_SCHEMA)
+    df.coalesce(1).write.mode("overwrite").json(f"{target}/_manifest")
+    return df
+
+
+def _chunk_bounds(rows: DataFrame, key: str, todo: int, n_chunks: int, seed: int = 17) -> list:
+    """Upper key bounds splitting `rows` into about n_chunks key ranges (last bound None = open)."""
+    if n_chunks <= 1:
+        return [None]
+    per_chunk_sample = 64
+    frac = min(1.0, per_chunk_sample * n_chunks / todo)
+    # A sample of about 64 keys per chunk: a few kilobytes per chunk reach the driver.
+    keys = [r[0] for r in rows.select(key).sample(fraction=frac, seed=seed).orderBy(key).collect()]
+    step = max(1, len(keys) // n_chunks)
+    bounds = sorted(set(keys[step::step][: n_chunks - 1]))
+    return bounds + [None]
+
+
 def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, manifest: DataFrame,
-                 part_size: int = DEFAULT_PART_SIZE) -> DataFrame:
-    """Export rows after the manifest's last key and return the updated manifest row."""
+                 part_size: int = DEFAULT_PART_SIZE, parts_per_chunk: int = 10,
+                 max_chunks: int | None = None) -> DataFrame:
+    """Export rows after the manifest's last key and return the updated manifest row.
+
+    The remaining key range is cut into chunks of about `parts_per_chunk`
+    parts.  Each chunk is one write job (committed atomically) followed by a
+    manifest save, so a stop loses at most the chunk in flight and the next
+    run resumes after the saved `last_id`.  `max_chunks` stops early (a
+    planned stop); the manifest then says not done.
+    """
     spark = df.sparkSession
     target = target_dir.rstrip("/")
     prev = manifest.filter(F.col("table_name") == table_name).limit(1).collect()  # one manifest row
@@ -47,28 +73,37 @@ def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, mani
     if prev is not None and prev["done"]:
         return spark.createDataFrame([tuple(prev)], MANIFEST_SCHEMA)
     last_id = prev["last_id"] if prev else None
-    pending = F.col(key) > F.lit(last_id) if last_id is not None else F.lit(True)
-    stats = df.agg(
-        F.count(F.lit(1)).alias("source"),
-        F.count_if(pending).alias("todo"),
-        F.max(F.when(pending, F.col(key))).alias("new_last"),
-    ).collect()[0]
     parts, exported = (prev["parts"], prev["exported"]) if prev else (0, 0)
-    if stats["todo"] > 0:
-        # Each run's folder is named by its first part number, so parts keep counting up.
-        out = f"{target}/{table_name}/from_part={parts + 1:08d}"
-        n_parts = max(1, math.ceil(stats["todo"] / part_size))
-        rows = df.filter(pending)
-        (rows.repartitionByRange(n_parts, F.col(key)).sortWithinPartitions(key)
-         .write.mode("errorifexists").option("maxRecordsPerFile", part_size)
-         .option("compression", "gzip").json(out))
-        parts += len(spark.read.text(out).inputFiles())
-        exported += stats["todo"]
-        last_id = stats["new_last"]
-    status = "OK" if exported == stats["source"] else "MISMATCH"
-    row = spark.createDataFrame([(table_name, last_id, parts, exported, stats["source"], status, True)], MANIFEST_SCHEMA)
-    row.coalesce(1).write.mode("overwrite").json(f"{target}/_manifest")
-    return row
+
+    def after(lo):
+        return F.col(key) > F.lit(lo) if lo is not None else F.lit(True)
+
+    stats = df.agg(F.count(F.lit(1)).alias("source"), F.count_if(after(last_id)).alias("todo")).collect()[0]
+    source, todo = stats["source"], stats["todo"]
+    bounds = _chunk_bounds(df.filter(after(last_id)), key, todo, math.ceil(todo / (part_size * parts_per_chunk))) \
+        if todo else []
+    done_chunks = 0
+    for hi in bounds:
+        if max_chunks is not None and done_chunks >= max_chunks:
+            status = "OK" if exported == source else "MISMATCH"
+            return _save(spark, target, (table_name, last_id, parts, exported, source, status, False))
+        in_chunk = after(last_id) if hi is None else after(last_id) & (F.col(key) <= F.lit(hi))
+        chunk = df.filter(in_chunk)
+        c = chunk.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("top")).collect()[0]
+        if c["n"]:
+            # Each chunk's folder is named by its first part number, so parts keep counting up.
+            out = f"{target}/{table_name}/from_part={parts + 1:08d}"
+            (chunk.repartitionByRange(max(1, math.ceil(c["n"] / part_size)), F.col(key))
+             .sortWithinPartitions(key).write.mode("errorifexists").option("maxRecordsPerFile", part_size)
+             .option("compression", "gzip").json(out))
+            parts += len(spark.read.text(out).inputFiles())
+            exported += c["n"]
+            last_id = c["top"]
+            _save(spark, target, (table_name, last_id, parts, exported, source, "OK" if exported == source
+                                  else "MISMATCH", False))
+        done_chunks += 1
+    status = "OK" if exported == source else "MISMATCH"
+    return _save(spark, target, (table_name, last_id, parts, exported, source, status, True))
 
 
 def reconcile_counts(counts: dict[str, DataFrame]) -> DataFrame:
