@@ -174,3 +174,10 @@ WITH refs AS (
 )
 SELECT product_id, count(*) AS references, list_sort(list(DISTINCT source)) AS sources
 FROM refs WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+RAW_COLUMN_CATALOG = """
+SELECT table_name, CAST(ordinal_position AS BIGINT) AS ordinal_position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type,
+       'YES' AS is_nullable
+FROM information_schema.columns WHERE table_name IN ('raw_events', 'raw_ip_locations', 'raw_products')"""
