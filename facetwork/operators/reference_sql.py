@@ -181,3 +181,17 @@ SELECT table_name, CAST(ordinal_position AS BIGINT) AS ordinal_position, column_
                       WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type,
        'YES' AS is_nullable
 FROM information_schema.columns WHERE table_name IN ('raw_events', 'raw_ip_locations', 'raw_products')"""
+
+OPTIONS_AS_PAIRS = """
+WITH o AS (
+  SELECT event_id, collection, json_extract(payload, '$.option') AS opt
+  FROM raw_events WHERE json_valid(payload) AND json_exists(payload, '$.option')
+)
+SELECT event_id, collection,
+  CASE json_type(opt)
+    WHEN 'ARRAY' THEN list_transform(CAST(opt AS JSON[]), lambda e: {'option_label': json_extract_string(e, '$.option_label'),
+                                                                    'value_label': json_extract_string(e, '$.value_label')})
+    WHEN 'OBJECT' THEN list_transform(json_keys(opt), lambda k: {'option_label': k,
+                                                                'value_label': json_extract_string(opt, '$."' || k || '"')})
+    ELSE CAST([] AS STRUCT(option_label VARCHAR, value_label VARCHAR)[]) END AS options
+FROM o"""

@@ -47,6 +47,8 @@ def _value(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_value(x) for x in v)
     if hasattr(v, "tolist"):
