@@ -195,3 +195,20 @@ SELECT event_id, collection,
                                                                 'value_label': json_extract_string(opt, '$."' || k || '"')})
     ELSE CAST([] AS STRUCT(option_label VARCHAR, value_label VARCHAR)[]) END AS options
 FROM o"""
+
+PATCHED_PRODUCTS = """
+WITH upd AS (
+  SELECT product_id, arg_max(host, crawled_at) AS host, arg_max(source_url, crawled_at) AS source_url,
+         CAST(arg_max(http_status, crawled_at) AS VARCHAR) AS http_status,
+         strftime(timezone('UTC', max(crawled_at)), '%Y-%m-%d %H:%M:%S.%f') AS crawled_at
+  FROM fetched_pages GROUP BY product_id
+)
+SELECT coalesce(t.product_id, u.product_id) AS product_id, t.product_name, t.sku, t.price, t.currency, t.category,
+       t.image_url, t.description,
+       CASE WHEN u.product_id IS NOT NULL THEN u.source_url ELSE t.source_url END AS source_url,
+       CASE WHEN u.product_id IS NOT NULL THEN u.host ELSE t.host END AS host,
+       CASE WHEN u.product_id IS NOT NULL THEN u.crawled_at ELSE t.crawled_at END AS crawled_at,
+       t.success,
+       CASE WHEN u.product_id IS NOT NULL THEN u.http_status ELSE t.http_status END AS http_status,
+       t.error, t._run_id, t._exported_at
+FROM raw_products t FULL OUTER JOIN upd u ON t.product_id = u.product_id"""
