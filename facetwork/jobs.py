@@ -605,3 +605,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse data test with its failures and PASS, WARN or ERROR."""
     from facetwork.operators import quality
     return quality.quality_report(warehouse(spark, data_dir))
+
+
+def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled build: write staged orders, dimensions, facts and the mart below the
+    checkpoint folder, then report each written table's rows."""
+    from facetwork.plans.warehouse import Warehouse as Build, materialize
+    from facetwork.session import new_work_dir
+    built = materialize(Build(RawInputs.read(spark, data_dir), pii_salt(spark)), new_work_dir(spark, "warehouse"))
+    names = ("stg_checkout_orders",) + Build.DIMENSIONS + Build.FACTS + ("mart_sales",)
+    counts = [getattr(built, n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+              for n in names]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -22,3 +22,10 @@ def test_materialize_writes_partitioned_layers(spark, sf001, scratch):
     assert keys == sorted(keys)
     mart_months = spark.read.parquet(os.path.join(root, "mart_sales")).select(MONTH_COLUMN).distinct().count()
     assert mart_months == built.mart_sales.select(F.col("year_month")).distinct().count()
+
+
+def test_write_warehouse_reports_rows(spark, sf0001):
+    rows = {r.table_name: r.rows for r in jobs.write_warehouse(spark, sf0001).collect()}
+    wh = jobs.warehouse(spark, sf0001)
+    assert rows["fact_sales_order_detail"] == wh.stg_order_lines.count() == rows["mart_sales"]
+    assert rows["dim_date"] == wh.dim_date.count() and len(rows) == 11
