@@ -41,23 +41,27 @@ def geo_natural_key(country: Column, region: Column, city: Column) -> Column:
 
 # ---------------------------------------------------------------- dimensions
 
+def calendar_columns(d: Column) -> dict[str, Column]:
+    """The calendar columns of a date by name: key yyyyMMdd, Monday = 1, ISO week, English names."""
+    return {
+        "date_key": date_key(d),
+        "full_date": d,
+        "day_of_month": F.dayofmonth(d).cast("bigint"),
+        "day_of_week": (F.weekday(d) + 1).cast("bigint"),
+        "day_name": F.date_format(d, "EEEE"),
+        "week_of_year": F.weekofyear(d).cast("bigint"),
+        "month_number": F.month(d).cast("bigint"),
+        "month_name": F.date_format(d, "MMMM"),
+        "year_month": year_month(d),
+        "quarter_number": F.quarter(d).cast("bigint"),
+        "quarter_name": F.concat(F.lit("Q"), F.quarter(d).cast("string")),
+        "year": F.year(d).cast("bigint"),
+        "is_weekend": F.weekday(d) >= 5,
+    }
+
+
 def calendar_attributes(d: Column) -> list[Column]:
-    """The calendar columns of a date: key yyyyMMdd, Monday = 1, ISO week, English names."""
-    return [
-        date_key(d).alias("date_key"),
-        d.alias("full_date"),
-        F.dayofmonth(d).cast("bigint").alias("day_of_month"),
-        (F.weekday(d) + 1).cast("bigint").alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        F.weekofyear(d).cast("bigint").alias("week_of_year"),
-        F.month(d).cast("bigint").alias("month_number"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        year_month(d).alias("year_month"),
-        F.quarter(d).cast("bigint").alias("quarter_number"),
-        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter_name"),
-        F.year(d).cast("bigint").alias("year"),
-        (F.weekday(d) >= 5).alias("is_weekend"),
-    ]
+    return [c.alias(name) for name, c in calendar_columns(d).items()]
 
 
 UNKNOWN_DATE = {
@@ -300,16 +304,15 @@ def mart_sales(fact: DataFrame, geo: DataFrame, stores: DataFrame, products: Dat
     so the calendar is never rebuilt.  The other dimensions are left-joined
     by key; adaptive execution broadcasts the small ones at run time.
     """
-    d = utc_date(F.col("order_time"))
-    unknown = {k: v for k, v in UNKNOWN_DATE.items() if k not in ("date_key", "is_unknown")}
-    date_cols = []
-    for c, name in zip(calendar_attributes(d), [
-            "date_key", "order_date", "day_of_month", "day_of_week", "day_name", "week_of_year", "month_number",
-            "month_name", "year_month", "quarter_number", "quarter_name", "year", "is_weekend"]):
-        if name in ("date_key", "day_of_month", "quarter_number"):
-            continue
-        fallback = F.lit(unknown[name]) if name in unknown else F.lit(None)
-        date_cols.append(F.when(F.col("order_time").isNotNull(), c).otherwise(fallback).alias(name))
+    cal = calendar_columns(utc_date(F.col("order_time")))
+    mart_names = {"full_date": "order_date", "year_month": "year_month", "year": "year",
+                  "quarter_name": "quarter_name", "month_number": "month_number", "month_name": "month_name",
+                  "week_of_year": "week_of_year", "day_of_week": "day_of_week", "day_name": "day_name",
+                  "is_weekend": "is_weekend"}
+    date_cols = [
+        F.when(F.col("order_time").isNotNull(), cal[src]).otherwise(F.lit(UNKNOWN_DATE.get(src))).alias(dst)
+        for src, dst in mart_names.items()
+    ]
     m = fact.select("*", *date_cols, utc_hour(F.col("order_time")).alias("order_hour_utc"))
     joins = [
         ("geo_key", _dim(geo, "geo_key", {
