@@ -183,19 +183,25 @@ def geo_coverage(ip_locations: DataFrame, events: DataFrame, target: float = GEO
 
     The event share divides by all events, including those without an IP;
     `meets_target` tells whether a status's event share reaches the target
-    (the FOUND row answers whether located events reach it).
+    (the FOUND row answers whether located events reach it).  The event total
+    travels as one extra row and is spread over the (at most four) status
+    rows by a window, so no join is needed.
     """
-    total_events = events.agg(F.count(F.lit(1)).alias("_all_events")).withColumn("_one", F.lit(1))
     per = ip_locations.groupBy("geo_status").agg(
         F.count(F.lit(1)).alias("ips"), F.sum("event_count").cast("bigint").alias("events")
-    ).withColumn("_one", F.lit(1))
-    # At most four status rows: the IP total is spread over them with a window.
-    all_ips = F.sum("ips").over(Window.partitionBy())
-    j = per.join(F.broadcast(total_events), "_one", "left")
-    share = F.when(F.col("_all_events") > 0, F.col("events") / F.col("_all_events"))
-    return j.select(
+    ).withColumn("_all_events", F.lit(None).cast("bigint"))
+    total = events.agg(F.count(F.lit(1)).alias("_all_events")).select(
+        F.lit(None).cast("string").alias("geo_status"), F.lit(None).cast("bigint").alias("ips"),
+        F.lit(None).cast("bigint").alias("events"), "_all_events")
+    w = Window.partitionBy()
+    both = per.unionByName(total).select(
         "geo_status", "ips", "events",
-        (F.col("ips") / all_ips).alias("ip_share"),
+        F.max("_all_events").over(w).alias("_all"), F.sum("ips").over(w).alias("_all_ips"),
+        F.col("_all_events").isNotNull().alias("_is_total"))
+    share = F.when(F.col("_all") > 0, F.col("events") / F.col("_all"))
+    return both.filter(~F.col("_is_total")).select(
+        "geo_status", "ips", "events",
+        (F.col("ips") / F.col("_all_ips")).alias("ip_share"),
         share.alias("event_share"),
         F.coalesce(share >= target, F.lit(False)).alias("meets_target"),
     )
