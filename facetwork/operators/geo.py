@@ -104,6 +104,9 @@ def locate_addresses(ips: DataFrame, ranges: DataFrame, address_col: str = "addr
     no predicate is pushed below the caller's aggregation.
     """
     filed = file_ranges(ranges)
+    if ranges.sparkSession.sparkContext.getCheckpointDir():
+        # Filed once into the shared checkpoint folder; every level below reads that copy.
+        filed = filed.checkpoint(eager=True)
     levels = filed.groupBy("family", "shift").count().collect()  # at most nine small rows
     total = sum(r["count"] for r in levels)
     addr = F.col(address_col)
