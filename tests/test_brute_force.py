@@ -241,3 +241,39 @@ def test_profile_documents(spark, sf001, tables):
         assert r.example == (min(examples[path]) if examples[path] else None)
     assert got["email_address"].example in (None, "***")
     assert "cart_products[].price" in got
+
+
+def test_ingest_event_files_against_python(spark, sf001):
+    import hashlib
+    from facetwork.sources.tables import RAW_EVENT_COLUMNS, RAW_IP_LOCATION_COLUMNS, RAW_PRODUCT_COLUMNS
+    arr = pd.read_parquet(f"{sf001}/file_arrivals.parquet")
+    routes = [("staging/events/incoming/", "events", RAW_EVENT_COLUMNS),
+              ("staging/ip_locations/incoming/", "ip_locations", RAW_IP_LOCATION_COLUMNS),
+              ("staging/products/incoming/", "products", RAW_PRODUCT_COLUMNS)]
+    want = set()
+    for (bucket, name, gen), g in arr.groupby(["bucket", "name", "generation"]):
+        route = next(((t, cols) for prefix, t, cols in routes if name.startswith(prefix)), None)
+        if route is None or not name.endswith(".jsonl.gz"):
+            continue
+        lines = g.drop_duplicates("line_number")
+        ok = True
+        for line in lines.line:
+            try:
+                obj = json.loads(line)
+            except ValueError:
+                ok = False
+                break
+            if not isinstance(obj, dict) or set(obj) - set(route[1]):
+                ok = False
+                break
+        if ok:
+            lid = hashlib.sha256(f"{bucket}/{name}#{gen}".encode()).hexdigest()[:32]
+            want |= {(lid, route[0], n, line) for n, line in zip(lines.line_number, lines.line)}
+    got = {(r.load_id, r.target_table, r.line_number, r.record) for r in jobs.ingest_event_files(spark, sf001).collect()}
+    assert got == want and len(want) > 0
+
+
+def test_export_event_documents_reconciles(spark, sf001):
+    r = jobs.export_event_documents(spark, sf001).collect()[0]
+    assert (r.table_name, r.status, r.done) == ("raw_events", "OK", True)
+    assert r.exported == r.source == len(pd.read_parquet(f"{sf001}/raw_events.parquet"))
