@@ -277,3 +277,34 @@ def test_export_event_documents_reconciles(spark, sf001):
     r = jobs.export_event_documents(spark, sf001).collect()[0]
     assert (r.table_name, r.status, r.done) == ("raw_events", "OK", True)
     assert r.exported == r.source == len(pd.read_parquet(f"{sf001}/raw_events.parquet"))
+
+
+def _python_fetch_log(tables):
+    from facetwork.operators.pages import scan_page
+    out = []
+    for r in tables["fetched_pages"].itertuples(index=False):
+        d = scan_page(r.html)
+        name = next((x for x in (d["ld_name"], d["og_title"], d["title"]) if x and x.strip()), None)
+        status = None if pd.isna(r.http_status) else int(r.http_status)
+        ok = status == 200 and bool(d["ld_is_product"] or d["og_is_product"]) and name is not None
+        err = ("" if ok else "not_product_page" if status == 200 else "not_found" if status == 404
+               else f"http_{status}" if status is not None else (r.error or "")[:200])
+        out.append((r.product_id, status, ok, err))
+    return out
+
+
+def test_pending_and_fetch_summary(spark, sf001, tables):
+    log = _python_fetch_log(tables)
+    wl = _worklist(tables)
+    finished = {p for p, _, ok, err in log if ok or err == "not_found"}
+    pending = sorted(((p, n) for p, (_, n) in wl.items() if p not in finished), key=lambda t: (-t[1], t[0]))
+    got = [(r.product_id, r.event_count, r.rank) for r in jobs.pending_products(spark, sf001).orderBy("rank").collect()]
+    assert got == [(p, n, i + 1) for i, (p, n) in enumerate(pending)]
+    summary = {r.http_status: (r.attempts, r.ok, r.failed, r.finished, r.total)
+               for r in jobs.fetch_summary(spark, sf001).collect()}
+    want = {}
+    for _, status, ok, _ in log:
+        a, o, f = want.get(status, (0, 0, 0))
+        want[status] = (a + 1, o + ok, f + (not ok))
+    done = len(finished & set(wl))
+    assert summary == {s: v + (done, len(wl)) for s, v in want.items()}
