@@ -308,3 +308,26 @@ def test_pending_and_fetch_summary(spark, sf001, tables):
         want[status] = (a + 1, o + ok, f + (not ok))
     done = len(finished & set(wl))
     assert summary == {s: v + (done, len(wl)) for s, v in want.items()}
+
+
+def test_host_pools_and_fetch_plan(spark, sf001, tables):
+    wl = _worklist(tables)
+    hosts = Counter(urlsplit(u).hostname for u, _ in wl.values() if u and "aurelle" in (urlsplit(u).hostname or ""))
+    observed = [h for h, _ in sorted(hosts.items(), key=lambda kv: (-kv[1], kv[0]))]
+    primary = [h for h in jobs.PREFERRED_HOSTS if h in observed] or [jobs.DEFAULT_HOST]
+    fallback = [h for h in observed if h not in primary][:10]
+    pools = {(r.pool, r.position): r.host for r in jobs.host_pools(spark, sf001).collect()}
+    assert pools == {**{("primary", i + 1): h for i, h in enumerate(primary)},
+                     **{("fallback", i + 1): h for i, h in enumerate(fallback)}}
+    log = tables["fetched_pages"]
+    pending = {r.product_id for r in jobs.pending_products(spark, sf001).collect()}
+    plan = {r.product_id: r for r in jobs.fetch_plan(spark, sf001).collect()}
+    for pid in pending:
+        attempts = int((log.product_id == pid).sum())
+        if attempts >= 4:
+            assert pid not in plan
+            continue
+        r = plan[pid]
+        assert r.attempt == attempts + 1
+        assert r.host in (fallback if r.pool == "fallback" else primary)
+        assert r.url == f"https://{r.host}/catalog/product/view/id/{pid}"
