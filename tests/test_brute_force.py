@@ -331,3 +331,29 @@ def test_host_pools_and_fetch_plan(spark, sf001, tables):
         assert r.attempt == attempts + 1
         assert r.host in (fallback if r.pool == "fallback" else primary)
         assert r.url == f"https://{r.host}/catalog/product/view/id/{pid}"
+
+
+def test_land_event_documents_against_python(spark, sf001):
+    from facetwork.sources.documents import parse_document
+    docs = pd.read_parquet(f"{sf001}/event_docs.parquet").doc
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "True" if v else "False"
+        if isinstance(v, (dict, list)):
+            return v
+        if isinstance(v, float) and v.is_integer():
+            return str(int(v))
+        return str(v)
+    want = []
+    for line in docs:
+        d = parse_document(line)
+        if d is None:
+            continue
+        want.append((str(d["_id"]), text(d.get("collection")), text(d.get("time_stamp")), text(d.get("ip")),
+                     text(d.get("order_id")), text(d.get("store_id"))))
+    got = [(r.event_id, r.collection, r.time_stamp, r.ip, r.order_id, r.store_id)
+           for r in jobs.land_event_documents(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len(got) < len(docs)
