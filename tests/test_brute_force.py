@@ -357,3 +357,14 @@ def test_land_event_documents_against_python(spark, sf001):
     got = [(r.event_id, r.collection, r.time_stamp, r.ip, r.order_id, r.store_id)
            for r in jobs.land_event_documents(spark, sf001).collect()]
     assert sorted(got, key=str) == sorted(want, key=str) and len(got) < len(docs)
+
+
+def test_table_stats_against_files(spark, sf001, tables):
+    import os
+    got = {r.table_name: (r.row_count, r.size_gb) for r in jobs.table_stats(spark, sf001).collect()}
+    for name in ("raw_events", "raw_ip_locations", "raw_products"):
+        path = f"{sf001}/{name}.parquet"
+        files = [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs] if os.path.isdir(path) else [path]
+        size = sum(os.path.getsize(f) for f in files if f.endswith(".parquet"))
+        rows = len(tables[name]) if name in tables else len(pd.read_parquet(path))
+        assert got[name] == (rows, size / 1e9)
