@@ -368,3 +368,9 @@ def test_table_stats_against_files(spark, sf001, tables):
         size = sum(os.path.getsize(f) for f in files if f.endswith(".parquet"))
         rows = len(tables[name]) if name in tables else len(pd.read_parquet(path))
         assert got[name] == (rows, size / 1e9)
+
+
+def test_classify_ips_against_stdlib(spark, sf001, tables):
+    trimmed = {ip.strip() for ip in tables["raw_events"].ip if ip is not None and ip.strip() != ""}
+    got = {r.ip: (r.address, r.ip_status) for r in jobs.classify_ips(spark, sf001).collect()}
+    assert got == {ip: _status(ip) for ip in trimmed}
