@@ -374,3 +374,20 @@ def test_classify_ips_against_stdlib(spark, sf001, tables):
     trimmed = {ip.strip() for ip in tables["raw_events"].ip if ip is not None and ip.strip() != ""}
     got = {r.ip: (r.address, r.ip_status) for r in jobs.classify_ips(spark, sf001).collect()}
     assert got == {ip: _status(ip) for ip in trimmed}
+
+
+def test_profile_columns_exact_counts(spark, sf001, tables):
+    got = {(r.table_name, r.column_name): r for r in jobs.profile_columns(spark, sf001).collect()}
+    for name in ("raw_events", "raw_ip_locations", "raw_products"):
+        df = tables[name] if name in tables else pd.read_parquet(f"{sf001}/{name}.parquet")
+        for col in df.columns:
+            if name == "raw_events" and col == "payload":
+                assert (name, col) not in got
+                continue
+            r = got[(name, col)]
+            nulls = int(df[col].isna().sum())
+            assert (r.total_rows, r.null_count) == (len(df), nulls)
+            assert r.null_pct == round(100.0 * nulls / len(df), 2)
+            assert r.blank_count == (int((df[col] == "").sum()) if name == "raw_events" else None)
+            exact = df[col].dropna().nunique()
+            assert abs(r.distinct_approx - exact) <= (2 if exact < 100 else 0.02 * exact)
