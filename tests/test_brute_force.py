@@ -391,3 +391,15 @@ def test_profile_columns_exact_counts(spark, sf001, tables):
             assert r.blank_count == (int((df[col] == "").sum()) if name == "raw_events" else None)
             exact = df[col].dropna().nunique()
             assert abs(r.distinct_approx - exact) <= (2 if exact < 100 else 0.02 * exact)
+
+
+def test_jsonld_rows_and_product_flags(spark, sf001, tables):
+    pages = tables["fetched_pages"]
+    got = jobs.extract_jsonld_products(spark, sf001).collect()
+    assert len(got) == int(pages.html.notna().sum())
+    ok_ids = {r.product_id for r in jobs.fetch_log(spark, sf001).collect() if r.success}
+    for r in got:
+        if r.is_product and r.name:
+            assert r.product_id in ok_ids or r.product_id in set(pages[pages.http_status != 200].product_id)
+        if r.description is not None:
+            assert len(r.description) <= 1000 and "  " not in r.description
