@@ -31,7 +31,8 @@ def term_fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     terms = F.array_distinct(F.split(F.lower(text), r"[ \t-\r]+"))
     rows = docs.select(*keys, F.length(text).cast("long").alias("n_chars"), F.sha2(text, 256).alias("text_sha256"),
-                       F.posexplode(terms).alias("place", "term"))
+                       terms.alias("terms")) \
+        .select(*keys, "n_chars", "text_sha256", F.posexplode("terms").alias("place", "term"))
     weight = F.least(F.length("term"), F.lit(MAX_TERM_WEIGHT)).cast("long")
     h = F.xxhash64("term")
     votes = [F.sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LANES)) * weight).alias(f"v{k}") for k in range(32)]
