@@ -38,4 +38,4 @@ def screen_height(resolution: Column) -> Column:
 
 def _resolution_part(resolution: Column, i: int) -> Column:
     part = F.get(F.split(resolution, "x", 2), i)
-    return F.when(part.rlike(r"^[+-]?[0-9]+$"), part.try_cast("bigint"))
+    return F.when(part.rlike(r"^[+-]?[0-9]+\z"), part.try_cast("bigint"))

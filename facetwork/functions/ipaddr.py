@@ -18,7 +18,7 @@ from facetwork.functions.text import trim_unicode
 V4_MAPPED_PREFIX = "00000000000000000000ffff"
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 # IANA special-purpose address blocks that are not globally reachable, as the
 # Python 3.13 standard library judges them (is_global is False inside them).
@@ -80,7 +80,7 @@ def _ipv4_hex(v4: Column, sep: str = "") -> Column:
 
 
 def _groups_valid(groups: Column) -> Column:
-    return F.forall(groups, lambda g: g.rlike(r"^[0-9a-f]{1,4}$"))
+    return F.forall(groups, lambda g: g.rlike(r"^[0-9a-f]{1,4}\z"))
 
 
 def _groups_hex(groups: Column) -> Column:
@@ -116,7 +116,7 @@ def _ipv6_hex(s: Column) -> Column:
                 F.when(tail.rlike(IPV4_PATTERN),
                        F.concat(F.regexp_replace(body, r"[^:]*$", ""), _ipv4_hex(tail, ":"))),
             ).otherwise(body)
-            ok = body.rlike(r"^[0-9a-f:.]+$") & body.contains(":")
+            ok = body.rlike(r"^[0-9a-f:.]+\z") & body.contains(":")
             return F.when(ok, _let(expanded, _expand_groups))
         return _let(F.regexp_extract(body, r":([^:]*)$", 1), with_tail)
     return _let(F.regexp_replace(s, r"%.*$", ""), with_body)  # a zone index such as %eth0 is dropped

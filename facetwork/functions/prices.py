@@ -21,7 +21,7 @@ def parse_price(c: Column) -> Column:
     eu = F.translate(F.regexp_replace(kept, r"\.", ""), ",", ".")
     us = F.regexp_replace(kept, ",", "")
     text = F.when(kept.rlike(r",[0-9]{1,2}$"), eu).otherwise(us)
-    return F.when(text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast(PRICE_TYPE))
+    return F.when(text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast(PRICE_TYPE))
 
 
 def money(c: Column) -> Column:

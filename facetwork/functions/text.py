@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 _UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # Optional sign and decimal digits only: the "integer text" of the profiling rules.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional point, optional exponent; no spaces.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same, but surrounding white space is tolerated (a value "read as a number").
-_NUMBER_TEXT = r"(?U)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_NUMBER_TEXT = r"(?U)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def trim_unicode(c: Column) -> Column:
@@ -42,11 +42,6 @@ def is_integer_text(c: Column) -> Column:
     return c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
 
 
-def is_decimal_text(c: Column) -> Column:
-    """True for plain decimal-number text (optional sign, point and exponent)."""
-    return c.rlike(DECIMAL_TEXT)
-
-
 def number_or_null(c: Column) -> Column:
     """Text read as a finite double, NULL otherwise (no hex, suffixes or NaN)."""
     d = F.when(c.rlike(_NUMBER_TEXT), trim_unicode(c).try_cast("double"))
@@ -62,3 +57,10 @@ def round_half_away_to_long(d: Column) -> Column:
 def blank_to_null(c: Column) -> Column:
     """Turn '' into NULL and keep every other value as it is."""
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
+
+
+def json_object_keys(c: Column) -> Column:
+    """Top-level keys of a text that is one JSON object and nothing more, NULL for any other text."""
+    # Parsers stop at the end of the first value, so the text is read as an element between two others.
+    framed = F.from_json(F.concat(F.lit('{"value":['), c, F.lit('],"rest":"read"}')), "value array<string>, rest string")
+    return F.when((F.size(framed["value"]) == 1) & (framed["rest"] == "read"), F.json_object_keys(c))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from facetwork.functions.text import number_or_null
 
-# Largest epoch second Spark timestamps accept safely (year 9999).
-_MAX_EPOCH = 253402300799
+# Largest epoch second that a Spark timestamp can hold.
+MAX_EPOCH = ((1 << 63) - 1) // 1_000_000
 
 
 def epoch_seconds_to_timestamp(text: Column) -> Column:
     """Epoch-seconds text (exponents allowed) rounded half away from zero; NULL if not finite."""
     d = number_or_null(text)
     r = F.round(d, 0)
-    return F.when(F.abs(r) <= _MAX_EPOCH, F.timestamp_seconds(r.cast("bigint")))
+    return F.when(F.abs(r) <= MAX_EPOCH, F.timestamp_seconds(r.cast("bigint")))
 
 
 def utc_date(ts: Column) -> Column:

@@ -332,6 +332,12 @@ def extract_jsonld_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_jsonld_products(_pages(spark, data_dir))
 
 
+def extract_page_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product attributes of every fetched page, from JSON-LD, else meta tags, title and breadcrumbs."""
+    from facetwork.operators import pages
+    return pages.extract_page_products(_pages(spark, data_dir))
+
+
 def pending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worklist products without a final fetch outcome, most popular first."""
     from facetwork.operators import discovery, pages
@@ -495,9 +501,10 @@ def export_event_documents(spark: SparkSession, data_dir: str, part_size: int =
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the announced files into the raw tables and return every loaded line."""
     from facetwork.session import new_work_dir
+    from facetwork.sources.tables import table_path
     from facetwork.streaming import ingest
     work = new_work_dir(spark, "ingest")
-    ingest.ingest_stream(spark, data_dir, f"{work}/tables", f"{work}/checkpoint", file_glob="file_arrivals.parquet")
+    ingest.ingest_stream(spark, table_path(data_dir, "file_arrivals"), f"{work}/tables", f"{work}/checkpoint")
     return ingest.loaded_lines(spark, f"{work}/tables")
 
 

@@ -1,22 +1,18 @@
 """Per-path profile of semi-structured documents.
 
 For every nested path (``a.b``, and ``a[].b`` inside arrays, where only an
-array's first element is walked and only when it is an object) the profile
+array's first element is opened and only when it is an object) the profile
 reports the JSON types seen by frequency, the share of documents holding the
 path, the share of empty values (NULL, blank or '-') among those, and one
 short example with personal-data paths masked.
 
-Walking arbitrary nesting is a small recursive function run per partition
-over Arrow batches; it emits one fact per document and path, and Spark does
-all counting with map-side combined aggregates.
+Documents are opened level by level with ``variant_explode`` and reduced to one
+row per path and type before the next level is looked at.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLE_LENGTH = 40
@@ -25,89 +21,59 @@ PERSONAL_KEYS = ("email_address", "email", "ip", "user_id_db", "user_id", "devic
 MASK = "***"
 
 
-def _type(v) -> str:
-    if v is None:
-        return "null"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, int):
-        return "integer"
-    if isinstance(v, float):
-        return "number"
-    if isinstance(v, str):
-        return "string"
-    return "array" if isinstance(v, list) else "object"
-
-
-def _empty(v) -> bool:
-    return v is None or (isinstance(v, str) and v.strip() in ("", "-"))
-
-
-def _example(path: str, v) -> str | None:
-    if _empty(v) or isinstance(v, (dict, list)):
-        return None
-    if path.rsplit(".", 1)[-1].replace("[]", "") in PERSONAL_KEYS:
-        return MASK
-    return (v if isinstance(v, str) else json.dumps(v))[:EXAMPLE_LENGTH]
+def _kind(value: Column) -> Column:
+    """JSON type name of a variant."""
+    t = F.schema_of_variant(value)
+    return (F.when(t == "VOID", "null").when(t == "BOOLEAN", "boolean").when(t == "STRING", "string")
+            .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")
+            .when((t == "BIGINT") | t.endswith(",0)"), "integer").otherwise("number"))
 
 
-def document_paths(doc) -> list[tuple[str, str, bool, str | None]]:
-    """(path, type, is_empty, example) for every path of one parsed document."""
-    out: list = []
+def _fields(level: DataFrame) -> DataFrame:
+    """(path, key, value) of every field of the objects (prefix, node) of a level."""
+    exploded = level.lateralJoin(level.sparkSession.tvf.variant_explode(F.col("node").outer()))
+    return exploded.select(F.concat("prefix", "key").alias("path"), "key", "value", _kind(F.col("value")).alias("json_type"))
 
-    def walk(node: dict, prefix: str):
-        for k, v in node.items():
-            path = prefix + k
-            out.append((path, _type(v), _empty(v), _example(path, v)))
-            if isinstance(v, dict):
-                walk(v, path + ".")
-            elif isinstance(v, list) and v and isinstance(v[0], dict):
-                walk(v[0], path + "[].")
 
-    if isinstance(doc, dict):
-        walk(doc, "")
-    return out
+def _inner_objects(fields: DataFrame) -> DataFrame:
+    """The objects one level down: objects themselves, and first elements of arrays."""
+    is_array = F.col("json_type") == "array"
+    node = F.when(is_array, F.try_variant_get("value", "$[0]", "variant")).otherwise(F.col("value"))
+    down = fields.filter(F.col("json_type").isin("object", "array")).select(
+        F.concat("path", F.when(is_array, "[].").otherwise(".")).alias("prefix"), node.alias("node"))
+    return down.filter(F.schema_of_variant("node").startswith("OBJECT"))
 
 
-def path_facts(docs: DataFrame, doc_col: str) -> DataFrame:
-    """One row per (document, path): path, type, emptiness and example."""
-    src = docs.select(F.col(doc_col).alias("doc"))
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for text in pdf["doc"]:
-                try:
-                    doc = json.loads(text) if text is not None else None
-                except ValueError:
-                    doc = None
-                rows.extend(document_paths(doc))
-            yield pd.DataFrame(rows, columns=["path", "json_type", "is_empty", "example"])
-
-    return src.mapInPandas(run, "path string, json_type string, is_empty boolean, example string")
+def _path_counts(fields: DataFrame) -> DataFrame:
+    """Per path and type: fields, empty ones, the least example, and whether any can be opened."""
+    text = F.when(~F.col("json_type").isin("object", "array", "null"), F.try_variant_get("value", "$", "string"))
+    empty = (F.col("json_type") == "null") | (F.col("json_type") == "string") & F.trim(text).isin("", "-")
+    example = F.when(F.col("key").isin(*PERSONAL_KEYS), F.when(text.isNotNull(), MASK)).otherwise(F.substring(text, 1, EXAMPLE_LENGTH))
+    return fields.groupBy("path", "json_type").agg(
+        F.count("*").alias("n"), F.count_if(empty).alias("empty"), F.min(F.when(~empty, example)).alias("example"))
 
 
 def profile_documents(docs: DataFrame, doc_col: str = "payload") -> DataFrame:
-    """Per path: types by frequency, percent present, percent empty, one example."""
-    facts = path_facts(docs, doc_col)
-    total = docs.agg(F.count(F.lit(1)).alias("_docs")).withColumn("_one", F.lit(1))
-    # A path appears once per document (object keys are unique), so rows count documents.
-    per_type = facts.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("n"))
-    types = per_type.groupBy("path").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("json_type").alias("t")))),
-                    lambda s: s["t"]).alias("types"))
-    per_path = facts.groupBy("path").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count_if("is_empty").alias("empty"),
-        F.min("example").alias("example"),
-    )
-    j = per_path.join(types, "path").withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return j.select(
-        "path", "types",
-        F.round(100.0 * F.col("present") / F.col("_docs"), 2).alias("pct_present"),
-        F.round(100.0 * F.col("empty") / F.col("present"), 2).alias("pct_empty"),
-        "example",
-    )
-
-
-
+    """Per path: types by frequency, percent present, percent empty, one example.
+
+    Texts that are not one JSON object without repeated keys have no paths, but
+    count as documents.
+    """
+    total = docs.count()
+    parsed = docs.select(F.lit("").alias("prefix"), F.try_parse_json(doc_col).alias("node"))
+    level = parsed.filter(F.schema_of_variant("node").startswith("OBJECT"))
+    counts = None
+    while True:
+        fields = _fields(level)
+        here = _path_counts(fields).checkpoint()
+        counts = here if counts is None else counts.unionByName(here)
+        if here.filter(F.col("json_type").isin("object", "array")).isEmpty():
+            break
+        level = _inner_objects(fields)
+    # A path appears once per document (object keys are unique), so fields count documents.
+    by_frequency = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("k"), "json_type")))
+    return counts.groupBy("path").agg(
+        F.transform(by_frequency, lambda s: s["json_type"]).alias("types"),
+        F.round(100.0 * F.sum("n") / F.lit(total), 2).alias("pct_present"),
+        F.round(100.0 * F.sum("empty") / F.sum("n"), 2).alias("pct_empty"),
+        F.min("example").alias("example"))

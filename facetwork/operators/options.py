@@ -12,13 +12,15 @@ def normalize_options(events: DataFrame) -> DataFrame:
     """For rows whose payload has an `option` field, the options as an array of pairs.
 
     An array of objects gives (option_label, value_label) per element; an
-    object gives (key, value) per key in document order; any other shape
-    gives an empty list.
+    object gives (key, value) per key in document order; any other shape, an
+    array with other elements included, gives an empty list.
     """
     v = F.try_variant_get(F.expr("try_parse_json(payload)"), "$.option", "variant")
     kind = F.schema_of_variant(v)
+    elements = F.try_variant_get(v, "$", "array<variant>")
+    all_objects = F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
     as_array = F.transform(
-        F.try_variant_get(v, "$", "array<variant>"),
+        elements,
         lambda e: F.struct(
             F.try_variant_get(e, "$.option_label", "string").alias("option_label"),
             F.try_variant_get(e, "$.value_label", "string").alias("value_label"),
@@ -32,7 +34,7 @@ def normalize_options(events: DataFrame) -> DataFrame:
     )
     empty = F.array().cast(f"array<{_PAIR}>")
     options: Column = (
-        F.when(kind.startswith("ARRAY"), F.coalesce(as_array, empty))
+        F.when(kind.startswith("ARRAY") & all_objects, F.coalesce(as_array, empty))
         .when(kind.startswith("OBJECT"), F.coalesce(as_object, empty))
         .otherwise(empty)
     )

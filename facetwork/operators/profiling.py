@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetwork.functions.ipaddr import is_valid_ip_text
-from facetwork.functions.text import DECIMAL_TEXT, is_integer_text
+from facetwork.functions.text import DECIMAL_TEXT, is_integer_text, json_object_keys
+from facetwork.functions.timefn import MAX_EPOCH
 
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 # HyperLogLog sketch sizes (log2 of the register count).  The relative
 # standard error is about 1.04 / sqrt(2^lg_k): 0.29% at 17 keeps a 1% bound
 # at 3.5 sigma; 0.41% at 16 keeps the column profile's 2% bound at 5 sigma.
@@ -26,7 +27,6 @@ PROFILE_LG_K = 16
 def approx_distinct(c: Column, lg_k: int) -> Column:
     """Approximate count of distinct non-NULL values with a HyperLogLog sketch."""
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
-_MAX_EPOCH = 253402300799
 
 
 def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
@@ -132,7 +132,7 @@ def event_conformance(events: DataFrame) -> DataFrame:
 
 
 def _epoch_ts(c: Column) -> Column:
-    return F.when(F.abs(c) <= _MAX_EPOCH, F.timestamp_seconds(c))
+    return F.when(F.abs(c) <= MAX_EPOCH, F.timestamp_seconds(c))
 
 
 def event_time_range(events: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def json_type_census(events: DataFrame, fields=POLYMORPHIC_FIELDS, fraction: flo
 
 
 def _payload_keys() -> Column:
-    return F.array_distinct(F.json_object_keys(F.col("payload")))
+    return F.array_distinct(json_object_keys(F.col("payload")))
 
 
 def json_key_census(events: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
@@ -237,7 +237,7 @@ def top_countries(ip_locations: DataFrame, n: int = 15) -> DataFrame:
 
 def product_conformance(products: DataFrame) -> DataFrame:
     """Key uniqueness and uncastable values of the product table."""
-    ts = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    ts = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
     return products.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_distinct("product_id").alias("distinct_product_id"),

@@ -118,7 +118,7 @@ def stg_order_lines(orders: DataFrame, store_currency: DataFrame) -> DataFrame:
         qty.alias("order_qty"),
         field("price").alias("price_raw"),
         money(price).alias("unit_price_local"),
-        money(qty.cast("decimal(20,0)") * price).alias("line_amount_local"),
+        money(F.try_multiply(qty.cast("decimal(20,0)"), price)).alias("line_amount_local"),
         clean_string(field("currency")).alias("currency_symbol"),
         _pick_option(options, "alloy").alias("alloy_name"),
         _pick_option(options, "diamond").alias("diamond_name"),
@@ -153,7 +153,7 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
         F.when(trim_unicode(F.col("http_status")).rlike(INTEGER_TEXT),
                trim_unicode(F.col("http_status")).try_cast("bigint")).alias("http_status"),
         utc_text_to_timestamp(F.col("crawled_at")).alias("crawled_at"),
-    ).filter(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
+    ).filter(F.col("product_id").isNotNull())
     typed = typed.withColumn("category_group_name", category_group(F.col("category_name")))
     first = keep_first(
         typed, ["product_id"],

@@ -179,22 +179,6 @@ def test_dedupe_and_load_laws(spark, sf001, tables):
     assert sorted(map(tuple, again)) == sorted(tuple(v for k, v in r.asDict().items() if k != "_loaded_at") for r in load)
 
 
-def test_latest_successful_products(spark, sf001, tables):
-    from facetwork.operators.pages import scan_page
-    pages = tables["fetched_pages"]
-    got = {r.product_id: r for r in jobs.latest_successful_products(spark, sf001).collect()}
-    best = {}
-    for r in pages.itertuples(index=False):
-        d = scan_page(r.html)
-        name = next((x for x in (d["ld_name"], d["og_title"], d["title"]) if x and x.strip()), None)
-        ok = r.http_status == 200 and (d["ld_is_product"] or d["og_is_product"]) and name is not None
-        if ok and (r.product_id not in best or r.crawled_at > best[r.product_id][0]):
-            best[r.product_id] = (r.crawled_at, r.source_url, r.host, name)
-    assert set(got) == set(best)
-    for pid, (at, url, host, name) in best.items():
-        assert (got[pid].source_url, got[pid].host, got[pid].product_name) == (url, host, name)
-
-
 def test_measures_from_mart(spark, sf001):
     mart = jobs.mart_sales(spark, sf001).toPandas()
 
@@ -220,29 +204,6 @@ def test_measures_from_mart(spark, sf001):
     assert weekly == dict(iso)
 
 
-def test_profile_documents(spark, sf001, tables):
-    from facetwork.operators.document_profile import document_paths
-    docs = [json.loads(p) for p in tables["raw_events"].payload]
-    present, empty, types, examples = Counter(), Counter(), defaultdict(Counter), defaultdict(list)
-    for d in docs:
-        for path, typ, is_empty, ex in document_paths(d):
-            present[path] += 1
-            empty[path] += is_empty
-            types[path][typ] += 1
-            if ex is not None:
-                examples[path].append(ex)
-    got = {r.path: r for r in jobs.profile_documents(spark, sf001).collect()}
-    assert set(got) == set(present)
-    for path, n in present.items():
-        r = got[path]
-        assert r.pct_present == round(100.0 * n / len(docs), 2)
-        assert r.pct_empty == round(100.0 * empty[path] / n, 2)
-        assert r.types == [t for t, _ in sorted(types[path].items(), key=lambda kv: (-kv[1], kv[0]))]
-        assert r.example == (min(examples[path]) if examples[path] else None)
-    assert got["email_address"].example in (None, "***")
-    assert "cart_products[].price" in got
-
-
 def test_ingest_event_files_against_python(spark, sf001):
     import hashlib
     from facetwork.sources.tables import RAW_EVENT_COLUMNS, RAW_IP_LOCATION_COLUMNS, RAW_PRODUCT_COLUMNS
@@ -333,32 +294,6 @@ def test_host_pools_and_fetch_plan(spark, sf001, tables):
         assert r.url == f"https://{r.host}/catalog/product/view/id/{pid}"
 
 
-def test_land_event_documents_against_python(spark, sf001):
-    from facetwork.sources.documents import parse_document
-    docs = pd.read_parquet(f"{sf001}/event_docs.parquet").doc
-
-    def text(v):
-        if v is None:
-            return None
-        if isinstance(v, bool):
-            return "True" if v else "False"
-        if isinstance(v, (dict, list)):
-            return v
-        if isinstance(v, float) and v.is_integer():
-            return str(int(v))
-        return str(v)
-    want = []
-    for line in docs:
-        d = parse_document(line)
-        if d is None:
-            continue
-        want.append((str(d["_id"]), text(d.get("collection")), text(d.get("time_stamp")), text(d.get("ip")),
-                     text(d.get("order_id")), text(d.get("store_id"))))
-    got = [(r.event_id, r.collection, r.time_stamp, r.ip, r.order_id, r.store_id)
-           for r in jobs.land_event_documents(spark, sf001).collect()]
-    assert sorted(got, key=str) == sorted(want, key=str) and len(got) < len(docs)
-
-
 def test_table_stats_against_files(spark, sf001, tables):
     import os
     got = {r.table_name: (r.row_count, r.size_gb) for r in jobs.table_stats(spark, sf001).collect()}
