@@ -489,13 +489,18 @@ def land_event_documents(spark: SparkSession, data_dir: str, run_id: str = "run_
     return documents.land_event_documents(_docs(spark, data_dir), run_id)
 
 
-def export_event_documents(spark: SparkSession, data_dir: str, part_size: int = 1_000_000) -> DataFrame:
-    """Export raw events as key-ordered gzip JSON Lines parts below the checkpoint folder."""
+def export_event_documents(spark: SparkSession, data_dir: str, part_size: int = 1_000_000,
+                           target_dir: str | None = None) -> DataFrame:
+    """Export raw events as key-ordered gzip JSON Lines parts.
+
+    A scheduled run names a lasting `target_dir`: it resumes what an earlier
+    run there left undone.  Otherwise a new folder below the checkpoint folder
+    is used.
+    """
     from facetwork.session import new_work_dir
     from facetwork.sources import export
-    target = new_work_dir(spark, "export")
     ev = RawInputs.read(spark, data_dir).raw_events
-    return export.export_table(ev, "raw_events", "event_id", target, export.read_manifest(spark, target), part_size)
+    return export.export_table(ev, "raw_events", "event_id", target_dir or new_work_dir(spark, "export"), part_size=part_size)
 
 
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:

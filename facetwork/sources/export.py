@@ -1,23 +1,27 @@
-"""Key-ordered export of a table to gzip JSON Lines parts, resumable by manifest.
-
-One aggregate pass counts the source and the rows still to export; a seeded
-key sample cuts the remaining keys into chunks.  Each chunk's rows are
-range-partitioned by key, sorted, and written as files of at most
-`part_size` rows (``maxRecordsPerFile``); gzip files are not splittable, so
-parts stay bounded.  The manifest is saved after every committed chunk, and
-a rerun resumes after its `last_id`.
+"""Key-ordered export of tables to gzip JSON Lines parts, resumable by manifest.
+
+The rows still to export are range-partitioned by key and sorted once, and
+written once, as files of at most `part_size` rows (gzip files are not
+splittable, so parts stay bounded).  What was written is then read back and
+counted per part: the manifest says what is in the files, not what was meant to
+be.  A write that a stop left half done was never committed; the next run
+passes over it and writes the same rows into a folder of its own.  One that was
+committed but not yet counted is counted by the next run.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwork.sources.sinks import path_exists, read_current, write_next_version
+
 MANIFEST_SCHEMA = (
     "table_name string, last_id string, parts bigint, exported bigint, source bigint, status string, done boolean"
 )
+PART_SCHEMA = "folder string, part string, rows bigint, last_id string"
 DEFAULT_PART_SIZE = 1_000_000
 
 
@@ -25,93 +29,65 @@ def empty_manifest(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def read_manifest(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The saved manifest of a target folder, or an empty one."""
-    path = f"{target_dir.rstrip('/')}/_manifest"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return empty_manifest(spark)
-    return spark.read.schema(MANIFEST_SCHEMA).json(path)
-
-
-def _save(spark: SparkSession, target: str, row: tuple) -> DataFrame:
-    df = spark.createDataFrame([row], MANIFEST_SCHEMA)
-    df.coalesce(1).write.mode("overwrite").json(f"{target}/_manifest")
-    return df
-
-
-def _chunk_bounds(rows: DataFrame, key: str, todo: int, n_chunks: int, seed: int = 17) -> list:
-    """Upper key bounds splitting `rows` into about n_chunks key ranges (last bound None = open)."""
-    if n_chunks <= 1:
-        return [None]
-    per_chunk_sample = 64
-    frac = min(1.0, per_chunk_sample * n_chunks / todo)
-    # A sample of about 64 keys per chunk: a few kilobytes per chunk reach the driver.
-    keys = [r[0] for r in rows.select(key).sample(fraction=frac, seed=seed).orderBy(key).collect()]
-    step = max(1, len(keys) // n_chunks)
-    bounds = sorted(set(keys[step::step][: n_chunks - 1]))
-    return bounds + [None]
-
-
-def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, manifest: DataFrame,
-                 part_size: int = DEFAULT_PART_SIZE, parts_per_chunk: int = 10,
-                 max_chunks: int | None = None) -> DataFrame:
-    """Export rows after the manifest's last key and return the updated manifest row.
-
-    The remaining key range is cut into chunks of about `parts_per_chunk`
-    parts.  Each chunk is one write job (committed atomically) followed by a
-    manifest save, so a stop loses at most the chunk in flight and the next
-    run resumes after the saved `last_id`.  `max_chunks` stops early (a
-    planned stop); the manifest then says not done.
+def read_manifest(spark: SparkSession, target_dir: str, table_name: str) -> DataFrame:
+    """The saved manifest of a table in a target folder, or an empty one."""
+    return read_current(spark, f"{target_dir.rstrip('/')}/_manifest/{table_name}", MANIFEST_SCHEMA)
+
+
+def exported_parts(spark: SparkSession, target_dir: str, table_name: str) -> DataFrame:
+    """Every counted part of a table: its folder, file, rows and greatest key."""
+    return read_current(spark, f"{target_dir.rstrip('/')}/_parts/{table_name}", PART_SCHEMA)
+
+
+def _count_parts(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Rows and greatest key of every file of a committed folder."""
+    lines = spark.read.text(folder).select(F.input_file_name().alias("part"), F.get_json_object("value", f"$.{key}").alias("key"))
+    return lines.groupBy("part").agg(F.count("*").alias("rows"), F.max("key").alias("last_id")) \
+        .select(F.lit(folder).alias("folder"), "part", "rows", "last_id")
+
+
+def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, manifest: DataFrame | None = None,
+                 part_size: int = DEFAULT_PART_SIZE) -> DataFrame:
+    """Export the rows after the manifest's last key and return the updated manifest row.
+
+    Without a manifest, the one saved in the target folder counts.  A first
+    export holds all rows, those without a key first; later ones hold rows
+    with greater keys.  A table marked done is skipped.
     """
     spark = df.sparkSession
     target = target_dir.rstrip("/")
-    prev = manifest.filter(F.col("table_name") == table_name).limit(1).collect()  # one manifest row
-    prev = prev[0] if prev else None
-    if prev is not None and prev["done"]:
+    manifest = read_manifest(spark, target, table_name) if manifest is None else manifest
+    prev = manifest.filter(F.col("table_name") == table_name).first()
+    if prev and prev.done:
         return spark.createDataFrame([tuple(prev)], MANIFEST_SCHEMA)
-    last_id = prev["last_id"] if prev else None
-    parts, exported = (prev["parts"], prev["exported"]) if prev else (0, 0)
-
-    def after(lo):
-        return F.col(key) > F.lit(lo) if lo is not None else F.lit(True)
-
-    stats = df.agg(F.count(F.lit(1)).alias("source"), F.count_if(after(last_id)).alias("todo")).collect()[0]
-    source, todo = stats["source"], stats["todo"]
-    bounds = _chunk_bounds(df.filter(after(last_id)), key, todo, math.ceil(todo / (part_size * parts_per_chunk))) \
-        if todo else []
-    done_chunks = 0
-    for hi in bounds:
-        if max_chunks is not None and done_chunks >= max_chunks:
-            status = "OK" if exported == source else "MISMATCH"
-            return _save(spark, target, (table_name, last_id, parts, exported, source, status, False))
-        in_chunk = after(last_id) if hi is None else after(last_id) & (F.col(key) <= F.lit(hi))
-        chunk = df.filter(in_chunk)
-        c = chunk.agg(F.count(F.lit(1)).alias("n"), F.max(key).alias("top")).collect()[0]
-        if c["n"]:
-            # Each chunk's folder is named by its first part number, so parts keep counting up.
-            out = f"{target}/{table_name}/from_part={parts + 1:08d}"
-            (chunk.repartitionByRange(max(1, math.ceil(c["n"] / part_size)), F.col(key))
-             .sortWithinPartitions(key).write.mode("errorifexists").option("maxRecordsPerFile", part_size)
-             .option("compression", "gzip").json(out))
-            parts += len(spark.read.text(out).inputFiles())
-            exported += c["n"]
-            last_id = c["top"]
-            _save(spark, target, (table_name, last_id, parts, exported, source, "OK" if exported == source
-                                  else "MISMATCH", False))
-        done_chunks += 1
-    status = "OK" if exported == source else "MISMATCH"
-    return _save(spark, target, (table_name, last_id, parts, exported, source, status, True))
-
-
-def reconcile_counts(counts: dict[str, DataFrame]) -> DataFrame:
-    """Row counts per stage (e.g. source, exported, loaded) with OK or MISMATCH."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
-             for stage, df in counts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    w = Window.partitionBy()
-    return out.withColumn("status", F.when(F.min("rows").over(w) == F.max("rows").over(w), "OK").otherwise("MISMATCH"))
+    last_id, parts, exported = (prev.last_id, prev.parts, prev.exported) if prev else (None, 0, 0)
+
+    rest = df if last_id is None else df.filter(F.col(key) > last_id)
+    source, todo = df.agg(F.count("*"), F.count_if(F.lit(True) if last_id is None else F.col(key) > last_id)).first()
+    if todo:
+        # Folders are named by their first part, so parts keep counting up.
+        attempt, folder = 1, f"{target}/{table_name}/from_part={parts + 1:08d}"
+        while path_exists(spark, f"{folder}/attempt={attempt}") and not path_exists(spark, f"{folder}/attempt={attempt}/_SUCCESS"):
+            attempt += 1
+        folder = f"{folder}/attempt={attempt}"
+        if not path_exists(spark, folder):
+            rest.repartitionByRange(math.ceil(todo / part_size), F.col(key)).sortWithinPartitions(key) \
+                .write.option("maxRecordsPerFile", part_size).option("compression", "gzip").json(folder)
+        written = _count_parts(spark, folder, key).checkpoint()
+        write_next_version(exported_parts(spark, target, table_name).union(written), f"{target}/_parts/{table_name}")
+        n, rows, top = written.agg(F.count("*"), F.sum("rows"), F.max("last_id")).first()
+        parts, exported, last_id = parts + n, exported + rows, top if top is not None else last_id
+    row = (table_name, last_id, parts, exported, source, "OK" if exported == source else "MISMATCH", True)
+    done = spark.createDataFrame([row], MANIFEST_SCHEMA)
+    write_next_version(done, f"{target}/_manifest/{table_name}")
+    return done
+
+
+def reconcile_counts(table_name: str, source: DataFrame, exported: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Rows of a table at its source, in the exported files and at the target, and whether they agree."""
+    counts = {"source_rows": source, "exported_rows": exported, "loaded_rows": loaded}
+    rows = [df.agg(F.count("*").alias("n")).select(F.lit(name).alias("place"), "n") for name, df in counts.items()]
+    out = rows[0].union(rows[1]).union(rows[2]).agg(*[
+        F.max(F.when(F.col("place") == name, F.col("n"))).alias(name) for name in counts])
+    same = (F.col("source_rows") == F.col("exported_rows")) & (F.col("source_rows") == F.col("loaded_rows"))
+    return out.select(F.lit(table_name).alias("table_name"), *counts, F.when(same, "OK").otherwise("MISMATCH").alias("status"))
