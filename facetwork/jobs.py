@@ -516,29 +516,25 @@ def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_sales_incremental(spark: SparkSession, data_dir: str, new_run_ids=None) -> DataFrame:
     """Build the fact without the newest run, land that run, refresh only its months.
 
-    By default the newest `_run_id` value counts as newly landed.  Returns
-    the refreshed stored fact, which equals a full rebuild.
+    By default the newest `_run_id` of the events counts as newly landed, for
+    events and IP lookups alike.  Returns the refreshed stored fact, which
+    equals a full rebuild.
     """
     from facetwork.plans.incremental import refresh_fact
-    from facetwork.plans.warehouse import RawInputs as Inputs, write_fact
+    from facetwork.plans.star import FACT_COLUMNS
+    from facetwork.plans.warehouse import write_fact
     from facetwork.session import new_work_dir
     inp = RawInputs.read(spark, data_dir)
-    ev = inp.raw_events
     if new_run_ids is None:
-        new_run_ids = [ev.agg(F.max("_run_id")).collect()[0][0]]
+        new_run_ids = [inp.raw_events.agg(F.max("_run_id")).first()[0]]
     is_new = F.col("_run_id").isin(*new_run_ids)
+    is_old = ~F.coalesce(is_new, F.lit(False))
     work = new_work_dir(spark, "refresh")
     table = f"{work}/fact_sales_order_detail"
-    before = Inputs(ev.filter(~is_new), inp.raw_ip_locations, inp.raw_products, inp.store_currency, inp.exchange_rates)
+    before = RawInputs(inp.raw_events.filter(is_old), inp.raw_ip_locations.filter(is_old), inp.raw_products,
+                       inp.store_currency, inp.exchange_rates)
     write_fact(Warehouse(before, pii_salt(spark)).fact_sales_order_detail, table)
-    emptied = refresh_fact(inp, pii_salt(spark), ev.filter(is_new), table, f"{work}/staging")
-    # This run created the table, so it retires the month partitions left without orders.
-    jvm = spark.sparkContext._jvm
-    for month in emptied:
-        folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month
-        p = jvm.org.apache.hadoop.fs.Path(f"{table}/order_month={folder}")
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-    from facetwork.plans.star import FACT_COLUMNS
+    refresh_fact(inp, pii_salt(spark), inp.raw_events.filter(is_new), table, f"{work}/staging", inp.raw_ip_locations.filter(is_new))
     return spark.read.parquet(table).select(*FACT_COLUMNS)
 
 

@@ -142,15 +142,12 @@ def event_time_range(events: DataFrame) -> DataFrame:
         _epoch_ts(F.col("_lo")).alias("first_event"), _epoch_ts(F.col("_hi")).alias("last_event"))
 
 
-def hash_sample(df: DataFrame, fraction: float, seed: int, cols=None) -> DataFrame:
-    """Keep each row with probability `fraction` by a seeded hash of its values.
+def row_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row independently with probability `fraction`; equal rows are drawn apart.
 
-    Repeatable across runs and partitionings; fraction 1 keeps every row.
+    Repeatable for the same stored files; fraction 1 keeps every row.
     """
-    if fraction >= 1:
-        return df
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in (cols or df.columns)])
-    return df.filter(F.pmod(h, F.lit(1_000_000)) < F.lit(int(round(fraction * 1_000_000))))
+    return df if fraction >= 1 else df.sample(fraction, seed)
 
 
 POLYMORPHIC_FIELDS = ("option", "order_id", "utm_source", "utm_medium", "recommendation_product_position", "cart_products")
@@ -166,7 +163,7 @@ def _json_type(v: Column) -> Column:
 
 def json_type_census(events: DataFrame, fields=POLYMORPHIC_FIELDS, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """JSON types taken by payload fields on a seeded sample; absent fields are not counted."""
-    s = hash_sample(events, fraction, seed).select(F.expr("try_parse_json(payload)").alias("v"))
+    s = row_sample(events, fraction, seed).select(F.expr("try_parse_json(payload)").alias("v"))
     pairs = F.array(*[
         F.struct(F.lit(f).alias("field"), _json_type(F.try_variant_get(F.col("v"), f"$.{f}", "variant")).alias("json_type"))
         for f in fields
@@ -181,7 +178,7 @@ def _payload_keys() -> Column:
 
 def json_key_census(events: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """Top-level payload keys per event type on a seeded sample (distinct keys per row)."""
-    s = hash_sample(events, fraction, seed)
+    s = row_sample(events, fraction, seed)
     return (s.select("collection", F.explode(_payload_keys()).alias("key"))
             .groupBy("collection", "key").agg(F.count(F.lit(1)).alias("n")))
 

@@ -157,9 +157,12 @@ def with_order_month(df: DataFrame) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the sales fact partitioned by order month, clustered by store and product key."""
+    """Write the sales fact partitioned by order month, clustered by store and product key.
+
+    Ranges run through the keys within a month, so a large month has many writers.
+    """
     (with_order_month(fact)
-     .repartition(MONTH_COLUMN)
+     .repartitionByRange(MONTH_COLUMN, "store_key", "product_key")
      .sortWithinPartitions(MONTH_COLUMN, "store_key", "product_key")
      .write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path))
 
@@ -167,7 +170,7 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_mart(mart: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the mart partitioned by order month, clustered by country and category group."""
     (mart.withColumn(MONTH_COLUMN, F.col("year_month"))
-     .repartition(MONTH_COLUMN)
+     .repartitionByRange(MONTH_COLUMN, "country_code", "category_group_name", "sales_order_detail_key")
      .sortWithinPartitions(MONTH_COLUMN, "country_code", "category_group_name")
      .write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path))
 

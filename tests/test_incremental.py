@@ -33,10 +33,8 @@ def test_refresh_equals_full_rebuild(spark, sf001, scratch):
     write_fact(Warehouse(before, SALT).fact_sales_order_detail, table)
     local = table.replace("file:", "")
     old = _digests(local)
-    emptied = refresh_fact(inp, SALT, ev.filter(is_new), table, f"{scratch}/work")
+    refresh_fact(inp, SALT, ev.filter(is_new), table, f"{scratch}/work")
     stored = spark.read.parquet(table)
-    if emptied:
-        stored = stored.filter(~F.col("order_month").isin(*emptied))
     got = sorted(tuple(r) for r in stored.select(*FACT_COLUMNS).collect())
     want = sorted(tuple(r) for r in Warehouse(inp, SALT).fact_sales_order_detail.collect())
     assert got == want
@@ -70,7 +68,27 @@ def test_month_emptied_by_a_late_duplicate(spark, scratch):
                        inp.store_currency, inp.exchange_rates)
     table = f"{scratch}/fact"
     write_fact(Warehouse(before, SALT).fact_sales_order_detail, table)
-    emptied = refresh_fact(inp, SALT, ev_all.filter("_run_id = 'run_2'"), table, f"{scratch}/work")
-    assert emptied == ["2020-05"]
-    stored = spark.read.parquet(table)
-    assert [r.order_month for r in stored.collect()] == ["2020-04", "2020-05"]
+    months = refresh_fact(inp, SALT, ev_all.filter("_run_id = 'run_2'"), table, f"{scratch}/work")
+    assert months == ["2020-04", "2020-05"]
+    assert [r.order_month for r in spark.read.parquet(table).collect()] == ["2020-04"]
+
+
+def test_late_ip_lookup_relocates_stored_orders(spark, sf001, scratch):
+    inp = RawInputs.read(spark, sf001)
+    located = inp.raw_events.filter("collection = 'checkout_success'").select("ip").distinct()
+    late = inp.raw_ip_locations.join(located, "ip", "left_semi").select(*inp.raw_ip_locations.columns)
+    before = RawInputs(inp.raw_events, inp.raw_ip_locations.join(located, "ip", "left_anti").select(*inp.raw_ip_locations.columns),
+                       inp.raw_products, inp.store_currency, inp.exchange_rates)
+    table = f"{scratch}/fact"
+    write_fact(Warehouse(before, SALT).fact_sales_order_detail, table)
+    rows = lambda df: sorted(map(tuple, df.select(*FACT_COLUMNS).collect()))
+    want = rows(Warehouse(inp, SALT).fact_sales_order_detail)
+    assert rows(spark.read.parquet(table)) != want
+    refresh_fact(inp, SALT, inp.raw_events.limit(0), table, f"{scratch}/work", late)
+    assert rows(spark.read.parquet(table)) == want
+
+
+def test_refresh_job_equals_full_rebuild(spark, sf001):
+    from facetwork import jobs
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(jobs.refresh_sales_incremental(spark, sf001)) == rows(jobs.fact_sales_order_detail(spark, sf001))
