@@ -417,46 +417,63 @@ def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data-quality checks
 
+_WRITTEN: dict = {}
+
+
+def written_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse as tables below the checkpoint folder, written once while the input tables are unchanged.
+
+    Data tests read most models several times, so they run on stored tables.
+    """
+    from facetwork.plans.warehouse import materialize
+    from facetwork.session import new_work_dir
+    key = (id(spark), data_dir, pii_salt(spark), _table_versions(spark, data_dir))
+    if key not in _WRITTEN:
+        _WRITTEN.clear()
+        _WRITTEN[key] = materialize(Warehouse(RawInputs.read(spark, data_dir), pii_salt(spark)), new_work_dir(spark, "tested"))
+    return _WRITTEN[key]
+
+
 def check_not_null_columns(spark, data_dir):
     from facetwork.operators import quality
-    return quality.check_not_null(quality.warehouse_tables(warehouse(spark, data_dir)), quality.NOT_NULL_RULES)
+    return quality.check_not_null(quality.warehouse_tables(written_warehouse(spark, data_dir)), quality.NOT_NULL_RULES)
 
 
 def check_value_ranges(spark, data_dir):
     from facetwork.operators import quality
-    return quality.check_ranges(quality.warehouse_tables(warehouse(spark, data_dir)), quality.RANGE_RULES)
+    return quality.check_ranges(quality.warehouse_tables(written_warehouse(spark, data_dir)), quality.RANGE_RULES)
 
 
 def check_accepted_values(spark, data_dir):
     from facetwork.operators import quality
-    return quality.check_accepted_values(quality.warehouse_tables(warehouse(spark, data_dir)), quality.ACCEPTED_VALUE_RULES)
+    return quality.check_accepted_values(quality.warehouse_tables(written_warehouse(spark, data_dir)), quality.ACCEPTED_VALUE_RULES)
 
 
 def check_unique_keys(spark, data_dir):
     from facetwork.operators import quality
-    return quality.check_unique(quality.warehouse_tables(warehouse(spark, data_dir)), quality.UNIQUE_RULES)
+    return quality.check_unique(quality.warehouse_tables(written_warehouse(spark, data_dir)), quality.UNIQUE_RULES)
 
 
 def check_fact_relationships(spark, data_dir):
     from facetwork.operators import quality
-    wh = warehouse(spark, data_dir)
+    wh = written_warehouse(spark, data_dir)
     return quality.check_relationships(wh.fact_sales_order_detail, quality.fact_relationship_rules(wh))
 
 
 def check_domain_currency(spark, data_dir):
     from facetwork.operators import quality
-    return quality.check_domain_currency(warehouse(spark, data_dir).stg_order_lines)
+    return quality.check_domain_currency(written_warehouse(spark, data_dir).stg_order_lines)
 
 
 def check_row_parity(spark, data_dir):
     from facetwork.operators import quality
-    wh = warehouse(spark, data_dir)
+    wh = written_warehouse(spark, data_dir)
     return quality.check_row_parity(wh.fact_sales_order_detail, wh.stg_order_lines)
 
 
 def check_sum_parity(spark, data_dir):
     from facetwork.operators import quality
-    wh = warehouse(spark, data_dir)
+    wh = written_warehouse(spark, data_dir)
     return quality.check_sum_parity(wh.fact_sales_order_detail, wh.mart_sales)
 
 
@@ -612,7 +629,7 @@ def run_landing(spark: SparkSession, data_dir: str, raw_dir: str, run_id: str) -
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse data test with its failures and PASS, WARN or ERROR."""
     from facetwork.operators import quality
-    return quality.quality_report(warehouse(spark, data_dir))
+    return quality.quality_report(written_warehouse(spark, data_dir))
 
 
 def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

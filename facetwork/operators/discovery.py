@@ -50,14 +50,13 @@ def cart_refs(events: DataFrame, collections=(SUCCESS_CART_TYPE,)) -> DataFrame:
 def discover_products(events: DataFrame) -> DataFrame:
     """The crawl worklist: every referenced product id, a sample page URL and a count.
 
-    Page and cart references are unioned and counted per id with a partially
-    aggregated group-by; the URL kept is the greatest non-empty one.
+    Page and cart references are unioned and counted per id and URL, which
+    hashing does without a sort; only those counts are sorted for the greatest
+    non-empty URL.
     """
     refs = page_refs(events).unionByName(cart_refs(events))
-    return refs.groupBy("product_id").agg(
-        F.max(F.when(F.col("url") != "", F.col("url"))).alias("url"),
-        F.count(F.lit(1)).alias("event_count"),
-    )
+    per_url = refs.groupBy("product_id", F.when(F.col("url") != "", F.col("url")).alias("url")).agg(F.count(F.lit(1)).alias("n"))
+    return per_url.groupBy("product_id").agg(F.max("url").alias("url"), F.sum("n").alias("event_count"))
 
 
 def write_worklist(worklist: DataFrame, path: str) -> None:

@@ -11,10 +11,11 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
 
     The rows are range-partitioned and sorted, each row learns its position
     inside its partition, and a small table of per-partition row counts
-    (one row per partition) gives every partition its starting offset.
+    (one row per partition) gives every partition its starting offset.  The
+    sorted rows are checkpointed: both uses must see the same partitions.
     """
     s = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id())
+        "_mid", F.monotonically_increasing_id()).checkpoint()
     s = s.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

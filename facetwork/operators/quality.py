@@ -85,15 +85,17 @@ def check_unique(tables: dict[str, DataFrame], rules: list[tuple[str, tuple[str,
     return _union(parts)
 
 
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Non-NULL values of a foreign key that no parent row has, with their line counts."""
+    keys = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    return keys.join(parent.select(F.col(parent_key).alias("key_value")).distinct(), "key_value", "left_anti")
+
+
 def check_relationships(child: DataFrame, rules: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Non-NULL foreign keys of `child` with no parent row: (column, parent, parent key)."""
-    parts = []
-    for col, parent, pkey in rules:
-        keys = child.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("lines"))
-        orphans = keys.join(parent.select(F.col(pkey).alias("key_value")).distinct(), "key_value", "left_anti")
-        parts.append(orphans.select(F.lit(col).alias("key_column"), F.col("key_value").cast("bigint"), "lines"))
-    return _union(parts)
+    return _union([orphan_keys(child, col, parent, pkey).select(
+        F.lit(col).alias("key_column"), F.col("key_value").cast("bigint"), "lines") for col, parent, pkey in rules])
 
 
 def check_domain_currency(lines: DataFrame) -> DataFrame:
@@ -161,6 +163,17 @@ UNIQUE_RULES = [
 ]
 
 
+# Rules on generated keys and cleaned seeds, which only the full report tests.
+KEY_NOT_NULL_RULES = [
+    ("stg_exchange_rates", "currency_code", "ERROR"), ("dim_date", "date_key", "ERROR"), ("dim_store", "store_key", "ERROR"),
+    ("dim_geo", "geo_key", "ERROR"), ("dim_product", "product_key", "ERROR"), ("dim_device", "device_key", "ERROR"),
+    ("dim_customer", "customer_key", "ERROR"), ("dim_currency", "currency_key", "ERROR"),
+    ("fact_exchange_rate_usd", "exchange_rate_key", "ERROR"), ("fact_sales_order_detail", "sales_order_detail_key", "ERROR"),
+    ("mart_sales", "sales_order_detail_key", "ERROR"),
+]
+KEY_UNIQUE_RULES = [("stg_exchange_rates", ("currency_code",)), ("fact_exchange_rate_usd", ("exchange_rate_key",))]
+
+
 def warehouse_tables(wh) -> dict[str, DataFrame]:
     """Every model of a Warehouse plus its two seeds, by name."""
     t = dict(wh.models())
@@ -178,16 +191,26 @@ def fact_relationship_rules(wh) -> list[tuple[str, DataFrame, str]]:
     ]
 
 
+def reference_rules(wh) -> list[tuple[str, str, DataFrame, str]]:
+    """Every foreign key of the warehouse: (table, column, parent, parent key)."""
+    return [("fact_sales_order_detail", *rule) for rule in fact_relationship_rules(wh)] + [
+        ("fact_exchange_rate_usd", "date_key", wh.dim_date, "date_key"),
+        ("fact_exchange_rate_usd", "currency_key", wh.dim_currency, "currency_key"),
+        ("stg_order_lines", "currency_code", wh.stg_exchange_rates, "currency_code"),
+    ]
+
+
 def quality_report(wh) -> DataFrame:
     """Every data test of the warehouse: (check, table_name, detail, failures, status).
 
+    Each test reads its models once more, so `wh` should read written tables.
     status is PASS when nothing fails, else the rule's severity (WARN for
     the two NULL-price rules, ERROR otherwise).  Row rules of one table
     share one aggregate; the rule list itself is a small constant table.
     """
     t = warehouse_tables(wh)
     spark = wh.inputs.raw_events.sparkSession
-    nn = check_not_null(t, NOT_NULL_RULES, keep_passing=True).select(
+    nn = check_not_null(t, NOT_NULL_RULES + KEY_NOT_NULL_RULES, keep_passing=True).select(
         F.lit("not_null").alias("check"), "table_name", F.col("column_name").alias("detail"),
         F.col("null_rows").alias("failures"), "severity")
     rg = check_ranges(t, RANGE_RULES, keep_passing=True).select(
@@ -196,11 +219,11 @@ def quality_report(wh) -> DataFrame:
     found = _union([
         check_accepted_values(t, ACCEPTED_VALUE_RULES).groupBy("table_name", F.col("column_name").alias("detail"))
         .agg(F.sum("rows").alias("failures")).withColumn("check", F.lit("accepted_values")),
-        check_unique(t, UNIQUE_RULES).groupBy("table_name", F.col("columns").alias("detail"))
+        check_unique(t, UNIQUE_RULES + KEY_UNIQUE_RULES).groupBy("table_name", F.col("columns").alias("detail"))
         .agg(F.count(F.lit(1)).alias("failures")).withColumn("check", F.lit("unique")),
-        check_relationships(wh.fact_sales_order_detail, fact_relationship_rules(wh)).groupBy(F.col("key_column").alias("detail"))
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("table_name", F.lit("fact_sales_order_detail")).withColumn("check", F.lit("relationship")),
+        *[orphan_keys(t[child], col, parent, pkey).agg(F.count(F.lit(1)).alias("failures")).withColumns(
+            {"table_name": F.lit(child), "detail": F.lit(col), "check": F.lit("relationship")})
+          for child, col, parent, pkey in reference_rules(wh)],
         check_domain_currency(wh.stg_order_lines).agg(F.sum("lines").alias("failures"))
         .withColumn("table_name", F.lit("stg_order_lines")).withColumn("detail", F.lit("store_domain"))
         .withColumn("check", F.lit("domain_currency")),
@@ -213,8 +236,8 @@ def quality_report(wh) -> DataFrame:
     ])
     listed = (
         [("accepted_values", tb, c) for tb, c, _ in ACCEPTED_VALUE_RULES]
-        + [("unique", tb, ",".join(cols)) for tb, cols in UNIQUE_RULES]
-        + [("relationship", "fact_sales_order_detail", c) for c, _, _ in fact_relationship_rules(wh)]
+        + [("unique", tb, ",".join(cols)) for tb, cols in UNIQUE_RULES + KEY_UNIQUE_RULES]
+        + [("relationship", tb, c) for tb, c, _, _ in reference_rules(wh)]
         + [("domain_currency", "stg_order_lines", "store_domain"), ("row_parity", "fact_sales_order_detail", "rows"),
            ("sum_parity", "mart_sales", "line_amount_usd")]
     )

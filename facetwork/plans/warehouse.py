@@ -176,18 +176,15 @@ def write_mart(mart: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def materialize(wh: Warehouse, out_dir: str) -> Warehouse:
-    """Write staging orders, dimensions, facts and the mart below `out_dir`.
+    """Write staging, dimensions, facts and the mart below `out_dir`.
 
-    Staged orders feed five models, so they are written once and read back
-    (cutting the lineage) before the dimensions are built.  Returns a
-    Warehouse whose models read the written tables.
+    Each model is written once and read back (cutting the lineage) before those
+    built on it.  Returns a Warehouse whose models read the written tables.
     """
     spark = wh.inputs.raw_events.sparkSession
     out = out_dir.rstrip("/")
-    wh.stg_checkout_orders.write.mode("overwrite").parquet(f"{out}/stg_checkout_orders")
     built = Warehouse(wh.inputs, wh.salt)
-    built.__dict__["stg_checkout_orders"] = spark.read.parquet(f"{out}/stg_checkout_orders")
-    for name in Warehouse.DIMENSIONS + ("fact_exchange_rate_usd",):
+    for name in Warehouse.STAGING + Warehouse.DIMENSIONS + ("fact_exchange_rate_usd",):
         getattr(built, name).write.mode("overwrite").parquet(f"{out}/{name}")
         built.__dict__[name] = spark.read.parquet(f"{out}/{name}")
     write_fact(built.fact_sales_order_detail, f"{out}/fact_sales_order_detail")

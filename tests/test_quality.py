@@ -38,3 +38,10 @@ def test_no_raw_pii(spark):
     bad = {"y": spark.createDataFrame([(1,)], "Email int")}
     assert quality.check_no_raw_pii(spark, ok).count() == 0
     assert [tuple(r) for r in quality.check_no_raw_pii(spark, bad).collect()] == [("y", "Email")]
+
+
+def test_report_lists_every_rule_once(spark, sf0001):
+    from facetwork import jobs
+    rows = jobs.quality_report(spark, sf0001).collect()
+    assert len(rows) == len({(r.check, r.table_name, r.detail) for r in rows}) == 68
+    assert {r.status for r in rows} <= {"PASS", "WARN", "ERROR"}
