@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetwork.operators import quality
-from facetwork.plans import measures
+from facetwork.plans import measures, star
 from facetwork.plans.warehouse import Warehouse
 from tests.helpers import inputs, raw_event
 
@@ -92,8 +92,28 @@ def test_mart_measures(wh):
 def test_quality_report_has_two_warnings(wh):
     rep = quality.quality_report(wh).collect()
     assert sorted(r.status for r in rep if r.status != "PASS") == ["WARN", "WARN"]
-    assert len(rep) == len(quality.NOT_NULL_RULES) + len(quality.RANGE_RULES) + len(quality.ACCEPTED_VALUE_RULES) \
-        + len(quality.UNIQUE_RULES) + 7 + 3
+    assert len(rep) == 68
+
+
+def test_store_takes_its_most_ordered_domain(spark):
+    orders = spark.createDataFrame([("1", "a.example"), ("1", "b.example"), ("1", "b.example"), ("2", "d.example"), ("2", "c.example"),
+                                    (None, "a.example")], "store_id string, store_domain string")
+    seed = spark.createDataFrame([("b.example", "EUR", "DE"), ("c.example", "GBP", None)],
+                                 "store_domain string, currency_code string, market_country_code string")
+    got = {r.store_id: (r.store_domain, r.currency_code, r.market_country_code, r.is_unknown) for r in star.dim_store(orders, seed).collect()}
+    assert got == {"1": ("b.example", "EUR", "DE", False), "2": ("c.example", "GBP", None, False), None: ("Unknown", None, None, True)}
+
+
+def test_product_takes_details_of_successful_crawls_only(spark):
+    products = spark.createDataFrame(
+        [("1", "Ring A", "k", "Rings", "d", "i", "u", "h", True), ("2", "Gone", "k", "Rings", "d", "i", "u", "h", False)],
+        "product_id string, product_name string, category_name string, category_group_name string, product_description string, "
+        "image_url string, representative_url string, representative_host string, is_crawl_success boolean")
+    lines = spark.createDataFrame([("1",), ("1",), ("2",), ("3",), (None,)], "product_id string")
+    got = {r.product_id: (r.product_name, r.category_group_name, r.source_url_count, r.is_unknown)
+           for r in star.dim_product(lines, products).collect()}
+    assert got == {"1": ("Ring A", "Rings", 1, False), "2": ("Unknown", "Unknown", 0, False), "3": ("Unknown", "Unknown", 0, False),
+                   None: ("Unknown", "Unknown", 0, True)}
 
 
 def test_no_line_lost_and_totals_agree(wh):
