@@ -16,7 +16,7 @@ from facetwork.plans import measures
 from facetwork.plans.warehouse import RawInputs, Warehouse
 
 SALT_SETTING = "facetwork.pii.salt"
-DEVELOPMENT_SALT = "facetwork-development-salt"
+DEVELOPMENT_SALT = "test-salt"
 
 
 def pii_salt(spark: SparkSession) -> str:
@@ -390,8 +390,17 @@ def load_product_catalog(spark: SparkSession, data_dir: str, source_file: str =
     return chosen.withColumn("_loaded_at", F.current_timestamp()).withColumn("_source_file", F.lit(source_file))
 
 
-def patch_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored product rows patched with the latest fetch facts of each product."""
+def _next_version(spark: SparkSession, df: DataFrame, table_dir: str | None) -> DataFrame:
+    """Write the next version of a table (below the checkpoint folder if none is named) and read it back."""
+    from facetwork.session import new_work_dir
+    from facetwork.sources.sinks import read_current, write_next_version
+    table_dir = table_dir or new_work_dir(spark, "products")
+    write_next_version(df, table_dir)
+    return read_current(spark, table_dir, df.schema)
+
+
+def patch_products(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Stored product rows patched with the latest fetch facts of each product, written as a new version."""
     from facetwork.sources.upsert import upsert_patch
     inp = RawInputs.read(spark, data_dir)
     pages_df = _pages(spark, data_dir)
@@ -402,7 +411,8 @@ def patch_products(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_r.http_status").cast("string").alias("http_status"),
         utc_text(F.col("_r.crawled_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("crawled_at"),
     )
-    return upsert_patch(inp.raw_products, updates, "product_id", ["host", "source_url", "http_status", "crawled_at"])
+    patched = upsert_patch(inp.raw_products, updates, "product_id", ["host", "source_url", "http_status", "crawled_at"])
+    return _next_version(spark, patched, table_dir)
 
 
 def all_product_refs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +425,53 @@ def repair_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.repair_categories(warehouse(spark, data_dir).stg_products)
 
 
+# ---------------------------------------------------------------- customer behaviour
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a table below the checkpoint folder and read it back."""
+    from facetwork.session import new_work_dir
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per device, with their length and how far each got towards an order."""
+    from facetwork.plans import behaviour
+    return behaviour.build_visits(RawInputs.read(spark, data_dir).raw_events, pii_salt(spark))
+
+
+def marketing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and USD revenue by the last marketing source seen on the ordering device."""
+    from facetwork.plans import behaviour
+    wh = warehouse(spark, data_dir)
+    credited = behaviour.credited_touches(wh.inputs.raw_events, wh.stg_checkout_orders)
+    return behaviour.marketing_revenue(_stored(spark, credited, "credited_touches"), wh.fact_sales_order_detail)
+
+
+def resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One customer for all devices and accounts that events link."""
+    from facetwork.plans import behaviour
+    return behaviour.resolve_customers(RawInputs.read(spark, data_dir).raw_events, pii_salt(spark))
+
+
+def share_events_without_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events for analysis, with people only as salted hashes, written as a table."""
+    from facetwork.plans import behaviour
+    return _stored(spark, behaviour.share_events(RawInputs.read(spark, data_dir).raw_events, pii_salt(spark)), "shared_events")
+
+
+def sales_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line in USD at the published rate of its order day."""
+    from facetwork.functions.timefn import utc_date as day_of
+    from facetwork.plans import behaviour
+    from facetwork.sources.tables import read_table
+    lines = warehouse(spark, data_dir).stg_order_lines
+    last_day = lines.agg(F.max(day_of(F.col("order_time"))).alias("last_day"))
+    daily = behaviour.daily_rates(read_table(spark, data_dir, "daily_exchange_rates"), last_day)
+    return behaviour.sales_at_daily_rates(lines, _stored(spark, daily, "daily_rates"))
+
+
 # ---------------------------------------------------------------- data-quality checks
 
 _WRITTEN: dict = {}
@@ -616,6 +673,18 @@ def run_product_load(spark: SparkSession, data_dir: str, table_dir: str,
                         F.lit(counts.modified).cast("bigint").alias("modified"), "*")
 
 
+def run_fetched_product_load(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """Replace product rows by their newest successful fetch in a new table version; report counts."""
+    from facetwork.sources.sinks import read_current, write_next_version
+    from facetwork.sources.upsert import upsert_counts, upsert_replace
+    fresh = latest_successful_products(spark, data_dir).withColumn("crawled_at", utc_text(F.col("crawled_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")) \
+        .withColumns({"success": F.lit("True"), "_loaded_at": F.current_timestamp(), "_source_file": F.lit("fetched_pages")}).checkpoint()
+    current = read_current(spark, table_dir, PRODUCT_TABLE_SCHEMA)
+    counts = upsert_counts(current, fresh).checkpoint()
+    version = write_next_version(upsert_replace(current, fresh), table_dir)
+    return counts.select(F.lit(version).alias("version"), "inserted", "modified")
+
+
 def run_landing(spark: SparkSession, data_dir: str, raw_dir: str, run_id: str) -> DataFrame:
     """Append landed documents to the raw events (by event type) and report skipped lines."""
     from facetwork.sources import documents

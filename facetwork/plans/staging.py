@@ -41,6 +41,18 @@ def keep_first(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     return df.groupBy(*key).agg(picked.alias("_row")).select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def personal_hashes(salt: str) -> list[Column]:
+    """customer_id_hash, is_registered, email_hash and ip_hash of an event."""
+    user, device = clean_string(F.col("user_id_db")), clean_string(F.col("device_id"))
+    return [
+        F.when(user.isNotNull(), pseudonymize(F.concat(F.lit("user:"), user), salt))
+        .when(device.isNotNull(), pseudonymize(F.concat(F.lit("device:"), device), salt)).alias("customer_id_hash"),
+        user.isNotNull().alias("is_registered"),
+        pseudonymize(F.lower(clean_string(F.col("email_address"))), salt).alias("email_hash"),
+        pseudonymize(clean_string(F.col("ip")), salt).alias("ip_hash"),
+    ]
+
+
 def stg_checkout_orders(raw_events: DataFrame, salt: str, test_store_pattern: str = TEST_STORE_PATTERN) -> DataFrame:
     """One row per real order from successful-checkout events.
 
@@ -49,21 +61,13 @@ def stg_checkout_orders(raw_events: DataFrame, salt: str, test_store_pattern: st
     the earliest event per order (NULL time first, then lowest event id).
     """
     ev = raw_events.filter(F.col("collection") == CHECKOUT_SUCCESS)
-    user = clean_string(F.col("user_id_db"))
-    device = clean_string(F.col("device_id"))
-    registered = user.isNotNull()
     typed = ev.select(
         F.col("event_id").alias("source_event_id"),
         normalize_id(F.col("order_id")).alias("order_id"),
         epoch_seconds_to_timestamp(F.col("time_stamp")).alias("order_time"),
         clean_string(F.col("store_id")).alias("store_id"),
         store_domain(F.col("current_url")).alias("store_domain"),
-        F.when(registered, pseudonymize(F.concat(F.lit("user:"), user), salt))
-        .when(device.isNotNull(), pseudonymize(F.concat(F.lit("device:"), device), salt))
-        .alias("customer_id_hash"),
-        registered.alias("is_registered"),
-        pseudonymize(F.lower(clean_string(F.col("email_address"))), salt).alias("email_hash"),
-        pseudonymize(clean_string(F.col("ip")), salt).alias("ip_hash"),
+        *personal_hashes(salt),
         clean_string(F.col("user_agent")).alias("user_agent"),
         clean_string(F.col("resolution")).alias("resolution"),
         F.col("payload"),
