@@ -49,8 +49,11 @@ PATTERNS = re.compile("|".join([
     r"(?P<card>(?<![\w.])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9])|(?<![\w.])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9]))",
     rf"(?P<name>(?<!\w)(?:{_NAMES}) [^\W\d_]{{2,}})",
 ]))
-# Texts without any of these hold no entity; the others are looked at closely.
-POSSIBLE = rf"[0-9@]|token|secret|password|api[_-]?key|{_NAMES}"
+# A text without any of these words, digits and @ holds no entity; most texts are settled by that.
+_DIGIT_OR_AT = re.compile("[0-9@]")
+_MARKS = ("token", "secret", "password", "key", *_NAME_KIND)
+# Largest number of texts whose surrogates are broadcast; with more, texts are shuffled to them.
+BROADCAST_TEXTS = 100_000
 # First digits of the card issuers.
 _ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[47]|35|6(?:011|5|4[4-9])")
 
@@ -62,6 +65,8 @@ def _is_card(digits: str) -> bool:
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, value) of every entity; different writings of one entity share the value."""
+    if not _DIGIT_OR_AT.search(text) and not any(mark in text for mark in _MARKS):
+        return
     for m in PATTERNS.finditer(text):
         kind = m.lastgroup
         start, end = m.span(kind)
@@ -161,45 +166,52 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
 
     All rows and columns are kept (a column n_replaced is replaced), texts
     without entities stay as they are, null texts stay null, equal texts get
-    equal results, and an empty table gives an empty result.  Only texts that
-    can hold an entity are moved between executors.
+    equal results, and an empty table gives an empty result.
     """
     docs = docs.drop("n_replaced")
-    possible = F.coalesce(F.col(text_col).rlike(POSSIBLE), F.lit(False))
     text_key = F.xxhash64(F.col(text_col))
 
     def detect(b: pa.RecordBatch) -> pa.RecordBatch:
         rows = {(k, kind, value) for k, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist())
-                for _, _, kind, value in find_entities(t)}
+                for _, _, kind, value in find_entities(t or "")}
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in
                                            enumerate((pa.int64(), pa.string(), pa.string()))], ["text_key", "kind", "value"])
 
-    found = _map(docs.where(possible).select(text_key.alias("text_key"), F.col(text_col)), detect,
+    found = _map(docs.select(text_key.alias("text_key"), F.col(text_col)), detect,
                  "text_key long, kind string, value string").distinct().checkpoint()
     surrogates = assign_surrogates(found.select("kind", "value").distinct().checkpoint(), key)
     of_text = found.join(surrogates, ["kind", "value"]).groupBy(F.col("text_key").alias("_text_key")).agg(
-        F.collect_list(F.struct("kind", "value", "surrogate")).alias("_surrogates"))
+        F.collect_list(F.struct("kind", "value", "surrogate")).alias("_surrogates")).checkpoint()
+    if of_text.count() <= BROADCAST_TEXTS:
+        of_text = F.broadcast(of_text)
     names = [*docs.columns, "n_replaced"]
     place = docs.columns.index(text_col)
 
     def replace(b: pa.RecordBatch) -> pa.RecordBatch:
-        texts, counts = [], []
-        for text, known in zip(b.column(place).to_pylist(), b.column(len(names) - 1).to_pylist()):
-            new = {(x["kind"], x["value"]): x["surrogate"] for x in known or ()}
-            parts, at, n = [], 0, 0
-            for start, end, kind, value in find_entities(text) if new else ():
-                parts += [text[at:start], write_like(text[start:end], new[kind, value], kind)]
-                at, n = end, n + 1
-            texts.append("".join(parts) + text[at:])
-            counts.append(n)
-        columns = list(b.columns)
-        columns[place], columns[-1] = pa.array(texts, pa.string()), pa.array(counts, pa.int32())
+        columns, known = list(b.columns), b.column(len(names) - 1)
+        counts = [0] * b.num_rows
+        if known.null_count < b.num_rows:
+            texts = columns[place].to_pylist()
+            for row, entities in enumerate(known.to_pylist()):
+                if entities:
+                    texts[row], counts[row] = _rewrite(texts[row], {(x["kind"], x["value"]): x["surrogate"] for x in entities})
+            columns[place] = pa.array(texts, pa.string())
+        columns[-1] = pa.array(counts, pa.int32())
         return pa.RecordBatch.from_arrays(columns, names)
 
     schema = docs.select("*", F.lit(0).alias("n_replaced")).schema
-    with_map = docs.where(possible).withColumn("_key", text_key).join(of_text, F.col("_key") == F.col("_text_key"), "left") \
+    with_map = docs.withColumn("_key", text_key).join(of_text, F.col("_key") == F.col("_text_key"), "left") \
         .select(*[F.col(f"`{c}`") for c in docs.columns], "_surrogates")
-    return docs.where(~possible).withColumn("n_replaced", F.lit(0)).union(_map(with_map, replace, schema))
+    return _map(with_map, replace, schema)
+
+
+def _rewrite(text: str, surrogates: dict[tuple[str, str], str]) -> tuple[str, int]:
+    """The text with its entities replaced, and their number."""
+    parts, at, n = [], 0, 0
+    for start, end, kind, value in find_entities(text):
+        parts += [text[at:start], write_like(text[start:end], surrogates[kind, value], kind)]
+        at, n = end, n + 1
+    return "".join(parts) + text[at:], n
 
 
 def surrogate_key(spark: SparkSession) -> bytes:

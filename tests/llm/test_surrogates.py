@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from facetwork.llm import surrogates as su
 
 # People, numbers and secrets below are made up for the tests.
@@ -15,10 +17,14 @@ def test_finds_entities_in_different_writings():
         ("name", "Anna Keller"), ("email", "anna.k77@mail3.example.com"), ("phone", "+13895555010"), ("ip", "203.0.113.9"),
         ("card", "4111111111111111"), ("secret", "0123456789abcdef0123456789abcdef01234567"), ("name", "Мария Петрова"),
         ("name", "Иван Петров"), ("email", "anna.k77@mail3.example.com"), ("phone", "+13895555010"), ("card", "4111111111111111")]
-    assert all(re.search(su.POSSIBLE, TEXT[s:e]) for s, e, k, _ in su.find_entities(TEXT) if k != "secret")
+    for start, end, kind, value in su.find_entities(TEXT):
+        if kind != "secret":
+            assert [v for *_, v in su.find_entities(TEXT[start:end])] == [value]
 
 
-def test_surrogates_keep_type_format_and_identity(spark):
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_surrogates_keep_type_format_and_identity(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(su, "BROADCAST_TEXTS", broadcast)
     df = spark.createDataFrame([(1, TEXT, 5, "a"), (2, TEXT, 6, "b"), (None, None, None, None), (3, "", 1, "c"), (4, "clean", 1, "c"),
                                 (5, "x " * 100_000 + "anna.k77@mail3.example.com", 1, "d")],
                                "doc_id long, text string, n_replaced int, surrogate string")
