@@ -349,7 +349,8 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next fetch URL for every pending product."""
     from facetwork.operators import discovery, pages
     wl = discovery.discover_products(_events(spark, data_dir))
-    log = pages.fetch_log(_pages(spark, data_dir))
+    # Parsing pages is the costly part, and the log is needed twice.
+    log = _stored(spark, pages.fetch_log(_pages(spark, data_dir)), "fetch_log")
     pools = discovery.host_pools(spark, discovery.storefront_hosts(wl, BRAND), PREFERRED_HOSTS, DEFAULT_HOST)
     return discovery.fetch_plan(discovery.pending_products(wl, log), pools, log)
 
@@ -449,6 +450,13 @@ def marketing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.marketing_revenue(_stored(spark, credited, "credited_touches"), wh.fact_sales_order_detail)
 
 
+def recommendation_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What product recommendations earn: clicks, and later sales on the clicking devices."""
+    from facetwork.plans import behaviour
+    wh = warehouse(spark, data_dir)
+    return behaviour.recommendation_sales(wh.inputs.raw_events, wh.stg_order_lines, wh.fact_sales_order_detail)
+
+
 def resolve_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One customer for all devices and accounts that events link."""
     from facetwork.plans import behaviour
@@ -577,6 +585,16 @@ def export_event_documents(spark: SparkSession, data_dir: str, part_size: int =
     return export.export_table(ev, "raw_events", "event_id", target_dir or new_work_dir(spark, "export"), part_size=part_size)
 
 
+def move_raw_tables(spark: SparkSession, data_dir: str, part_size: int = 1_000_000) -> DataFrame:
+    """Move the three raw tables through gzip JSON Lines files into new tables and compare their rows."""
+    from facetwork.session import new_work_dir
+    from facetwork.sources.move import move_table
+    inp, target = RawInputs.read(spark, data_dir), new_work_dir(spark, "moved")
+    moved = [move_table(df, table, target, part_size) for table, df in (
+        ("events", inp.raw_events), ("ip_locations", inp.raw_ip_locations), ("products", inp.raw_products))]
+    return moved[0].union(moved[1]).union(moved[2])
+
+
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the announced files into the raw tables and return every loaded line."""
     from facetwork.session import new_work_dir
@@ -695,6 +713,31 @@ def run_landing(spark: SparkSession, data_dir: str, raw_dir: str, run_id: str) -
     return documents.count_skipped(docs, documents.normalize_documents(docs))
 
 
+def run_daily_load(spark: SparkSession, data_dir: str, run_id: str = "run_daily") -> DataFrame:
+    """The daily run: land new documents and announced files, rebuild and test the warehouse, return the sales fact.
+
+    Below the run's folder it leaves the landed raw rows, what was skipped or
+    rejected, every model, and the report of the data tests.
+    """
+    from facetwork.operators import quality
+    from facetwork.plans.warehouse import materialize
+    from facetwork.session import new_work_dir
+    from facetwork.sources.tables import table_path
+    from facetwork.streaming import ingest
+    inp, work = RawInputs.read(spark, data_dir), new_work_dir(spark, "daily")
+    skipped = run_landing(spark, data_dir, f"{work}/landed", run_id)
+    skipped.write.parquet(f"{work}/skipped_documents")
+    ingest.ingest_stream(spark, table_path(data_dir, "file_arrivals"), f"{work}/files", f"{work}/checkpoint")
+    ingest.not_loaded_files(spark, f"{work}/files").write.parquet(f"{work}/rejected_files")
+    landed = spark.read.schema(inp.raw_events.schema).parquet(f"{work}/landed")
+    with_files = lambda stored, table: stored.unionByName(ingest.raw_table(spark, f"{work}/files", table))
+    everything = RawInputs(with_files(inp.raw_events, "events").unionByName(landed), with_files(inp.raw_ip_locations, "ip_locations"),
+                           with_files(inp.raw_products, "products"), inp.store_currency, inp.exchange_rates)
+    built = materialize(Warehouse(everything, pii_salt(spark)), f"{work}/warehouse")
+    quality.quality_report(built).write.parquet(f"{work}/data_tests")
+    return built.fact_sales_order_detail
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse data test with its failures and PASS, WARN or ERROR."""
     from facetwork.operators import quality

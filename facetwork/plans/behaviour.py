@@ -48,8 +48,7 @@ def _payload_text(name: str) -> Column:
 
 def credited_touches(events: DataFrame, orders: DataFrame) -> DataFrame:
     """(order_id, utm_source, utm_medium): the last marketing touch on the order's device at or before the order."""
-    source = events.select(F.col("event_id").alias("source_event_id"), "device_id").dropDuplicates(["source_event_id"])
-    placed = orders.select("order_id", "source_event_id", "order_time").join(source, "source_event_id", "left")
+    placed = _orders_with_device(events, orders.select("order_id", "source_event_id", "order_time"))
     touches = events.select("device_id", epoch_seconds_to_timestamp(F.col("time_stamp")).alias("at"), "event_id",
                             F.struct(_payload_text("utm_source").alias("utm_source"), _payload_text("utm_medium").alias("utm_medium")).alias("touch")) \
         .filter("touch.utm_source is not null and at is not null") \
@@ -72,6 +71,32 @@ def marketing_revenue(credited: DataFrame, fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum("usd"), F.lit(0)).cast("decimal(38,2)").alias("revenue_usd"))
 
 
+def _orders_with_device(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows that name their source event, with the device of that event."""
+    source = events.select(F.col("event_id").alias("source_event_id"), "device_id").dropDuplicates(["source_event_id"])
+    return orders.join(source, "source_event_id", "left")
+
+
+def recommendation_sales(events: DataFrame, lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """Clicks per recommended product, and later sales of that product on the clicking devices."""
+    value = F.try_variant_get(F.try_parse_json("payload"), "$.recommendation_product_id", "variant")
+    product = trim_unicode(F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), F.try_variant_get(value, "$", "string")))
+    clicks = events.select("event_id", "device_id", product.alias("product_id"), epoch_seconds_to_timestamp(F.col("time_stamp")).alias("at")) \
+        .filter("product_id != ''").dropDuplicates(["event_id"])
+    # One row per product and device: the first click decides which orders follow one.
+    by_device = clicks.groupBy("product_id", "device_id").agg(F.count("*").alias("clicks"), F.min("at").alias("first_click"))
+    clicked = by_device.groupBy("product_id").agg(F.sum("clicks").alias("clicks"), F.count("device_id").alias("visitors"))
+    sold = _orders_with_device(events, lines.select("order_id", "line_number", "product_id", "order_time", "source_event_id")) \
+        .join(fact.select("order_id", "line_number", "order_qty", "line_amount_usd"), ["order_id", "line_number"]) \
+        .join(by_device, ["product_id", "device_id"]).filter(F.col("first_click") <= F.col("order_time"))
+    sales = sold.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"), F.sum("order_qty").alias("quantity"),
+                                           F.sum("line_amount_usd").alias("usd"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    return clicked.join(sales, "product_id", "left").select(
+        "product_id", "clicks", "visitors", zero("orders").alias("orders"), zero("quantity").alias("quantity"),
+        zero("usd").cast("decimal(38,2)").alias("revenue_usd"))
+
+
 def resolve_customers(events: DataFrame, salt: str) -> DataFrame:
     """Every user and device identifier with its customer: all identifiers linked by events, over any chain."""
     named = lambda kind, c: pseudonymize(F.concat(F.lit(f"{kind}:"), clean_string(F.col(c))), salt)

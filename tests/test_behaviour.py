@@ -84,3 +84,17 @@ def test_lines_take_the_latest_rate_by_their_day(spark, sf001):
             assert abs(r.line_amount_usd - r.line_amount_local * rate) <= Decimal("0.005")
         else:
             assert r.line_amount_usd is None
+
+
+def test_recommendations_earn_only_later_sales_on_the_device(spark):
+    rows = [_event(1, "d", 10, recommendation_product_id=5), _event(1, "d", 10, recommendation_product_id=5),
+            _event(2, "d", "junk", recommendation_product_id=" 5 "), _event(3, "x", 99, recommendation_product_id="5"),
+            _event(4, "x", 1, recommendation_product_id=""), _event(5, "y", 1, recommendation_product_id=True),
+            _event(6, "d", 20), _event(7, "x", 20), _event(8, "x", 5, recommendation_product_id="6")]
+    at = dt.datetime.fromtimestamp(20, dt.timezone.utc)
+    lines = spark.createDataFrame([("o1", 1, "5", at, "e6"), ("o1", 2, "7", at, "e6"), ("o2", 1, "5", at, "e7")],
+                                  "order_id string, line_number long, product_id string, order_time timestamp, source_event_id string")
+    fact = spark.createDataFrame([("o1", 1, 2, Decimal("3.50")), ("o1", 2, 1, Decimal(1)), ("o2", 1, 9, Decimal(9))],
+                                 "order_id string, line_number long, order_qty long, line_amount_usd decimal(18,2)")
+    got = {r.product_id: tuple(r)[1:] for r in behaviour.recommendation_sales(raw_events_df(spark, rows), lines, fact).collect()}
+    assert got == {"5": (3, 2, 1, 2, Decimal("3.50")), "6": (1, 1, 0, 0, Decimal("0.00"))}
