@@ -42,3 +42,20 @@ def test_sample_documents_size_and_repeatability(spark, sf001):
     c = sorted(r.r for r in sample_rows(docs, 50, 2, ["f", "r"]).collect())
     assert len(a) == 50 and len(set(a)) == 50 and a == b and a != c
     assert sample_rows(docs, 10**6, 1, ["f", "r"]).count() == docs.count()
+
+
+def test_json_censuses_are_exact_without_sampling(spark):
+    from facetwork.operators import profiling
+    rows = [("view", '{"a": 1, "option": {}}'), ("view", '{"a": 1, "option": {}}'), ("cart", '{"b": 1, "option": [1], "order_id": null}'),
+            ("cart", '{"c": 1} junk'), ("cart", None)]
+    df = spark.createDataFrame(rows, "collection string, payload string")
+    keys = {(r.collection, r.key): r.n for r in profiling.json_key_census(df, fraction=1.0).collect()}
+    assert keys == {("view", "a"): 2, ("view", "option"): 2, ("cart", "b"): 1, ("cart", "option"): 1, ("cart", "order_id"): 1}
+    types = {(r.field, r.json_type): r.n for r in profiling.json_type_census(df, fraction=1.0).collect()}
+    assert types == {("option", "object"): 2, ("option", "array"): 1, ("order_id", "null"): 1}
+
+
+def test_equal_rows_are_sampled_apart(spark):
+    from facetwork.operators import profiling
+    kept = profiling.row_sample(spark.range(20000).selectExpr("1 AS x"), 0.05, 42).count()
+    assert 850 < kept < 1150
