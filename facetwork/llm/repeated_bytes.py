@@ -1,8 +1,9 @@
 """Cut strings of bytes that stand earlier in the corpus.
 
-Exact substring deduplication.  Ranks of a difference-cover sample decide which
-suffixes can have a long common start at all; those are then dealt into buckets
-and each bucket is sorted by itself: see `repeats`.
+A difference-cover sample of the suffixes decides which suffixes can have a long
+common start at all; those are dealt into buckets and sorted one bucket at a
+time.  Only equal starts matter here, not their order, so hashes are sorted
+instead of the suffixes: see `repeats`.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ first.  An anchor is a shorter string at a position that belongs to a difference
 cover of some period: for any two positions, some offset below the period puts
 both into the cover.  Two equal strings therefore share an anchor at the same
 offset, and only strings around an anchor that occurs twice are hashed whole.
+Documents that equal an earlier one are settled in the same step.
 """
 
 from __future__ import annotations
@@ -76,16 +77,23 @@ class Chunk:
         self.at = np.arange(len(s), dtype=np.int32) - np.repeat(ends - self.sizes, self.sizes).astype(np.int32)
         self.left = np.repeat(ends, self.sizes).astype(np.int32) - np.arange(len(s), dtype=np.int32)
 
-    def strings(self, places: np.ndarray, length: int) -> Strings:
-        """Distinct strings of the length at these places."""
+    def strings(self, places: np.ndarray, length: int | np.ndarray, short: bool = False) -> Strings:
+        """Distinct strings of the length at these places, by 64 bits within a bucket, or by half of them."""
         h, h2 = ((total[places + length] - total[places]) * back[places] for total, back in zip(self.sums, self.back))
-        bucket = (h2.astype("u8") * np.uint64(self.search.buckets) >> np.uint64(32)).astype("u2" if self.search.buckets < 1 << 16 else "u4")
-        return Strings(places, h, bucket)
+        bucket = h2.astype("u8") * np.uint64(self.search.buckets) >> np.uint64(32)
+        return Strings(places, h >> np.uint64(32) if short else h, bucket.astype("u2" if self.search.buckets < 1 << 16 else "u4"))
+
+    def documents(self) -> Strings:
+        """Distinct documents that are long enough to be cut."""
+        long = self.sizes >= self.search.window
+        return self.strings((np.cumsum(self.sizes) - self.sizes)[long], self.sizes[long])
 
     def anchors(self) -> Strings:
         cover = np.zeros(self.search.period, bool)
         cover[list(COVERS[self.search.period])] = True
-        return self.strings(np.flatnonzero(cover[self.at % self.search.period] & (self.left >= self.search.anchor)), self.search.anchor)
+        places = np.flatnonzero(cover[self.at % self.search.period] & (self.left >= self.search.anchor))
+        # Short hashes will do: a chance match only means a few more whole strings to compare.
+        return self.strings(places, self.search.anchor, short=True)
 
     def around(self, anchors: np.ndarray) -> np.ndarray:
         """Starts of all whole windows that hold one of the anchors within the period."""
@@ -114,15 +122,15 @@ class Strings:
         self.first[1:] = (h[1:] != h[:-1]) | (bucket[1:] != bucket[:-1])
         self.h, self.bucket = h[self.first], bucket[self.first]
 
-    def requests(self, chunk: int) -> Iterator[tuple[int, int, bytes]]:
+    def requests(self, chunk: int, first_bucket: int = 0) -> Iterator[tuple[int, int, bytes]]:
         edges = np.flatnonzero(np.r_[True, self.bucket[1:] != self.bucket[:-1], True]) if len(self.h) else [0]
         for a, b in zip(edges, edges[1:]):
-            yield int(self.bucket[a]), chunk, pack(self.h[a:b])
+            yield first_bucket + int(self.bucket[a]), chunk, pack(self.h[a:b])
 
-    def marked(self, replies: dict[int, bytes]) -> np.ndarray:
+    def marked(self, replies: dict[int, bytes], first_bucket: int = 0) -> np.ndarray:
         """For every place, the bit that the buckets gave to its string."""
         edges = np.flatnonzero(np.r_[True, self.bucket[1:] != self.bucket[:-1], True]) if len(self.h) else [0]
-        bits = [np.unpackbits(np.frombuffer(replies[int(self.bucket[a])], np.uint8), count=b - a) for a, b in zip(edges, edges[1:])]
+        bits = [np.unpackbits(np.frombuffer(replies[first_bucket + int(self.bucket[a])], np.uint8), count=b - a) for a, b in zip(edges, edges[1:])]
         return np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)[np.cumsum(self.first) - 1]
 
 
@@ -141,8 +149,8 @@ def _rows(rows: list[tuple[int, int, bytes]]) -> pa.Table:
                      "data": pa.array([r[2] for r in rows], pa.binary())})
 
 
-def _answer(anywhere: bool) -> Callable[[pa.Table], pa.Table]:
-    """One bit per hash: another chunk has it too, or only an earlier chunk."""
+def _answer(anywhere: int) -> Callable[[pa.Table], pa.Table]:
+    """One bit per hash: an earlier chunk has it too, or, in buckets below `anywhere`, any other chunk."""
     def run(t: pa.Table) -> pa.Table:
         t = t.select(["bucket", "chunk", "data"]).sort_by("chunk")
         if t["bucket"][0].as_py() < 0:
@@ -153,7 +161,7 @@ def _answer(anywhere: bool) -> Callable[[pa.Table], pa.Table]:
         same = h[order[1:]] == h[order[:-1]]
         found = np.zeros(len(h), bool)
         found[order[1:]] = same
-        if anywhere:
+        if t["bucket"][0].as_py() < anywhere:
             found[order[:-1]] |= same
         edges = np.cumsum([0, *map(len, parts)])
         return t.set_column(2, "data", pa.array([np.packbits(found[a:b]).tobytes() for a, b in zip(edges, edges[1:])], pa.binary()))
@@ -178,7 +186,8 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[list[bytes
 
     def ask_anchors(t: pa.Table) -> pa.Table:
         chunk, t = _read(t)
-        return _rows(list(Chunk(t["text"].to_pylist(), search).anchors().requests(chunk)))
+        c = Chunk(t["text"].to_pylist(), search)
+        return _rows([*c.anchors().requests(chunk), *c.documents().requests(chunk, search.buckets)])
 
     def ask_windows(t: pa.Table, replies: pa.Table) -> pa.Table:
         if not t.num_rows:
@@ -187,12 +196,19 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[list[bytes
         c = Chunk(t["text"].to_pylist(), search)
         anchors = c.anchors()
         again = np.r_[~anchors.first[1:], False] | ~anchors.first if len(anchors.first) else anchors.first
-        marked = again | anchors.marked(dict(zip(replies["bucket"].to_pylist(), replies["data"].to_pylist())))
-        windows = c.around(anchors.places[marked])
-        note = np.zeros(len(c.at), bool)
-        note[windows] = True
-        # A note to this chunk itself, passed through: which windows were asked about.
-        return _rows([(-1, chunk, np.packbits(note).tobytes()), *c.strings(windows, search.window).requests(chunk)])
+        known = dict(zip(replies["bucket"].to_pylist(), replies["data"].to_pylist()))
+        windows = c.around(anchors.places[again | anchors.marked(known)])
+        documents = c.documents()
+        starts = documents.places[~documents.first | documents.marked(known, search.buckets)]
+        copied = np.zeros(len(c.at), bool)
+        for start in starts:
+            copied[start:start + c.left[start]] = True
+        windows = windows[~copied[windows]]
+        asked = np.zeros(len(c.at), bool)
+        asked[windows] = True
+        # Notes to this chunk itself, passed through: which windows were asked about, and what lies in copied documents.
+        return _rows([(-1, chunk, np.packbits(asked).tobytes()), (-2, chunk, np.packbits(copied).tobytes()),
+                      *c.strings(windows, search.window).requests(chunk)])
 
     def cut(t: pa.Table, replies: pa.Table) -> pa.Table:
         if not t.num_rows:
@@ -200,17 +216,17 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable[[list[bytes
         _, t = _read(t)
         c = Chunk(t["text"].to_pylist(), search)
         known = dict(zip(replies["bucket"].to_pylist(), replies["data"].to_pylist()))
-        note = np.unpackbits(np.frombuffer(known[-1], np.uint8), count=len(c.at))
-        windows = c.strings(np.flatnonzero(note), search.window)
-        covered = c.covered(windows.places[~windows.first | windows.marked(known)])
+        asked, copied = (np.unpackbits(np.frombuffer(known[note], np.uint8), count=len(c.at)).astype(bool) for note in (-1, -2))
+        windows = c.strings(np.flatnonzero(asked), search.window)
+        covered = copied | c.covered(windows.places[~windows.first | windows.marked(known)])
         return pa.table({"id": t["id"]} | finish(t["text"].to_pylist(), c.sizes, covered))
 
     asked = by_chunk.applyInArrow(ask_anchors, _ROWS)
-    anchors = asked.groupBy("bucket").applyInArrow(_answer(anywhere=True), _ROWS)
+    anchors = asked.groupBy("bucket").applyInArrow(_answer(anywhere=search.buckets), _ROWS)
     asked = by_chunk.cogroup(anchors.groupBy("chunk")).applyInArrow(ask_windows, _ROWS)
     # Notes need no answer; spread them over their chunks.
     place = F.when(F.col("bucket") < 0, -1 - F.col("chunk")).otherwise(F.col("bucket").cast("long"))
-    windows = asked.groupBy(place.alias("place")).applyInArrow(_answer(anywhere=False), _ROWS)
+    windows = asked.groupBy(place.alias("place")).applyInArrow(_answer(anywhere=0), _ROWS)
     return by_chunk.cogroup(windows.groupBy("chunk")).applyInArrow(cut, f"id long, {schema}")
 
 
