@@ -16,6 +16,7 @@ Documents that equal an earlier one are settled in the same step.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -135,12 +136,19 @@ class Strings:
 
 
 def pack(h: np.ndarray) -> bytes:
-    """Sorted hashes as differences, byte planes apart, so that compression finds the empty high bytes."""
-    return np.diff(h, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted hashes as differences, with their bytes apart: the high bytes hold little and are compressed."""
+    steps = np.diff(h, prepend=np.uint64(0)).astype("<u8")
+    dense = (int(h[-1]) // len(h)).bit_length() // 8 if len(h) else 0
+    planes = steps.view(np.uint8).reshape(-1, 8).T
+    coder = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    return coder.compress(planes[dense:].tobytes()) + coder.flush() + planes[:dense].tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    coder = zlib.decompressobj()
+    sparse = coder.decompress(data)
+    # Eight bytes make a hash, so what is left uncompressed completes them.
+    planes = np.frombuffer(coder.unused_data + sparse, np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype="u8")
 
 
