@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 MASKS = ("11011011", "11101101", "10110111")
 SPAN = 8
 STRIDE = 4
-# A mismatch costs as much as four matches earn, so a kept overlap agrees in at least four fifths of its words.
-MISMATCH_COST = 4
 # Largest number of rows that are broadcast; larger tables are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -40,24 +38,35 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _best_overlap(doc: str, item: str, shift: str) -> Column:
-    """Matching words and length of the best-scoring stretch with the item laid over the document at `shift`."""
-    zero = F.lit(0)
-    start = F.struct(*[zero.alias(x) for x in ("score", "same", "length", "top", "top_same", "top_length")])
+def _longest_overlap(doc: str, item: str, shift: str) -> Column:
+    """Matching words and length of the longest stretch that agrees in four fifths of its words.
 
-    def step(acc: Column, i: Column) -> Column:
-        equal = F.coalesce(F.get(item, i) == F.get(doc, i + F.col(shift)), F.lit(False))
-        alive = acc["score"] > 0
-        score = F.greatest(zero, acc["score"] + F.when(equal, 1).otherwise(-MISMATCH_COST))
-        same = F.when(alive, acc["same"]).otherwise(0) + F.when(equal, 1).otherwise(0)
-        length = F.when(alive, acc["length"]).otherwise(0) + 1
-        better = score > acc["top"]
-        return F.struct(score.alias("score"), same.alias("same"), length.alias("length"),
-                        F.when(better, score).otherwise(acc["top"]).alias("top"),
-                        F.when(better, same).otherwise(acc["top_same"]).alias("top_same"),
-                        F.when(better, length).otherwise(acc["top_length"]).alias("top_length"))
+    The item is laid over the document at `shift`.  A stretch lies between two
+    of its gaps: the words that differ, and both ends of the item.  With gap k at
+    word d, the stretch from gap a to gap b agrees well enough if d - 5 k is at b
+    at least what it is at a, less 4.  So gaps are sorted by that level, and each
+    is paired with the best start among those before it.
+    """
+    size = F.size(item)
+    differ = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.coalesce(F.get(item, i) == F.get(doc, i + F.col(shift)), F.lit(False)))
+    gaps = F.concat(F.array(F.lit(-1)), differ, F.array(size))
+
+    # The difference of two such codes has the matching words in its upper half, and less the length in its lower one.
+    def mark(is_end: int) -> Column:
+        return F.transform(gaps, lambda d, k: F.struct((d - 5 * k - 4 * (1 - is_end)).alias("level"), F.lit(is_end).alias("is_end"),
+                                                       ((d - k).cast("long") * (1 << 32) - d).alias("code")))
+
+    def step(acc: Column, x: Column) -> Column:
+        end = x["is_end"] == 1
+        return F.struct(F.when(end, acc["start"]).otherwise(F.least(acc["start"], x["code"])).alias("start"),
+                        F.when(end, F.greatest(acc["best"], x["code"] - acc["start"])).otherwise(acc["best"]).alias("best"))
+
+    def result(acc: Column) -> Column:
+        same = F.shiftright(acc["best"] + (1 << 31), 32)
+        return F.struct(same.cast("int").alias("same"), (same * (1 << 32) - acc["best"] - 1).cast("int").alias("length"))
 
-    return F.aggregate(F.sequence(zero, F.size(item) - 1), start, step)
+    none = F.struct(F.lit(1 << 62).alias("start"), F.lit(0).cast("long").alias("best"))
+    return F.aggregate(F.array_sort(F.concat(mark(0), mark(1))), none, step, result)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -65,7 +74,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """(id, text_key, item_id, matched_words, overlap_words): benchmark items found in documents.
 
     An overlap counts if at least `min_words` words match at the same places
-    and four fifths of its words do.  Overlaps of eleven words with no
+    and four fifths of its words do; of items too short for that, four fifths
+    of the item have to match.  Overlaps of eleven words with no
     substitution are always found, longer ones also with some.  Items and
     documents of fewer than eight words never match.  Null texts count as
     empty; null ids are kept; documents equal in id and text are reported once
@@ -80,10 +90,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     hits = texts.select("text_key", F.inline(_windows("words", STRIDE))).join(_small(seeds), ["mask", "hash"]) \
         .select("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
     found = texts.join(_small(hits), "text_key").join(_small(items), "item_key") \
-        .select("id", "text_key", "item_id", _best_overlap("words", "item", "shift").alias("o"))
-    return found.where(F.col("o.top_same") >= min_words).groupBy("id", "text_key", "item_id").agg(
-        F.max(F.struct("o.top_same", "o.top_length")).alias("o")) \
-        .select("id", "text_key", "item_id", F.col("o.top_same").alias("matched_words"), F.col("o.top_length").alias("overlap_words"))
+        .select("id", "text_key", "item_id", F.least(F.lit(min_words), F.ceil(F.size("item") * 4 / 5)).alias("needed"),
+                _longest_overlap("words", "item", "shift").alias("o"))
+    return found.where("o.same >= needed").groupBy("id", "text_key", "item_id").agg(
+        F.max(F.struct("o.same", "o.length")).alias("o")) \
+        .select("id", "text_key", "item_id", F.col("o.same").alias("matched_words"), F.col("o.length").alias("overlap_words"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

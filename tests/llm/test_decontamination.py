@@ -38,6 +38,30 @@ def test_finds_exact_and_edited_passages_and_nothing_else(spark):
     assert kept.count() == len(docs) - len(want) - 3
 
 
+def test_short_items_with_changed_words_and_whole_copies(spark):
+    item = WORDS[:15]
+    edited = [f"x{i}" if i in (5, 10) else w for i, w in enumerate(item)]
+    docs = [(pad, " ".join(["pad"] * pad + edited + WORDS[50:60])) for pad in range(4)]
+    docs += [(10 + pad, " ".join(["pad"] * 4 * pad + WORDS[100:109])) for pad in range(3)]
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(WORDS[100:109]))], "item_id long, text string")
+    got = {tuple(r)[:1] + tuple(r)[2:] for r in dc.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert got == {(pad, 1, 13, 15) for pad in range(4)} | {(10 + pad, 2, 9, 9) for pad in range(3)}
+
+
+def test_longest_overlap_equals_trying_all_stretches(spark):
+    rng, rows = random.Random(3), []
+    for i in range(400):
+        item = [f"a{k}" for k in range(rng.randint(1, 30))]
+        rows.append((i, [w if rng.random() < rng.choice([0.5, 0.8]) else "b" for w in item], item, 0))
+    df = spark.createDataFrame(rows, "id long, doc array<string>, item array<string>, shift int")
+    for r in df.select("doc", "item", dc._longest_overlap("doc", "item", "shift").alias("o")).collect():
+        equal = [x == y for x, y in zip(r.doc, r.item)]
+        tried = [(sum(equal[a:b]), a - b) for a in range(len(equal)) for b in range(a + 1, len(equal) + 1)
+                 if 5 * sum(equal[a:b]) >= 4 * (b - a)]
+        same, length = max(tried, default=(0, 0))
+        assert r.o.same == same and (not same or r.o.length == -length)
+
+
 def test_shuffled_joins_give_the_same(spark, monkeypatch):
     docs, items, want = _case()
     monkeypatch.setattr(dc, "BROADCAST_ROWS", -1)
