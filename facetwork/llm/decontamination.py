@@ -1,9 +1,9 @@
 """Find benchmark passages in training text, tolerating substituted words.
 
-Fixed masks pick some words out of every eight and ignore the others.  Test
-items are hashed at every position, documents at every fourth, so a shared
-passage always meets in a hash; the words around each hit are then compared one
-by one.  Everything is built-in Spark expressions.
+Fixed masks pick five words out of a short window and ignore the others.  Items
+and documents are hashed at every position, so a passage that agrees in four
+fifths of its words always meets in a hash; the words around each hit are then
+compared one by one.  Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Words that count (1) and words that may differ (0).
-MASKS = ("11011011", "11101101", "10110111")
-SPAN = 8
-STRIDE = 4
+# Words that count (1) and words that may differ (0).  Wherever a fifth of 8 to 15 words differs, one mask finds five equal
+# ones; a longer stretch has a part of that length that agrees as well as the whole.
+MASKS = ("111101", "1100111", "11010011")
 # Largest number of rows that are broadcast; larger tables are joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -24,13 +23,14 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _windows(words: str, stride: int) -> Column:
-    """(mask, hash, at) of every mask at every `stride`-th position."""
-    last = F.size(words) - SPAN
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    one = lambda i, k, mask: F.struct(F.lit(k).alias("mask"), F.xxhash64(
-        *[F.get(words, i + j) for j, bit in enumerate(mask) if bit == "1"]).alias("hash"), i.alias("at"))
-    return F.flatten(F.transform(places, lambda i: F.array(*[one(i, k, mask) for k, mask in enumerate(MASKS)])))
+def _windows(words: str) -> Column:
+    """(mask, hash, at) of every mask at every position."""
+    def of_mask(k: int, mask: str) -> Column:
+        last = F.size(words) - len(mask)
+        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.struct(F.lit(k).alias("mask"), F.xxhash64(
+            *[F.get(words, i + j) for j, bit in enumerate(mask) if bit == "1"]).alias("hash"), i.alias("at")))
+    return F.concat(*[of_mask(k, mask) for k, mask in enumerate(MASKS)])
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -75,22 +75,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An overlap counts if at least `min_words` words match at the same places
     and four fifths of its words do; of items too short for that, four fifths
-    of the item have to match.  Overlaps of eleven words with no
-    substitution are always found, longer ones also with some.  Items and
-    documents of fewer than eight words never match.  Null texts count as
+    of the item have to match.  All such overlaps of eight words or more are
+    found.  Items of six or seven words are found as whole copies, shorter ones
+    never: phrases that short turn up by themselves.  Null texts count as
     empty; null ids are kept; documents equal in id and text are reported once
     per item; other columns are ignored; empty tables give an empty result.
     `text_key` is a hash of the text that tells repeated ids apart.
     """
     items = benchmark.select(F.col(item_id_col).alias("item_id"), _words(F.col(item_text_col)).alias("item")).distinct() \
         .withColumn("item_key", F.xxhash64("item_id", "item")).checkpoint()
-    seeds = items.select("item_key", F.inline(_windows("item", 1))).withColumnRenamed("at", "item_at").checkpoint()
+    seeds = items.select("item_key", F.inline(_windows("item"))).withColumnRenamed("at", "item_at").checkpoint()
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text_key"),
                         _words(F.col(text_col)).alias("words"))
-    hits = texts.select("text_key", F.inline(_windows("words", STRIDE))).join(_small(seeds), ["mask", "hash"]) \
+    hits = texts.select("text_key", F.inline(_windows("words"))).join(_small(seeds), ["mask", "hash"]) \
         .select("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint()
     found = texts.join(_small(hits), "text_key").join(_small(items), "item_key") \
-        .select("id", "text_key", "item_id", F.least(F.lit(min_words), F.ceil(F.size("item") * 4 / 5)).alias("needed"),
+        .select("id", "text_key", "item_id", F.least(F.lit(min_words), F.when(F.size("item") < 8, F.size("item")).otherwise(F.ceil(F.size("item") * 4 / 5))).alias("needed"),
                 _longest_overlap("words", "item", "shift").alias("o"))
     return found.where("o.same >= needed").groupBy("id", "text_key", "item_id").agg(
         F.max(F.struct("o.same", "o.length")).alias("o")) \

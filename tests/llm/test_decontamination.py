@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from facetwork.llm import decontamination as dc
 
@@ -48,6 +49,18 @@ def test_short_items_with_changed_words_and_whole_copies(spark):
     assert got == {(pad, 1, 13, 15) for pad in range(4)} | {(10 + pad, 2, 9, 9) for pad in range(3)}
 
 
+def test_every_placement_of_changed_words_is_found(spark):
+    docs, items = [], []
+    for size in (6, 7, 8, 12, 15):
+        item = [f"s{size}w{i}" for i in range(size)]
+        items.append((size, " ".join(item)))
+        for changed in combinations(range(size), size // 5 if size > 7 else 0):
+            words = ["x" if i in changed else w for i, w in enumerate(item)]
+            docs.append((size * 1000 + len(docs), " ".join(["pad"] * (len(docs) % 4) + words + ["pad"])))
+    found = dc.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.id, r.item_id) for r in found.collect()} == {(d, next(s for s, _ in items if f"s{s}w" in t)) for d, t in docs}
+
+
 def test_longest_overlap_equals_trying_all_stretches(spark):
     rng, rows = random.Random(3), []
     for i in range(400):
