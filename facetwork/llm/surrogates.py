@@ -42,7 +42,7 @@ _NAMES = "|".join(sorted(_NAME_KIND, key=len, reverse=True))
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 PATTERNS = re.compile("|".join([
     r"(?P<email>[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)",
-    r"""(?:token|secret|password|api[_-]?key)["']?\s*[=:]\s*["'](?P<secret>[^\s"']{8,})(?=["'])""",
+    r"""(?i:token|secret|password|api[_-]?key)["']?\s*[=:]\s*["'](?P<secret>[^\s"']{8,})(?=["'])""",
     rf"(?P<ip>(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9]))",
     r"(?P<phone>(?<![\w.+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
     r"|(?<![\w.+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9]))",
@@ -51,7 +51,7 @@ PATTERNS = re.compile("|".join([
 ]))
 # A text without any of these words, digits and @ holds no entity; most texts are settled by that.
 _DIGIT_OR_AT = re.compile("[0-9@]")
-_MARKS = ("token", "secret", "password", "key", *_NAME_KIND)
+_SECRET_MARKS = ("token", "secret", "password", "key")
 # Largest number of texts whose surrogates are broadcast; with more, texts are shuffled to them.
 BROADCAST_TEXTS = 100_000
 # First digits of the card issuers.
@@ -65,8 +65,10 @@ def _is_card(digits: str) -> bool:
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, value) of every entity; different writings of one entity share the value."""
-    if not _DIGIT_OR_AT.search(text) and not any(mark in text for mark in _MARKS):
-        return
+    if not _DIGIT_OR_AT.search(text) and not any(name in text for name in _NAME_KIND):
+        small = text.lower()
+        if not any(mark in small for mark in _SECRET_MARKS):
+            return
     for m in PATTERNS.finditer(text):
         kind = m.lastgroup
         start, end = m.span(kind)

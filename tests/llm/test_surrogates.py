@@ -22,6 +22,11 @@ def test_finds_entities_in_different_writings():
             assert [v for *_, v in su.find_entities(TEXT[start:end])] == [value]
 
 
+@pytest.mark.parametrize("word", ["TOKEN", "API_KEY", "Password", "Secret", "api-key"])
+def test_finds_secrets_in_any_case(word):
+    assert [(k, v) for _, _, k, v in su.find_entities(f'{word} = "madeUpForThisTest"')] == [("secret", "madeUpForThisTest")]
+
+
 @pytest.mark.parametrize("broadcast", [0, 1000])
 def test_surrogates_keep_type_format_and_identity(spark, monkeypatch, broadcast):
     monkeypatch.setattr(su, "BROADCAST_TEXTS", broadcast)
