@@ -101,8 +101,9 @@ def plan_mixture(docs: DataFrame, source_col: str = "source", text_col: str = "t
 
 
 def _document_key(docs: DataFrame) -> Column:
-    """A hash of all columns, so that only equal rows share a place."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("_key")
+    """A hash of all columns, so that only equal rows share a place; maps are hashed as JSON."""
+    columns = [(F.col(f"`{f.name}`"), "map<" in f.dataType.simpleString()) for f in docs.schema.fields]
+    return F.xxhash64(*[F.to_json(F.struct(c)) if has_map else c for c, has_map in columns]).alias("_key")
 
 
 def _small(sources: DataFrame) -> DataFrame:
@@ -125,10 +126,11 @@ def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "te
     plan = _small(plan.select(F.col("source").alias("_source"), F.col("passes").alias("_passes"), F.col("starts").alias("_starts")))
     here = F.struct("_pass", "_place")
     started = F.filter("_starts", lambda s: F.struct(s["_pass"].alias("_pass"), s["_place"].alias("_place")) <= here)
-    return docs.withColumn("_key", _document_key(docs)).join(plan, docs[source_col].eqNullSafe(F.col("_source"))) \
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source_col).alias("source"), _document_key(docs))
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))) \
         .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1))).withColumn("_place", _order()) \
         .withColumn("_block", F.element_at(started, -1)["block"]).where(F.col("_block") <= blocks) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_pass").alias("mix_pass"), F.col("_block").alias("mix_block"),
+        .select("row.*", F.col("_pass").alias("mix_pass"), F.col("_block").alias("mix_block"),
                 F.xxhash64("_place", "_block").alias("mix_place"))
 
 

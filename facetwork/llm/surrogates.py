@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwork.jobs import pii_salt
+from facetwork.llm.columns import free_names
 
 # Given names by script and gender: they mark a person's name, and supply the surrogates.
 GIVEN_NAMES = {
@@ -41,7 +42,7 @@ _NAME_KIND = {name: key for key, names in GIVEN_NAMES.items() for name in names}
 _NAMES = "|".join(sorted(_NAME_KIND, key=len, reverse=True))
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 PATTERNS = re.compile("|".join([
-    r"(?P<email>[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)",
+    r"(?P<email>(?<![\w.+-])[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)",
     r"""(?i:token|secret|password|api[_-]?key)["']?\s*[=:]\s*["'](?P<secret>[^\s"']{8,})(?=["'])""",
     rf"(?P<ip>(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9]))",
     r"(?P<phone>(?<![\w.+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
@@ -54,6 +55,8 @@ _DIGIT_OR_AT = re.compile("[0-9@]")
 _SECRET_MARKS = ("token", "secret", "password", "key")
 # Largest number of texts whose surrogates are broadcast; with more, texts are shuffled to them.
 BROADCAST_TEXTS = 100_000
+# Attempts to find surrogates without a clash.
+MAX_ATTEMPTS = 100
 # First digits of the card issuers.
 _ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[47]|35|6(?:011|5|4[4-9])")
 
@@ -81,6 +84,8 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
             value = value.lower()
         elif kind == "name" and not value.split(" ")[1][0].isupper():
             continue
+        elif kind == "secret" and not any(c.isalnum() for c in value):
+            continue  # already masked, such as ********
         yield start, end, kind, value
 
 
@@ -126,7 +131,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         names, parts = GIVEN_NAMES[script, gender], _SYLLABLES[script]
         family = "".join(parts[draw.below(len(parts))] for _ in range(3 + attempt // 8)) + _ENDINGS.get((script, gender), "")
         return f"{names[draw.below(len(names))]} {family.capitalize()}"
-    return draw.like(value)
+    return draw.like(value) + draw.like("a" * (attempt // 4))
 
 
 def write_like(found: str, value: str, kind: str) -> str:
@@ -146,6 +151,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     A surrogate that is also a real entity, or that an entity with fewer
     attempts (or a smaller value) has, is drawn again until none is left.
+    Emails, secrets and names grow longer after some attempts; the others have
+    millions of forms, and a corpus that uses them up is refused.
     """
     def draw(b: pa.RecordBatch) -> pa.RecordBatch:
         made = [surrogate(key, *x) for x in zip(*(b.column(i).to_pylist() for i in range(3)))]
@@ -153,7 +160,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     real = entities.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
     state = entities.select("kind", "value", F.lit(0).alias("attempt"))
-    while True:
+    for _ in range(MAX_ATTEMPTS):
         drawn = _map(state, draw, "kind string, value string, attempt int, surrogate string").checkpoint()
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "value")).alias("first"))
         judged = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left").withColumn(
@@ -161,17 +168,20 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         if judged.where("clash").isEmpty():
             return drawn.select("kind", "value", "surrogate")
         state = judged.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+    raise RuntimeError(f"Some entities have no free surrogate after {MAX_ATTEMPTS} attempts")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """The documents with surrogates in their texts, and `n_replaced` entities each.
 
-    All rows and columns are kept (a column n_replaced is replaced), texts
+    All rows and columns are kept, whatever their names (but for a column
+    n_replaced, which is replaced), texts
     without entities stay as they are, null texts stay null, equal texts get
     equal results, and an empty table gives an empty result.
     """
     docs = docs.drop("n_replaced")
     text_key = F.xxhash64(F.col(text_col))
+    key_name, known_name = free_names(docs, "text_key", "surrogates")
 
     def detect(b: pa.RecordBatch) -> pa.RecordBatch:
         rows = {(k, kind, value) for k, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist())
@@ -182,8 +192,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
     found = _map(docs.select(text_key.alias("text_key"), F.col(text_col)), detect,
                  "text_key long, kind string, value string").distinct().checkpoint()
     surrogates = assign_surrogates(found.select("kind", "value").distinct().checkpoint(), key)
-    of_text = found.join(surrogates, ["kind", "value"]).groupBy(F.col("text_key").alias("_text_key")).agg(
-        F.collect_list(F.struct("kind", "value", "surrogate")).alias("_surrogates")).checkpoint()
+    of_text = found.join(surrogates, ["kind", "value"]).groupBy(F.col("text_key").alias(key_name)).agg(
+        F.collect_list(F.struct("kind", "value", "surrogate")).alias(known_name)).checkpoint()
     if of_text.count() <= BROADCAST_TEXTS:
         of_text = F.broadcast(of_text)
     names = [*docs.columns, "n_replaced"]
@@ -202,8 +212,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
         return pa.RecordBatch.from_arrays(columns, names)
 
     schema = docs.select("*", F.lit(0).alias("n_replaced")).schema
-    with_map = docs.withColumn("_key", text_key).join(of_text, F.col("_key") == F.col("_text_key"), "left") \
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "_surrogates")
+    with_map = docs.join(of_text, text_key == F.col(key_name), "left").drop(key_name)
     return _map(with_map, replace, schema)
 
 

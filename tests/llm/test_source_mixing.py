@@ -51,3 +51,10 @@ def test_odd_rows(spark):
     assert sm.mix_sources(df).columns == ["doc_id", "source", "text", "mix_pass", "mix_block", "mix_place"]
     assert sm.mix_sources(df, evenness=0.0, blocks=1).count() == 4
     assert sm.mix_sources(df.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_and_type_are_kept(spark):
+    rows = [(i, "a", f"word {i}", i, f"p{i}", {"k": i}, [i]) for i in range(9)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, _key long, _pass string, extra map<string,int>, row array<int>")
+    got = sm.mix_sources(df, blocks=1).where("mix_pass = 0").collect()
+    assert got and all(tuple(r)[:7] == rows[r.doc_id] for r in got)

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -58,3 +59,24 @@ def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert su.replace_personal_data(spark.createDataFrame([], "text string"), KEY).count() == 0
+
+
+def test_masked_secrets_stay_and_nearly_masked_ones_get_surrogates(spark):
+    texts = ['password = "********"', *[f'password = "*******{i}"' for i in range(10)]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [r.text for r in su.replace_personal_data(df, KEY).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and len(set(got)) == 11 and not set(got[1:]) & set(texts)
+
+
+def test_long_runs_of_letters_take_linear_time():
+    begun = time.monotonic()
+    assert [v for *_, v in su.find_entities("QmFzZTY0" * 125_000 + " ann@mail3.example.com")] == ["ann@mail3.example.com"]
+    assert time.monotonic() - begun < 5
+
+
+def test_columns_of_any_name_are_kept(spark):
+    df = spark.createDataFrame([(1, TEXT, 7, "a", "b"), (2, "clean", 8, "c", "d")],
+                               "_key long, text string, text_key long, surrogates string, Surrogates_ string")
+    got = su.replace_personal_data(df, KEY)
+    assert got.columns == [*df.columns, "n_replaced"]
+    assert sorted((r[0], *r[2:]) for r in got.collect()) == [(1, 7, "a", "b", 11), (2, 8, "c", "d", 0)]
