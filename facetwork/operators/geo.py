@@ -1,15 +1,7 @@
 """IP geolocation: count events per IP, classify addresses, range lookup, coverage.
 
-The range lookup is an equi-join, not a nested loop.  Addresses become a
-numeric key (the 32-bit IPv4 value, or the top 60 bits of an IPv6 address)
-and ranges are filed under prefix buckets at a few levels (8-bit steps).  A
-range goes to the finest level at which it spans at most 256 buckets, so it
-is copied at most 256 times, and because ranges do not overlap, each bucket
-holds only a handful of ranges at every level above the finest.  Each IP
-probes every level with a left equi-join on its bucket and checks
-``ip_from <= address <= ip_to`` exactly on the 32-hex-digit text; at most one
-range can match.  The filed ranges are counted first and broadcast only
-below a row limit; otherwise the same joins run as shuffle joins.
+Addresses are texts of 32 hex digits, IPv4 in its IPv4-mapped form, so one sweep
+over sorted addresses and ranges locates both families.
 """
 
 from __future__ import annotations
@@ -17,21 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwork.functions.ipaddr import V4_MAPPED_PREFIX, ip_status, ip_to_address, is_v4_mapped
+from facetwork.functions.ipaddr import ip_status, ip_to_address
 from facetwork.functions.text import trim_unicode
+from facetwork.operators.ranges import locate_in_ranges
 
 STATUSES = ("INVALID", "NON_GLOBAL", "NOT_FOUND", "FOUND")
 GEO_COVERAGE_TARGET = 0.8
 
-# Bucket levels (right shifts of the numeric key) per address family.
-V4_SHIFTS = (8, 16, 24)
-V6_SHIFTS = (12, 20, 28, 36, 44, 52)
-MAX_BUCKETS_PER_RANGE = 256
-BROADCAST_RANGE_ROWS = 1_000_000
-
-_V4_LO = V4_MAPPED_PREFIX + "00000000"
-_V4_HI = V4_MAPPED_PREFIX + "ffffffff"
-
 
 def ip_event_counts(events: DataFrame) -> DataFrame:
     """Events per distinct IP text (not trimmed), dropping NULL and ''.
@@ -49,90 +33,19 @@ def classify_ips(ips: DataFrame, ip_col: str = "ip") -> DataFrame:
     return ips.withColumn("address", addr).withColumn("ip_status", ip_status(F.col("address")))
 
 
-def _v4_key(addr: Column) -> Column:
-    return F.conv(F.substring(addr, 25, 8), 16, 10).cast("bigint")
-
-
-def _v6_key(addr: Column) -> Column:
-    return F.conv(F.substring(addr, 1, 15), 16, 10).cast("bigint")
-
-
-def _level_expr(lo: Column, hi: Column, shifts: tuple[int, ...]) -> Column:
-    """Finest shift at which [lo, hi] spans at most MAX_BUCKETS_PER_RANGE buckets."""
-    expr = F.lit(shifts[-1])
-    for s in reversed(shifts[:-1]):
-        span = F.shiftright(hi, s) - F.shiftright(lo, s) + 1
-        expr = F.when(span <= MAX_BUCKETS_PER_RANGE, F.lit(s)).otherwise(expr)
-    return expr
-
-
-def file_ranges(ranges: DataFrame) -> DataFrame:
-    """File each range under its prefix buckets: (family, shift, bucket, range)."""
-    r = ranges.select(
-        F.lower(F.col("ip_from")).alias("ip_from"), F.lower(F.col("ip_to")).alias("ip_to"),
-        F.struct(
-            F.col("country_code"), F.col("country_name"), F.col("region_name"), F.col("city_name"),
-            F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude"),
-        ).alias("loc"),
-    ).filter(F.col("ip_from") <= F.col("ip_to"))
-    # IPv4 view: the part of the range inside the IPv4-mapped block.
-    v4_lo = F.greatest(F.col("ip_from"), F.lit(_V4_LO))
-    v4_hi = F.least(F.col("ip_to"), F.lit(_V4_HI))
-    v4 = r.filter(v4_lo <= v4_hi).select(
-        F.lit(4).alias("family"), "ip_from", "ip_to", "loc",
-        _v4_key(v4_lo).alias("_lo"), _v4_key(v4_hi).alias("_hi"),
-    ).withColumn("shift", _level_expr(F.col("_lo"), F.col("_hi"), V4_SHIFTS))
-    # IPv6 view: ranges reaching outside the IPv4-mapped block.
-    v6 = r.filter((F.col("ip_from") < F.lit(_V4_LO)) | (F.col("ip_to") > F.lit(_V4_HI))).select(
-        F.lit(6).alias("family"), "ip_from", "ip_to", "loc",
-        _v6_key(F.col("ip_from")).alias("_lo"), _v6_key(F.col("ip_to")).alias("_hi"),
-    ).withColumn("shift", _level_expr(F.col("_lo"), F.col("_hi"), V6_SHIFTS))
-    both = v4.unionByName(v6)
-    return both.select(
-        "family", "shift", "ip_from", "ip_to", "loc",
-        F.explode(F.expr("sequence(shiftright(_lo, shift), shiftright(_hi, shift))")).alias("bucket"),
-    )
-
-
 def locate_addresses(ips: DataFrame, ranges: DataFrame, address_col: str = "address",
                      eligible: Column | None = None) -> DataFrame:
-    """Left-join each row's address to the non-overlapping range containing it.
+    """Add `loc`: the location fields of the range that holds each row's address.
 
-    Adds `loc` (struct of the range's location fields), NULL when no range
-    contains the address, the address is NULL, or `eligible` is not true.
-    Ineligible rows get a NULL probe key rather than being filtered out, so
-    no predicate is pushed below the caller's aggregation.
+    NULL when no range holds the address, the address is NULL, or `eligible` is
+    not true.
     """
-    filed = file_ranges(ranges)
-    if ranges.sparkSession.sparkContext.getCheckpointDir():
-        # Filed once into the shared checkpoint folder; every level below reads that copy.
-        filed = filed.checkpoint(eager=True)
-    levels = filed.groupBy("family", "shift").count().collect()  # at most nine small rows
-    total = sum(r["count"] for r in levels)
-    addr = F.col(address_col)
-    fam = F.when(is_v4_mapped(addr), F.lit(4)).otherwise(F.lit(6))
-    key = F.when(is_v4_mapped(addr), _v4_key(addr)).otherwise(_v6_key(addr))
-    if eligible is not None:
-        key = F.when(eligible, key)
-    out = ips.withColumn("_fam", fam).withColumn("_key", key)
-    found = []
-    for i, row in enumerate(sorted(levels, key=lambda r: (r["family"], r["shift"]))):
-        f, s = row["family"], row["shift"]
-        lvl = filed.filter((F.col("family") == f) & (F.col("shift") == s)).select(
-            F.col("family").alias(f"_f{i}"), F.col("bucket").alias(f"_b{i}"),
-            F.col("ip_from").alias(f"_lo{i}"), F.col("ip_to").alias(f"_hi{i}"), F.col("loc").alias(f"_loc{i}"),
-        )
-        if total <= BROADCAST_RANGE_ROWS:
-            lvl = F.broadcast(lvl)
-        cond = (
-            (out["_fam"] == lvl[f"_f{i}"]) & (F.shiftright(out["_key"], s) == lvl[f"_b{i}"])
-            & (addr >= lvl[f"_lo{i}"]) & (addr <= lvl[f"_hi{i}"])
-        )
-        out = out.join(lvl, cond, "left").drop(f"_f{i}", f"_b{i}", f"_lo{i}", f"_hi{i}")
-        found.append(F.col(f"_loc{i}"))
-    loc = F.coalesce(*found) if found else F.lit(None).cast(filed.schema["loc"].dataType)
-    out = out.withColumn("loc", loc).drop("_fam", "_key", *[f"_loc{i}" for i in range(len(found))])
-    return out
+    address = F.col(address_col)
+    places = ranges.select(
+        F.lower("ip_from").alias("low"), F.lower("ip_to").alias("high"),
+        F.struct("country_code", "country_name", "region_name", "city_name", F.col("latitude").cast("double").alias("latitude"),
+                 F.col("longitude").cast("double").alias("longitude")).alias("value"))
+    return locate_in_ranges(ips, address if eligible is None else F.when(eligible, address), places, "loc")
 
 
 def _blank_dash_null(c: Column) -> Column:
@@ -154,8 +67,7 @@ def geolocate_ips(ip_counts: DataFrame, ranges: DataFrame) -> DataFrame:
     Location columns are NULL unless FOUND.
     """
     c = classify_ips(ip_counts)
-    # Parsing runs once per distinct IP: the status is a projection after the
-    # per-IP aggregate, and only global addresses probe the ranges.
+    # Events are counted and addresses parsed once: the lookup stores both before it sweeps over global addresses.
     located = locate_addresses(c, ranges, eligible=F.col("ip_status") == "GLOBAL")
     cc = trim_unicode(F.col("loc.country_code"))
     found = F.col("loc").isNotNull() & cc.isNotNull() & ~cc.isin("", "-") & ~F.upper(cc).contains("INVALID")

@@ -15,12 +15,12 @@ def test_raw_to_mart_runs_no_python(spark, sf001):
         assert python_node not in plan
 
 
-def test_range_lookup_is_an_equi_join(spark, sf001):
+def test_range_lookup_joins_nothing_and_shuffles_once(spark, sf001):
     ev = spark.read.parquet(f"{sf001}/raw_events.parquet")
     ips = geo.classify_ips(geo.ip_event_counts(ev))
     plan = _plan(geo.locate_addresses(ips, read_table(spark, sf001, "ip_ranges")))
-    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    assert "BroadcastHashJoin" in plan
+    assert "Join" not in plan and "CartesianProduct" not in plan and "Python" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_checkout_filter_and_columns_reach_the_scan(spark, sf001):
