@@ -33,11 +33,13 @@ STG_CHECKOUT_ORDER_COLUMNS = (
 def keep_first(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """One row per `key`: the row whose `order` struct is smallest.
 
+    Rows that tie are told apart by a hash of all their columns, so the pick
+    does not depend on how rows are spread or on which were compared before.
     Implemented as a partial-aggregating ``min_by`` so each task reduces its
     own rows per key before the shuffle (skew-safe top-1 per key).
     """
     others = [c for c in df.columns if c not in key]
-    picked = F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*order))
+    picked = F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(*order, F.xxhash64(*sorted(others))))
     return df.groupBy(*key).agg(picked.alias("_row")).select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
@@ -76,8 +78,13 @@ def stg_checkout_orders(raw_events: DataFrame, salt: str, test_store_pattern: st
         & F.col("store_domain").isNotNull()
         & ~is_test_store(F.col("store_domain"), test_store_pattern)
     )
+    return first_orders(typed)
+
+
+def first_orders(orders: DataFrame) -> DataFrame:
+    """The earliest event per order: NULL time first, then lowest event id."""
     first = keep_first(
-        typed, ["order_id"],
+        orders, ["order_id"],
         [F.col("order_time").isNotNull(), F.col("order_time"), F.col("source_event_id")],
     )
     return first.select(*STG_CHECKOUT_ORDER_COLUMNS)
@@ -159,8 +166,13 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
         utc_text_to_timestamp(F.col("crawled_at")).alias("crawled_at"),
     ).filter(F.col("product_id").isNotNull())
     typed = typed.withColumn("category_group_name", category_group(F.col("category_name")))
+    return best_crawls(typed)
+
+
+def best_crawls(products: DataFrame) -> DataFrame:
+    """One crawl per product: a successful one if there is one, then the newest."""
     first = keep_first(
-        typed, ["product_id"],
+        products, ["product_id"],
         [~F.col("is_crawl_success"), F.col("crawled_at").isNull(), F.lit(0) - F.unix_micros(F.col("crawled_at")),
          # Equal crawls: a deterministic pick, so reruns choose the same row.
          F.col("product_name").isNotNull(), F.col("product_name"), F.col("category_name").isNotNull(),
@@ -186,8 +198,13 @@ def stg_ip_locations(raw_ip_locations: DataFrame, salt: str) -> DataFrame:
         number_or_null(F.col("longitude")).alias("longitude"),
         F.col("geo_status"),
     )
+    return best_lookups(typed)
+
+
+def best_lookups(ip_locations: DataFrame) -> DataFrame:
+    """One lookup per hashed IP: a FOUND one if there is one."""
     first = keep_first(
-        typed, ["ip_hash"],
+        ip_locations, ["ip_hash"],
         [F.coalesce(F.col("geo_status") != "FOUND", F.lit(True)),
          F.col("country_code").isNull(), F.col("country_code"), F.col("region_name"), F.col("city_name")],
     )

@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from facetwork.functions.timefn import utc_date, year_month
 from facetwork.plans import staging, star
@@ -156,41 +157,57 @@ def with_order_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_COLUMN, year_month(utc_date(F.col("order_time"))))
 
 
-def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the sales fact partitioned by order month, clustered by store and product key.
+# Tables stored by order month, and what their rows are sorted by within a month.
+MONTHLY_TABLES = {
+    "stg_checkout_orders": ("order_id",),
+    "stg_order_lines": ("order_id",),
+    "fact_sales_order_detail": ("store_key", "product_key"),
+    "mart_sales": ("country_code", "category_group_name", "sales_order_detail_key"),
+}
 
-    Ranges run through the keys within a month, so a large month has many writers.
+
+def write_months(rows: DataFrame, table: str, path: str) -> None:
+    """Write rows that have a month column, replacing the months they are of and no others.
+
+    Ranges run through the sort columns within a month, so a large month has many writers.
     """
-    (with_order_month(fact)
-     .repartitionByRange(MONTH_COLUMN, "store_key", "product_key")
-     .sortWithinPartitions(MONTH_COLUMN, "store_key", "product_key")
-     .write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path))
+    by = (MONTH_COLUMN, *MONTHLY_TABLES[table])
+    (rows.repartitionByRange(*by).sortWithinPartitions(*by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(path))
+
 
+def with_month(table: str, rows: DataFrame) -> DataFrame:
+    """Add the month column of a monthly table: the mart's is its year_month, which names unknown months."""
+    return rows.withColumn(MONTH_COLUMN, F.col("year_month")) if table == "mart_sales" else with_order_month(rows)
 
-def write_mart(mart: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the mart partitioned by order month, clustered by country and category group."""
-    (mart.withColumn(MONTH_COLUMN, F.col("year_month"))
-     .repartitionByRange(MONTH_COLUMN, "country_code", "category_group_name", "sales_order_detail_key")
-     .sortWithinPartitions(MONTH_COLUMN, "country_code", "category_group_name")
-     .write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path))
+
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Write the sales fact partitioned by order month, clustered by store and product key."""
+    write_months(with_order_month(fact), "fact_sales_order_detail", path)
 
 
 def materialize(wh: Warehouse, out_dir: str) -> Warehouse:
-    """Write staging, dimensions, facts and the mart below `out_dir`.
+    """Write staging, dimensions, facts and the mart below `out_dir`, a new folder.
 
     Each model is written once and read back (cutting the lineage) before those
     built on it.  Returns a Warehouse whose models read the written tables.
     """
     spark = wh.inputs.raw_events.sparkSession
-    out = out_dir.rstrip("/")
     built = Warehouse(wh.inputs, wh.salt)
-    for name in Warehouse.STAGING + Warehouse.DIMENSIONS + ("fact_exchange_rate_usd",):
-        getattr(built, name).write.mode("overwrite").parquet(f"{out}/{name}")
-        built.__dict__[name] = spark.read.parquet(f"{out}/{name}")
-    write_fact(built.fact_sales_order_detail, f"{out}/fact_sales_order_detail")
-    built.__dict__["fact_sales_order_detail"] = (
-        spark.read.parquet(f"{out}/fact_sales_order_detail").select(*star.FACT_COLUMNS)
-    )
-    write_mart(built.mart_sales, f"{out}/mart_sales")
-    built.__dict__["mart_sales"] = spark.read.parquet(f"{out}/mart_sales").select(*star.MART_COLUMNS)
+    for name in (*Warehouse.STAGING, *Warehouse.DIMENSIONS, *Warehouse.FACTS, "mart_sales"):
+        rows, path = getattr(built, name), f"{out_dir.rstrip('/')}/{name}"
+        if name in MONTHLY_TABLES:
+            write_months(with_month(name, rows), name, path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+        built.__dict__[name] = stored_table(spark, out_dir, name, rows.schema)
     return built
+
+
+def stored_table(spark: SparkSession, folder: str, name: str, schema: T.StructType, month: bool = False) -> DataFrame:
+    """A written model; with `month`, the month column of a monthly table comes last."""
+    found = T.StructType([*schema.fields])
+    if name in MONTHLY_TABLES:
+        found = found.add(MONTH_COLUMN, T.StringType())
+    rows = spark.read.schema(found).parquet(f"{folder.rstrip('/')}/{name}")
+    return rows if month else rows.select(*schema.names)
