@@ -8,6 +8,8 @@ from the Spark setting ``facetwork.pii.salt`` (a development salt otherwise).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -630,6 +632,24 @@ def refresh_sales_incremental(spark: SparkSession, data_dir: str, new_run_ids=No
     return spark.read.parquet(table).select(*FACT_COLUMNS)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, new_runs_from: str = "run_20200611",
+                      new_crawls_from: str = "2020-06-24") -> DataFrame:
+    """Build the warehouse without the newest rows, let them land, refresh what they change and return the mart.
+
+    Events and IP lookups count as new by `_run_id`, products by `crawled_at`.
+    """
+    from facetwork.plans.refresh import refresh_warehouse as refresh
+    from facetwork.plans.warehouse import materialize
+    from facetwork.session import new_work_dir
+    inp, out = RawInputs.read(spark, data_dir), new_work_dir(spark, "refresh")
+    landed = {"raw_events": F.col("_run_id") >= new_runs_from, "raw_ip_locations": F.col("_run_id") >= new_runs_from,
+              "raw_products": F.col("crawled_at") >= new_crawls_from}
+    new = {name: getattr(inp, name).where(is_new) for name, is_new in landed.items()}
+    old = {name: getattr(inp, name).where(~F.coalesce(is_new, F.lit(False))) for name, is_new in landed.items()}
+    materialize(Warehouse(replace(inp, **old), pii_salt(spark)), out)
+    return refresh(replace(inp, **new), pii_salt(spark), out).mart_sales
+
+
 def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per nested payload path of the raw events: types, presence, emptiness, an example."""
     from facetwork.operators.document_profile import profile_documents as run
