@@ -728,34 +728,23 @@ def run_landing(spark: SparkSession, data_dir: str, raw_dir: str, run_id: str) -
     from facetwork.sources import documents
     from facetwork.sources.sinks import write_raw_events
     docs = _docs(spark, data_dir)
-    landed = documents.land_event_documents(docs, run_id)
+    landed = documents.land_event_documents(docs, run_id).checkpoint()
     write_raw_events(landed, raw_dir)
-    return documents.count_skipped(docs, documents.normalize_documents(docs))
+    return documents.count_skipped(docs, landed)
 
 
-def run_daily_load(spark: SparkSession, data_dir: str, run_id: str = "run_daily") -> DataFrame:
-    """The daily run: land new documents and announced files, rebuild and test the warehouse, return the sales fact.
+def run_daily_load(spark: SparkSession, data_dir: str, run_id: str = "run_daily", folder: str | None = None) -> DataFrame:
+    """The daily run: land new documents and announced files, bring the warehouse up to date, test it, return the sales fact.
 
-    Below the run's folder it leaves the landed raw rows, what was skipped or
-    rejected, every model, and the report of the data tests.
+    A scheduled run names a lasting `folder`, where each day adds to the one
+    before; otherwise a new folder below the checkpoint folder is used.  It
+    holds the landed raw rows, the warehouse and the reports.
     """
-    from facetwork.operators import quality
-    from facetwork.plans.warehouse import materialize
+    from facetwork.plans.daily import run_day
     from facetwork.session import new_work_dir
     from facetwork.sources.tables import table_path
-    from facetwork.streaming import ingest
-    inp, work = RawInputs.read(spark, data_dir), new_work_dir(spark, "daily")
-    skipped = run_landing(spark, data_dir, f"{work}/landed", run_id)
-    skipped.write.parquet(f"{work}/skipped_documents")
-    ingest.ingest_stream(spark, table_path(data_dir, "file_arrivals"), f"{work}/files", f"{work}/checkpoint")
-    ingest.not_loaded_files(spark, f"{work}/files").write.parquet(f"{work}/rejected_files")
-    landed = spark.read.schema(inp.raw_events.schema).parquet(f"{work}/landed")
-    with_files = lambda stored, table: stored.unionByName(ingest.raw_table(spark, f"{work}/files", table))
-    everything = RawInputs(with_files(inp.raw_events, "events").unionByName(landed), with_files(inp.raw_ip_locations, "ip_locations"),
-                           with_files(inp.raw_products, "products"), inp.store_currency, inp.exchange_rates)
-    built = materialize(Warehouse(everything, pii_salt(spark)), f"{work}/warehouse")
-    quality.quality_report(built).write.parquet(f"{work}/data_tests")
-    return built.fact_sales_order_detail
+    return run_day(RawInputs.read(spark, data_dir), _docs(spark, data_dir), table_path(data_dir, "file_arrivals"),
+                   folder or new_work_dir(spark, "daily"), pii_salt(spark), run_id).fact_sales_order_detail
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ class _Refresh:
                                f"{self.out}/{CHANGES}")
 
 
-def publish(spark: SparkSession, out_dir: str, schemas: dict) -> list:
+def publish(spark: SparkSession, out_dir: str, schemas: dict[str, T.StructType]) -> list:
     """Replace what decided refreshes list and have not replaced yet; return (table, month) of it all.
 
     It can be repeated: tables and months are overwritten from the copy aside.
@@ -187,14 +187,19 @@ def refresh_warehouse(new: RawInputs, salt: str, out_dir: str) -> Warehouse:
     repeated.
     """
     spark = new.raw_events.sparkSession
-    schemas = {name: df.schema for name, df in Warehouse(new, salt).models().items()}
+    schemas = model_schemas(new, salt)
     publish(spark, out_dir, schemas)
     _Refresh(new, salt, out_dir, schemas).decide()
     publish(spark, out_dir, schemas)
     return read_warehouse(new, salt, out_dir, schemas)
 
 
-def read_warehouse(inputs: RawInputs, salt: str, out_dir: str, schemas: dict) -> Warehouse:
+def model_schemas(inputs: RawInputs, salt: str) -> dict[str, T.StructType]:
+    """The columns of every model, by its name."""
+    return {name: df.schema for name, df in Warehouse(inputs, salt).models().items()}
+
+
+def read_warehouse(inputs: RawInputs, salt: str, out_dir: str, schemas: dict[str, T.StructType]) -> Warehouse:
     """The models of a written warehouse, read from their tables."""
     built, spark = Warehouse(inputs, salt), inputs.raw_events.sparkSession
     built.__dict__.update({name: stored_table(spark, out_dir, name, schema) for name, schema in schemas.items()})

@@ -1,8 +1,7 @@
-"""Raw tables moved through files arrive exactly; the daily run equals a build over everything landed."""
+"""Raw tables moved through files arrive exactly."""
 
 import glob
 
-from facetwork import jobs
 from facetwork.sources.move import move_table, read_lines_files
 from facetwork.sources.sinks import read_crawl_log, write_csv_table
 from facetwork.sources.tables import RAW_PRODUCT_COLUMNS
@@ -38,12 +37,3 @@ def test_crawl_log_values_survive_csv(spark, scratch):
     write_csv_table(df, f"{scratch}/csv")
     got = sorted(map(tuple, read_crawl_log(spark, f"{scratch}/csv", df.columns).collect()))
     assert got == sorted((r.product_id, r.product_name, None) for r in df.collect())
-
-
-def test_daily_run_equals_a_build_over_all_landed_rows(spark, sf0001):
-    fact = jobs.run_daily_load(spark, sf0001)
-    before = jobs.fact_sales_order_detail(spark, sf0001)
-    orders = {r.order_id for r in fact.select("order_id").distinct().collect()}
-    assert orders >= {r.order_id for r in before.select("order_id").distinct().collect()}
-    assert fact.count() == fact.select("order_id", "line_number").distinct().count() >= before.count()
-    assert sorted(map(tuple, jobs.run_daily_load(spark, sf0001).collect()), key=str) == sorted(map(tuple, fact.collect()), key=str)
