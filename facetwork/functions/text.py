@@ -61,6 +61,8 @@ def blank_to_null(c: Column) -> Column:
 
 def json_object_keys(c: Column) -> Column:
     """Top-level keys of a text that is one JSON object and nothing more, NULL for any other text."""
-    # Parsers stop at the end of the first value, so the text is read as an element between two others.
-    framed = F.from_json(F.concat(F.lit('{"value":['), c, F.lit('],"rest":"read"}')), "value array<string>, rest string")
-    return F.when((F.size(framed["value"]) == 1) & (framed["rest"] == "read"), F.json_object_keys(c))
+    # Parsers stop at the end of the first value, so the text is read as an element before another one:
+    # its own digest, which no text can hold, and so none can end the array itself.
+    digest = F.sha2(c, 256)
+    read = F.from_json(F.concat(F.lit("["), c, F.lit(',"'), digest, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(read) == 2) & (F.get(read, 1) == digest), F.json_object_keys(c))

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetwork.functions.json_text import escape_halves, read_json, write_json
 from facetwork.functions.keys import pseudonymize
 from facetwork.functions.text import clean_string, trim_unicode
 from facetwork.functions.timefn import epoch_seconds_to_timestamp
 from facetwork.operators.components import connected_components
-from facetwork.plans.staging import personal_hashes
+from facetwork.plans.staging import CHECKOUT_SUCCESS, personal_hashes
 
 VISIT_STEPS = {"viewed": "view_product_detail", "added_to_cart": "add_to_cart_action", "checked_out": "checkout",
                "ordered": "checkout_success"}
@@ -73,7 +72,7 @@ def marketing_revenue(credited: DataFrame, fact: DataFrame) -> DataFrame:
 
 def _orders_with_device(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Rows that name their source event, with the device of that event."""
-    source = events.select(F.col("event_id").alias("source_event_id"), "device_id").dropDuplicates(["source_event_id"])
+    source = events.filter(F.col("collection") == CHECKOUT_SUCCESS).select(F.col("event_id").alias("source_event_id"), "device_id").dropDuplicates(["source_event_id"])
     return orders.join(source, "source_event_id", "left")
 
 
@@ -112,17 +111,11 @@ def resolve_customers(events: DataFrame, salt: str) -> DataFrame:
     return customers.join(sizes, "customer_hash").select("identifier_hash", "kind", "customer_hash", "devices", "users")
 
 
-def _without_people(fields: list[tuple[str, object]]) -> dict:
-    if len({name for name, _ in fields}) < len(fields):
-        raise ValueError("repeated key")
-    return {name: value for name, value in fields if name not in PERSONAL_FIELDS}
-
-
 def _shareable(payload: str | None) -> str | None:
     """The document without personal fields at any depth; None unless it is one JSON object without repeated keys."""
     try:
-        document = json.loads(payload or "", object_pairs_hook=_without_people)
-        return json.dumps(document) if isinstance(document, dict) else None
+        document = read_json(payload, lambda fields: {name: value for name, value in fields if name not in PERSONAL_FIELDS})
+        return escape_halves(write_json(document)) if isinstance(document, dict) else None
     except (ValueError, RecursionError):
         return None
 

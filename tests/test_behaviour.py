@@ -35,7 +35,7 @@ def test_visits_split_only_after_the_idle_limit(spark):
 def test_last_touch_before_the_order_is_credited(spark):
     touch = lambda i, d, at, s, m=None: _event(i, d, at, utm_source=s, utm_medium=m)
     rows = [touch(1, "d", 10, " ads "), touch(2, "d", 20, "mail", "news"), touch(3, "d", 20, "mail2"), touch(4, "d", 31, "late"),
-            touch(5, "d", 25, False), touch(6, "d", 25, " "), _event(7, "d", 30), _event(8, "x", 30), _event(9, "d", 15)]
+            touch(5, "d", 25, False), touch(6, "d", 25, " "), *[_event(i, d, at, "checkout_success") for i, d, at in ((7, "d", 30), (8, "x", 30), (9, "d", 15))]]
     at = lambda s: dt.datetime.fromtimestamp(s, dt.timezone.utc)
     orders = spark.createDataFrame([("o1", "e7", at(30)), ("o2", "e8", at(30)), ("o3", "e9", at(15)), ("o4", "e7", None)],
                                    "order_id string, source_event_id string, order_time timestamp")
@@ -62,11 +62,13 @@ def test_customers_are_linked_over_chains(spark):
 
 def test_shared_events_hold_no_person(spark):
     rows = [_event(1, "d", 1, user="u", a={"ip": "1.2.3.4", "keep": [{"device_id": 5, "x": 1.50}]}, ip="9.9.9.9"),
-            {**_event(2, "d", 1), "payload": '{"a":1,"a":2}'}, {**_event(3, "d", 1), "payload": "[1]"}]
+            {**_event(2, "d", 1), "payload": '{"a":1,"a":2}'}, {**_event(3, "d", 1), "payload": "[1]"},
+            {**_event(4, "d", 1), "payload": '{"a":NaN}'}, {**_event(5, "d", 1), "payload": '{"a":1e999,"ip":1,"b":0.1234567890123456789,"c":"\\ud800"}'}]
     got = {r.event_id: r for r in behaviour.share_events(raw_events_df(spark, rows + rows), SALT).collect()}
-    assert len(got) == 3 and json.loads(got["e1"].payload) == {"a": {"keep": [{"x": 1.5}]}}
+    assert len(got) == 5 and json.loads(got["e1"].payload) == {"a": {"keep": [{"x": 1.5}]}}
     assert got["e1"].customer_id_hash == _hash("user:u") and got["e2"].customer_id_hash == _hash("device:d")
-    assert got["e2"].payload is None and got["e3"].payload is None
+    assert got["e2"].payload is None and got["e3"].payload is None and got["e4"].payload is None
+    assert got["e5"].payload == '{"a":1e999,"b":0.1234567890123456789,"c":"\\ud800"}'
 
 
 def test_lines_take_the_latest_rate_by_their_day(spark, sf001):
@@ -90,7 +92,7 @@ def test_recommendations_earn_only_later_sales_on_the_device(spark):
     rows = [_event(1, "d", 10, recommendation_product_id=5), _event(1, "d", 10, recommendation_product_id=5),
             _event(2, "d", "junk", recommendation_product_id=" 5 "), _event(3, "x", 99, recommendation_product_id="5"),
             _event(4, "x", 1, recommendation_product_id=""), _event(5, "y", 1, recommendation_product_id=True),
-            _event(6, "d", 20), _event(7, "x", 20), _event(8, "x", 5, recommendation_product_id="6")]
+            _event(6, "d", 20, "checkout_success"), _event(7, "x", 20, "checkout_success"), _event(8, "x", 5, recommendation_product_id="6")]
     at = dt.datetime.fromtimestamp(20, dt.timezone.utc)
     lines = spark.createDataFrame([("o1", 1, "5", at, "e6"), ("o1", 2, "7", at, "e6"), ("o2", 1, "5", at, "e7")],
                                   "order_id string, line_number long, product_id string, order_time timestamp, source_event_id string")

@@ -156,3 +156,9 @@ def test_dim_date_calendar(spark):
     r = d[date(2021, 1, 1)]
     assert (r.week_of_year, r.year, r.year_month) == (53, 2021, "2021-01")
     assert len(d) == 366 + 365
+
+
+def test_a_line_must_be_one_json_object(spark):
+    from facetwork.functions.text import json_object_keys
+    lines = ['{"ip":"1"}', ' {"a":[1,{"b":"]"}]}\n', "{}", '{"ip":"1"}],"rest":"read","x":[1', '{"a":1} {"b":2}', '{"a":1},5', '{"a":1', "{'a':1}", "[1]", "5", "", None]
+    assert evaluate(spark, json_object_keys, lines) == [["ip"], ["a"], []] + [None] * 9
