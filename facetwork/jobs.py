@@ -587,11 +587,14 @@ def export_event_documents(spark: SparkSession, data_dir: str, part_size: int =
     return export.export_table(ev, "raw_events", "event_id", target_dir or new_work_dir(spark, "export"), part_size=part_size)
 
 
-def move_raw_tables(spark: SparkSession, data_dir: str, part_size: int = 1_000_000) -> DataFrame:
-    """Move the three raw tables through gzip JSON Lines files into new tables and compare their rows."""
+def move_raw_tables(spark: SparkSession, data_dir: str, part_size: int = 1_000_000, target_dir: str | None = None) -> DataFrame:
+    """Move the three raw tables through gzip JSON Lines files into new tables and compare their rows.
+
+    A run that names the `target_dir` of one that stopped goes on with it.
+    """
     from facetwork.session import new_work_dir
     from facetwork.sources.move import move_table
-    inp, target = RawInputs.read(spark, data_dir), new_work_dir(spark, "moved")
+    inp, target = RawInputs.read(spark, data_dir), target_dir or new_work_dir(spark, "moved")
     moved = [move_table(df, table, target, part_size) for table, df in (
         ("events", inp.raw_events), ("ip_locations", inp.raw_ip_locations), ("products", inp.raw_products))]
     return moved[0].union(moved[1]).union(moved[2])

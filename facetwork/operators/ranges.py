@@ -18,15 +18,15 @@ ROWS_PER_STRIP = 200_000
 SAMPLED_ONE_IN = 20_000
 
 
-def strip_edges(positions: DataFrame) -> list[str]:
+def strip_edges(positions: DataFrame, rows_per_strip: int, sampled_one_in: int) -> list[str]:
     """Sorted positions that cut a one-column table of positions into strips.
 
     The same positions always give the same edges.  The driver gets one text
-    for every SAMPLED_ONE_IN distinct positions.
+    for every `sampled_one_in` distinct positions.
     """
     position = F.col(positions.columns[0])
-    drawn = positions.where(F.pmod(F.xxhash64(position), F.lit(SAMPLED_ONE_IN)) == 0).distinct().collect()
-    step = max(1, ROWS_PER_STRIP // SAMPLED_ONE_IN)
+    drawn = positions.where(F.pmod(F.xxhash64(position), F.lit(sampled_one_in)) == 0).distinct().collect()
+    step = max(1, rows_per_strip // sampled_one_in)
     return sorted(r[0] for r in drawn)[step - 1::step]
 
 
@@ -53,7 +53,7 @@ def locate_in_ranges(points: DataFrame, position: Column, ranges: DataFrame, nam
     points = points.select(F.struct(*columns).alias("row"), position.alias("low")).checkpoint()
     ranges = ranges.where("low <= high").select("low", "high", "value")
     placed = points.where("low IS NOT NULL")
-    edges = strip_edges(placed.select("low").union(ranges.select("low")))
+    edges = strip_edges(placed.select("low").union(ranges.select("low")), ROWS_PER_STRIP, SAMPLED_ONE_IN)
     first, last = strip_of(F.col("low"), edges), strip_of(F.col("high"), edges)
     value_type, row_type = ranges.schema["value"].dataType, points.schema["row"].dataType
     both = ranges.select(F.explode(F.sequence(first, last)).alias("strip"), "low", F.struct("high", "value").alias("range"),

@@ -154,7 +154,8 @@ def publish(spark: SparkSession, out_dir: str, schemas: dict[str, T.StructType])
     It can be repeated: tables and months are overwritten from the copy aside.
     """
     out, replaced = out_dir.rstrip("/"), []
-    done = set(versions(spark, f"{out}/{PUBLISHED}"))
+    marks = [f"{out}/{PUBLISHED}/version={v:06d}" for v in versions(spark, f"{out}/{PUBLISHED}")]
+    done = {r.number for r in spark.read.parquet(*marks).collect()} if marks else set()
     for number in versions(spark, f"{out}/{CHANGES}"):
         if number in done:
             continue
@@ -173,7 +174,7 @@ def publish(spark: SparkSession, out_dir: str, schemas: dict[str, T.StructType])
                 part = "__HIVE_DEFAULT_PARTITION__" if month is None else month
                 rows.drop(MONTH_COLUMN).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static") \
                     .parquet(f"{target}/{MONTH_COLUMN}={part}")
-        write_next_version(spark.range(1), f"{out}/{PUBLISHED}")
+        write_next_version(spark.createDataFrame([(number,)], "number long").coalesce(1), f"{out}/{PUBLISHED}")
         replaced += [(c["name"], c.month) for c in changes]
     return replaced
 

@@ -1,12 +1,15 @@
 """Key-ordered export of tables to gzip JSON Lines parts, resumable by manifest.
 
-The rows still to export are range-partitioned by key and sorted once, and
-written once, as files of at most `part_size` rows (gzip files are not
-splittable, so parts stay bounded).  What was written is then read back and
-counted per part: the manifest says what is in the files, not what was meant to
-be.  A write that a stop left half done was never committed; the next run
-passes over it and writes the same rows into a folder of its own.  One that was
-committed but not yet counted is counted by the next run.
+The keys still to export are cut into stretches of many parts each.  One after
+the other they are range-partitioned by key, sorted, and written as files of at
+most `part_size` rows (gzip files are not splittable, so parts stay bounded);
+tables that landed in key order are read in pieces, too, as file statistics
+rule out the rest.  What was written is then read back and counted per part: the
+manifest says what is in the files, not what was meant to be.  It is saved after
+every stretch, so a stop costs one stretch at most.  A write that a stop left
+half done was never committed; the next run passes over it and writes the same
+rows into a folder of its own.  One that was committed but not yet counted is
+counted by the next run.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwork.operators.ranges import strip_edges
 from facetwork.sources.sinks import path_exists, read_current, write_next_version
 
 MANIFEST_SCHEMA = (
@@ -23,6 +27,8 @@ MANIFEST_SCHEMA = (
 )
 PART_SCHEMA = "folder string, part string, rows bigint, last_id string"
 DEFAULT_PART_SIZE = 1_000_000
+# Parts that are written between two savings of the manifest.
+PARTS_PER_STRETCH = 100
 
 
 def empty_manifest(spark: SparkSession) -> DataFrame:
@@ -47,7 +53,7 @@ def _count_parts(spark: SparkSession, folder: str, key: str) -> DataFrame:
 
 
 def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, manifest: DataFrame | None = None,
-                 part_size: int = DEFAULT_PART_SIZE) -> DataFrame:
+                 part_size: int = DEFAULT_PART_SIZE, parts_per_stretch: int = PARTS_PER_STRETCH) -> DataFrame:
     """Export the rows after the manifest's last key and return the updated manifest row.
 
     Without a manifest, the one saved in the target folder counts.  A first
@@ -62,9 +68,15 @@ def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, mani
         return spark.createDataFrame([tuple(prev)], MANIFEST_SCHEMA)
     last_id, parts, exported = (prev.last_id, prev.parts, prev.exported) if prev else (None, 0, 0)
 
-    rest = df if last_id is None else df.filter(F.col(key) > last_id)
-    source, todo = df.agg(F.count("*"), F.count_if(F.lit(True) if last_id is None else F.col(key) > last_id)).first()
-    if todo:
+    source = df.count()
+    stretch_rows = part_size * parts_per_stretch
+    ends = strip_edges(_after(df, key, last_id).select(key), stretch_rows, max(1, stretch_rows // 20))
+    for end in [*ends, None]:
+        rest = _after(df, key, last_id)
+        rest = rest if end is None else rest.filter(F.col(key).isNull() | (F.col(key) <= end))
+        todo = rest.count()
+        if not todo:
+            continue
         # Folders are named by their first part, so parts keep counting up.
         attempt, folder = 1, f"{target}/{table_name}/from_part={parts + 1:08d}"
         while path_exists(spark, f"{folder}/attempt={attempt}") and not path_exists(spark, f"{folder}/attempt={attempt}/_SUCCESS"):
@@ -74,13 +86,23 @@ def export_table(df: DataFrame, table_name: str, key: str, target_dir: str, mani
             rest.repartitionByRange(math.ceil(todo / part_size), F.col(key)).sortWithinPartitions(key) \
                 .write.option("maxRecordsPerFile", part_size).option("compression", "gzip").json(folder)
         written = _count_parts(spark, folder, key).checkpoint()
-        write_next_version(exported_parts(spark, target, table_name).union(written), f"{target}/_parts/{table_name}")
+        known = exported_parts(spark, target, table_name).filter(F.col("folder") != folder)
+        write_next_version(known.union(written), f"{target}/_parts/{table_name}")
         n, rows, top = written.agg(F.count("*"), F.sum("rows"), F.max("last_id")).first()
         parts, exported, last_id = parts + n, exported + rows, top if top is not None else last_id
-    row = (table_name, last_id, parts, exported, source, "OK" if exported == source else "MISMATCH", True)
-    done = spark.createDataFrame([row], MANIFEST_SCHEMA)
-    write_next_version(done, f"{target}/_manifest/{table_name}")
-    return done
+        if end is not None:
+            _save_manifest(spark, target, (table_name, last_id, parts, exported, source, "MISMATCH", False))
+    return _save_manifest(spark, target, (table_name, last_id, parts, exported, source, "OK" if exported == source else "MISMATCH", True))
+
+
+def _after(df: DataFrame, key: str, last_id: str | None) -> DataFrame:
+    return df if last_id is None else df.filter(F.col(key) > last_id)
+
+
+def _save_manifest(spark: SparkSession, target: str, row: tuple) -> DataFrame:
+    saved = spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1)
+    write_next_version(saved, f"{target}/_manifest/{row[0]}")
+    return saved
 
 
 def reconcile_counts(table_name: str, source: DataFrame, exported: DataFrame, loaded: DataFrame) -> DataFrame:

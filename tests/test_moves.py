@@ -1,7 +1,11 @@
 """Raw tables moved through files arrive exactly."""
 
 import glob
+from pathlib import Path
 
+import pytest
+
+from facetwork.sources import move
 from facetwork.sources.move import move_table, read_lines_files
 from facetwork.sources.sinks import read_crawl_log, write_csv_table
 from facetwork.sources.tables import RAW_PRODUCT_COLUMNS
@@ -37,3 +41,22 @@ def test_crawl_log_values_survive_csv(spark, scratch):
     write_csv_table(df, f"{scratch}/csv")
     got = sorted(map(tuple, read_crawl_log(spark, f"{scratch}/csv", df.columns).collect()))
     assert got == sorted((r.product_id, r.product_name, None) for r in df.collect())
+
+
+def test_a_stopped_move_goes_on(spark, scratch, monkeypatch):
+    df = _products(spark)
+    whole = lambda: sorted(map(str, spark.read.parquet(f"{scratch}/products").select(*RAW_PRODUCT_COLUMNS).collect()))
+    # Stops after the files are written, with one renamed and a half-written table.
+    monkeypatch.setattr(move, "read_lines_files", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        move_table(df, "products", scratch, part_size=7)
+    monkeypatch.undo()
+    incoming = Path(scratch.replace("file:", "")) / "staging" / "products"
+    moved = next((incoming / "incoming").glob("*.jsonl.gz"))
+    back = next(incoming.glob("incoming-parts/version=*"))
+    moved.rename(back / (moved.name.removesuffix(".jsonl.gz") + ".json.gz"))
+    (Path(scratch.replace("file:", "")) / "products" / "version=000001").mkdir(parents=True)
+    want = ("products", len(ODD) * 2, len(ODD) * 2, len(ODD) * 2, "OK")
+    assert tuple(move_table(df, "products", scratch, part_size=7).first()) == want
+    assert whole() == sorted(map(str, df.select(*RAW_PRODUCT_COLUMNS).collect()))
+    assert tuple(move_table(df, "products", scratch, part_size=7).first()) == want
