@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,12 @@ PATTERNS = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)",
     r"""(?i:token|secret|password|api[_-]?key)["']?\s*[=:]\s*["'](?P<secret>[^\s"']{8,})(?=["'])""",
     rf"(?P<ip>(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9]))",
+    r"(?P<ip6>(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{0,4}(?![\w:]))",
     r"(?P<phone>(?<![\w.+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
-    r"|(?<![\w.+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9]))",
+    r"|(?<![\w.+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
+    r"|(?<![\w.+-])[0-9]{3}(?P<gap>[ .-])[0-9]{3}(?P=gap)[0-9]{4}(?![\w-]))",
     r"(?P<card>(?<![\w.])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9])|(?<![\w.])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9]))",
-    rf"(?P<name>(?<!\w)(?:{_NAMES}) [^\W\d_]{{2,}})",
+    rf"(?P<name>(?<!\w)(?:{_NAMES}) [^\W\d_]{{2,}}(?:-[^\W\d_]{{2,}})*)",
 ]))
 # A text without any of these words, digits and @ holds no entity; most texts are settled by that.
 _DIGIT_OR_AT = re.compile("[0-9@]")
@@ -82,6 +85,11 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
                 continue
         elif kind == "email":
             value = value.lower()
+        elif kind == "ip6":
+            try:
+                value = str(IPv6Address(value))
+            except ValueError:
+                continue
         elif kind == "name" and not value.split(" ")[1][0].isupper():
             continue
         elif kind == "secret" and not any(c.isalnum() for c in value):
@@ -119,6 +127,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         return f"{draw.like(local)}{'x' * (attempt // 8)}@{_Draw(key, 'domain', domain).like('abcdef')}.example"
     if kind == "ip":
         return ".".join(str(1 + draw.below(223 if i == 0 else 254)) for i in range(4))
+    if kind == "ip6":
+        return ":".join(["2001", *(f"{1 + draw.below(65535):x}" for _ in range(7))])
     if kind == "phone":
         code = 2 if value.startswith("+") else 0
         return value[:code] + "".join(str(draw.below(10)) for _ in value[code:])

@@ -28,6 +28,18 @@ def test_finds_secrets_in_any_case(word):
     assert [(k, v) for _, _, k, v in su.find_entities(f'{word} = "madeUpForThisTest"')] == [("secret", "madeUpForThisTest")]
 
 
+# Made up for the test, like those above.
+@pytest.mark.parametrize("text,found", [
+    ("call 389-555-5010 now", [("phone", "3895555010")]), ("at 389.555.5010.", [("phone", "3895555010")]),
+    ("from 2001:DB8:0:0:1::7, not aa:bb:cc:dd:ee:ff, 12:30:45:10 or a::b", [("ip6", "2001:db8::1:0:0:7")]),
+    ("Anna Keller-Braun wrote 1", [("name", "Anna Keller-Braun")]), ("id 389-555-50101, 1389-555-5010, 389-555.5010", [])])
+def test_finds_other_writings(text, found):
+    assert [(k, v) for *_, k, v in su.find_entities(text)] == found
+    for start, end, kind, value in su.find_entities(text):
+        new = su.write_like(text[start:end], su.surrogate(KEY, kind, value, 0), kind)
+        assert new != text[start:end] and [k for *_, k, _ in su.find_entities(new)] == [kind]
+
+
 @pytest.mark.parametrize("broadcast", [0, 1000])
 def test_surrogates_keep_type_format_and_identity(spark, monkeypatch, broadcast):
     monkeypatch.setattr(su, "BROADCAST_TEXTS", broadcast)
