@@ -73,11 +73,6 @@ def storefront_hosts(worklist: DataFrame, brand: str) -> DataFrame:
     return g.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("products"))).cast("bigint"))
 
 
-def write_hosts(hosts: DataFrame, path: str) -> None:
-    """Write one host per line, most products first."""
-    hosts.orderBy(F.desc("products"), "host").select("host").write.mode("overwrite").text(path)
-
-
 def discovery_summary(worklist: DataFrame, hosts: DataFrame, top: int = 5) -> DataFrame:
     """Unique ids, ids with and without a page URL, brand hosts and the top hosts."""
     w = worklist.agg(

@@ -45,10 +45,3 @@ def upsert_patch(target: DataFrame, updates: DataFrame, key: str, columns: list[
         else:
             out.append(F.col(c))
     return j.select(*out)
-
-
-def write_version(df: DataFrame, table_dir: str, version: str) -> str:
-    """Write `df` as a new version folder of a table and return its path."""
-    path = f"{table_dir.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
