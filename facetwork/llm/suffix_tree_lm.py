@@ -1,52 +1,42 @@
 """Score texts with a probabilistic suffix tree learnt from a corpus.
 
-The symbols are bytes.  A context is what precedes a byte in its word, up to
-seven bytes.  Contexts that are common enough get a smoothed distribution of
-the next byte; those whose distribution differs enough from that of the next
-shorter context become states of the tree.  A byte's probability is that under
-the longest state that ends before it.  A word is its bytes and a space, a text is
-its words and an end mark.
-
-Words of the training texts are the deepest states: what the tree says about
-them is corrected by how often they occurred.  All words that did not occur
-count as one, as likely as words seen once are among the training tokens.
-
-Word counts grow with the corpus, so no task holds them all: chunks of
-documents ask buckets of words for the totals, and get one number per distinct
-word.
+The symbols are words, and one end per text.  A context is the one or two words
+before a word.  It becomes a state of the tree if the words that follow it
+differ enough from those that follow the next shorter context.  A word's
+probability is that under the longest state that ends before it, smoothed by
+those of the shorter states.
+
+Whether a context differs is judged on words that it has not seen: each
+occurrence in the training texts is predicted from all others.  Where the word
+followed the context elsewhere too, this gains over the shorter context; where
+it did not, only the mass set aside for new words is left, which loses.  States
+are contexts whose gains outweigh their losses.
+
+The tree grows with the corpus, so nothing holds all of it: buckets of hashed
+word sequences do.  Chunks of documents send each distinct sequence once, and
+get back how often it occurs; then they send what each occurrence gains, and get
+back which contexts are states.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-DEPTH = 7
-END = b"\n"
-# Documents with ids in one range of this length are scored together.
-CHUNK_IDS = 1024
-_BUCKET_BYTES = 128 << 20
-_WORDS_AT_ONCE = 200_000
-
-
-@dataclass
-class SuffixTree:
-    """Per context length: sorted (context, byte) keys with log10 probabilities, contexts with back-off, and states."""
+from facetwork.llm.repeats import pack, unpack
 
-    keys: list[np.ndarray]
-    logp: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-    states: list[np.ndarray]
+END = b"\n"
+# Text that is scored together, and text whose word sequences fill one bucket.
+_CHUNK_BYTES = 8 << 20
+_BUCKET_BYTES = 40 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_ROWS = "place long, chunk long, keys binary, data array<binary>"
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -54,276 +44,198 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte to predict: packed with up to seven before it in its word (last byte lowest), their number, and its word."""
-    text = np.frombuffer(b"".join(b" " + w if w == END else b" " + w + b" " for w in words), np.uint8)
-    sizes = np.array([len(w) + 1 + (w != END) for w in words])
-    at = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    packed = text.astype("u8")
-    for back in range(1, DEPTH + 1):
-        packed[back:] |= np.where(at[back:] >= back, text[:-back], 0).astype("u8") << np.uint64(8 * back)
-    predicted = at > 0
-    return packed[predicted], np.minimum(at[predicted], DEPTH), np.repeat(np.arange(len(words)), sizes)[predicted]
-
-
-def _low(length: int) -> np.uint64:
-    return np.uint64((1 << 8 * length) - 1)
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def log_probability(tree: SuffixTree, packed: np.ndarray, depth: int) -> np.ndarray:
-    """log10 probability of packed bytes under their contexts of this length."""
-    if depth < 0:
-        return np.full(len(packed), -np.log10(256))
-    at, found = _find(tree.keys[depth], packed & _low(depth + 1))
-    out = tree.logp[depth][at] if len(tree.logp[depth]) else np.zeros(len(packed))
-    rest = np.flatnonzero(~found)
-    if len(rest):
-        at, known = _find(tree.contexts[depth], packed[rest] >> np.uint64(8) & _low(depth))
-        weight = np.where(known, tree.backoff[depth][at], 0.0) if len(tree.backoff[depth]) else 0.0
-        out[rest] = weight + log_probability(tree, packed[rest], depth - 1)
-    return out
-
-
-def word_scores(tree: SuffixTree, words: list[bytes]) -> np.ndarray:
-    """log10 probability of every word."""
-    out = np.zeros(len(words))
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        packed, most, word = positions(words[start:start + _WORDS_AT_ONCE])
-        scores, open_ = np.zeros(len(packed)), np.arange(len(packed))
-        for depth in range(DEPTH, -1, -1):
-            if depth:
-                _, is_state = _find(tree.states[depth], packed[open_] >> np.uint64(8) & _low(depth))
-                is_state &= most[open_] >= depth
-            else:
-                is_state = np.ones(len(open_), bool)
-            here, open_ = open_[is_state], open_[~is_state]
-            scores[here] = log_probability(tree, packed[here], depth)
-        out[start:start + _WORDS_AT_ONCE] = np.bincount(word, scores, len(words[start:start + _WORDS_AT_ONCE]))
-    return out
-
-
-def grow_tree(counts: pd.DataFrame) -> SuffixTree:
-    """The tree of (depth, gram, n): packed contexts with a next byte, and how often they occur.
-
-    Distributions give way to those of the next shorter context as far as new
-    bytes are to be expected (Witten-Bell).  A context becomes a state if its
-    own distribution explains its bytes better than the shorter one does by
-    more than it costs to write down.
-    """
-    tree = SuffixTree([], [], [], [], [])
-    for depth in range(DEPTH + 1):
-        part = counts[counts["depth"] == depth]
-        keys, n = part["gram"].to_numpy("i8").view("u8"), part["n"].to_numpy(float)
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        context = keys >> np.uint64(8)
-        starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]]) if len(keys) else np.zeros(0, int)
-        kinds = np.diff(np.r_[starts, len(keys)])
-        total = np.add.reduceat(n, starts) if len(keys) else n
-        shorter = log_probability(tree, keys, depth - 1)
-        own = np.log10((n + np.repeat(kinds, kinds) * 10 ** shorter) / np.repeat(total + kinds, kinds))
-        gain = np.add.reduceat(n * (own - shorter), starts) * np.log(10) if len(keys) else n
-        tree.keys.append(keys)
-        tree.logp.append(own)
-        tree.contexts.append(context[starts])
-        tree.backoff.append(np.log10(kinds / (total + kinds)))
-        tree.states.append(context[starts][gain > 0.5 * kinds * np.log(np.maximum(total, 2))])
-    return tree
-
-
-def learn_tree(texts: DataFrame, least_share: float = 2e-5) -> SuffixTree:
-    """Learn from all whole texts, the only column of the table.
-
-    Contexts that precede at least `least_share` of all bytes are considered,
-    which bounds their number for each length, and so the tree, by its inverse.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def grams() -> pa.RecordBatch:
-            packed, _, word = positions(list(seen))
-            n = np.fromiter(seen.values(), "i8")[word]
-            order = np.argsort(packed)
-            packed, n = packed[order], n[order]
-            starts = np.flatnonzero(np.r_[True, packed[1:] != packed[:-1]])
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(packed[starts].view("i8")), pa.array(np.add.reduceat(n, starts))], ["packed", "n"])
-
-        seen: Counter[bytes] = Counter()
-        for b in batches:
-            for text in b.column(0).cast(pa.binary()).to_pylist():
-                seen.update(tokens(text))
-                if len(seen) >= _WORDS_AT_ONCE:
-                    yield grams()
-        if seen:
-            yield grams()
-
-    packed = texts.mapInArrow(count, "packed long, n long").groupBy("packed").agg(F.sum("n").alias("n")).checkpoint()
-    total = packed.agg(F.sum("n")).first()[0] or 0
-    # The earliest byte of a context is zero where the word begins later.
-    gram = lambda d: F.col("packed").bitwiseAND(F.lit(int(_low(d + 1).astype("i8"))))
-    grams = F.array(*[F.when((F.shiftrightunsigned(gram(d), 8 * d) != 0) | F.lit(d == 0),
-                             F.struct(F.lit(d).alias("depth"), gram(d).alias("gram"))) for d in range(DEPTH + 1)])
-    by_depth = packed.select("n", F.inline(F.filter(grams, lambda x: x.isNotNull()))) \
-        .groupBy("depth", "gram").agg(F.sum("n").alias("n"))
-    context = F.shiftrightunsigned("gram", 8)
-    common = by_depth.groupBy("depth", context.alias("context")).agg(F.sum("n").alias("in_context"), F.collect_list(F.struct("gram", "n")).alias("next")) \
-        .where(F.col("in_context") >= max(2, least_share * total))
-    return grow_tree(common.select("depth", F.inline("next")).toArrow().to_pandas())
-
-
-def _planes(x: np.ndarray) -> bytes:
-    """Long integers with their bytes apart, so that compression finds the empty ones."""
-    return x.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _longs(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
-
-
-def _vocabulary(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct tokens of some texts, the token at every place, and the number of tokens per text."""
-    each = [tokens(t) for t in texts]
-    index: dict[bytes, int] = {}
-    for words in each:
-        for w in words:
-            index.setdefault(w, len(index))
-    return list(index), np.fromiter((index[w] for words in each for w in words), "i8"), np.array([len(x) for x in each], "i8")
-
-
-def _by_bucket(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of the words by hash, their sorted hashes, and where each bucket starts."""
-    h = np.fromiter(map(xxh3_64_intdigest, words), "u8")
+def distinct(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and for every place which of them stands there."""
     order = np.argsort(h)
     h = h[order]
-    edges = np.searchsorted((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
-    return order, h, edges
-
-
-def _ask(words: list[bytes], chunk: int, buckets: int, *values: np.ndarray) -> pa.Table:
-    """A row per bucket with the sorted hashes of its words and their values."""
-    order, h, edges = _by_bucket(words, buckets)
-    full = [b for b in range(buckets) if edges[b] < edges[b + 1]]
-    columns = [[_planes(np.diff(h[edges[b]:edges[b + 1]], prepend=np.uint64(0))) for b in full]]
-    columns += [[_planes(v[order[edges[b]:edges[b + 1]]]) for b in full] for v in values]
-    names = ["bucket", "chunk", "words", "counts", "weights"][:3 + len(values)]
-    return pa.table([pa.array(full, pa.int32()), pa.array([chunk] * len(full), pa.int64()), *[pa.array(c, pa.binary()) for c in columns]], names)
-
-
-def _totals(t: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray]:
-    """Sizes of the asking rows, order of their hashes, where new ones start, and the summed counts of each."""
-    parts = [np.cumsum(_longs(d).view("u8"), dtype="u8") for d in t["words"].to_pylist()]
-    h, n = np.concatenate(parts), np.concatenate([_longs(d) for d in t["counts"].to_pylist()])
-    order = np.argsort(h, kind="stable")
-    new = np.r_[True, h[order[1:]] != h[order[:-1]]]
-    return list(map(len, parts)), order, new, np.add.reduceat(n[order], np.flatnonzero(new))
-
-
-@dataclass
-class WordTotals:
-    """Training tokens, distinct ones, those seen once, and the share that the tree gives to all seen ones."""
-
-    tokens: int
-    distinct: int
-    once: int
-    share: float
-
-    @property
-    def trust(self) -> float:
-        """How many tokens the tree's opinion is worth: so many that unseen words get the share of words seen once."""
-        return max(self.once, 1) / max(1 - self.share, 1e-3)
-
-
-def count_words(texts: DataFrame, tree: Broadcast, buckets: int) -> WordTotals:
-    """Totals of all words of the texts, the only column of the table."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[pa.RecordBatch]:
-            words = list(seen)
-            share = (10 ** word_scores(tree.value, words)).view("i8")
-            yield from _ask(words, 0, buckets, np.fromiter(seen.values(), "i8"), share).to_batches()
-            seen.clear()
-
-        seen: Counter[bytes] = Counter()
-        for b in batches:
-            for text in b.column(0).cast(pa.binary()).to_pylist():
-                seen.update(tokens(text))
-                if len(seen) >= _WORDS_AT_ONCE:
-                    yield from rows()
-        if seen:
-            yield from rows()
-
-    def add(t: pa.Table) -> pa.Table:
-        _, order, new, total = _totals(t)
-        share = np.concatenate([_longs(d).view("f8") for d in t["weights"].to_pylist()])[order[new]]
-        return pa.table({"n": [int(total.sum())], "v": [len(total)], "once": [int((total == 1).sum())], "share": [float(share.sum())]})
-
-    row = texts.mapInArrow(ask, "bucket int, chunk long, words binary, counts binary, weights binary") \
-        .groupBy("bucket").applyInArrow(add, "n long, v long, once long, share double") \
-        .agg(*[F.sum(c) for c in ("n", "v", "once", "share")]).first()
-    return WordTotals(*[x or 0 for x in row])
+    new = np.ones(len(h), bool)
+    new[1:] = h[1:] != h[:-1]
+    which = np.empty(len(h), "i4")
+    which[order] = np.cumsum(new, dtype="i4") - 1
+    return h[new], which
+
+
+def _numbers_to_bytes(x: np.ndarray) -> bytes:
+    """Non-negative integers in as many bytes as the largest needs, alike bytes together for compression."""
+    width = max(1, (int(x.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + x.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _bytes_to_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :data[0]] = planes.T
+    return out.view("<i8").ravel()
+
+
+def _table(rows: list[tuple[int, int, bytes | None, list[bytes]]]) -> pa.Table:
+    kinds = {"place": pa.int64(), "chunk": pa.int64(), "keys": pa.binary(), "data": pa.list_(pa.binary())}
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+class Sequences:
+    """The distinct word sequences of one length in a chunk, in the order of their hashes."""
+
+    def __init__(self, h: np.ndarray, starts_in_text: np.ndarray, length: int, buckets: int):
+        # 48 bits within a bucket tell sequences apart; single words, whose counts are reported, keep all 64.
+        drop = 0 if length == 1 else max(0, 16 - (buckets - 1).bit_length())
+        self.keys, which = distinct(h[starts_in_text] >> np.uint64(drop))
+        self.at = np.full(len(h), -1, "i4")
+        self.at[starts_in_text] = which
+        bucket = (self.keys >> np.uint64(32 - drop)) * np.uint64(buckets) >> np.uint64(32)
+        self.edges = np.searchsorted(bucket, np.arange(buckets + 1))
+        self.first_place = (length - 1) * buckets
+
+    def count(self, places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(self.at[places], weights, len(self.keys))
+
+    def ask(self, chunk: int, wanted: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, int, bytes, list[bytes]]]:
+        """A row for every bucket, with the wanted sequences and their values."""
+        for b, (start, end) in enumerate(zip(self.edges, self.edges[1:])):
+            mine = start + np.flatnonzero(wanted[start:end])
+            if len(mine) or not self.first_place:
+                yield (self.first_place + b, chunk, pack(self.keys[mine]),
+                       [v[mine].tobytes() if v.dtype == "f4" else _numbers_to_bytes(v[mine]) for v in values])
+
+
+class Chunk:
+    """Some texts as sequences of one to depth + 1 words, each filed under its last word."""
+
+    def __init__(self, t: pa.Table, depth: int, buckets: int):
+        words = [tokens(x) for x in t["text"].to_pylist()]
+        self.sizes = np.array([len(x) for x in words], "i8")
+        h = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), "u8", int(self.sizes.sum()))
+        del words
+        self.before = np.arange(len(h)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.learnt = np.repeat(~np.array(t["held_out"].to_pylist(), bool), self.sizes)
+        self.levels, g = [], h
+        for length in range(1, depth + 2):
+            if length > 1:
+                g = np.r_[np.uint64(0), g[:-1]] * _BASE + h
+            self.levels.append(Sequences(g, self.before >= length - 1, length, buckets))
+
+    def contexts(self, n: list[np.ndarray], total: int, length: int, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For words with so many before them: which context it is, and how often it occurs, with the word and without
+        its first word, and both."""
+        context = self.levels[length - 1].at[places - 1]
+        shorter = n[length - 2][self.levels[length - 2].at[places - 1]] if length > 1 else np.full(len(places), total)
+        return (context, n[length - 1][context], n[length][self.levels[length].at[places]],
+                shorter, n[length - 1][self.levels[length - 1].at[places]])
+
+
+def add_counts(t: pa.Table) -> pa.Table:
+    """Answer every chunk with how often its sequences occur in all; before them go the totals of the bucket."""
+    keys = [unpack(k) for k in t["keys"].to_pylist()]
+    found, which = distinct(np.concatenate(keys))
+    n = np.bincount(which, np.concatenate([_bytes_to_numbers(d[0]) for d in t["data"].to_pylist()]), len(found)).astype("i8")
+    totals = np.array([n.sum(), (n > 0).sum(), (n == 1).sum()])
+    edges = np.cumsum([0, *map(len, keys)])
+    return _table([(place, chunk, None, [_numbers_to_bytes(totals), _numbers_to_bytes(n[which[a:b]])])
+                   for place, chunk, a, b in zip(t["place"].to_pylist(), t["chunk"].to_pylist(), edges, edges[1:])])
+
+
+def new_word_share(gain: np.ndarray, again: np.ndarray, new: np.ndarray, least_gain: float) -> np.ndarray:
+    """Which contexts are states, as the share of 255 that they leave to shorter states; zero for the others.
+
+    `gain` is the log-likelihood won on words that follow the context elsewhere
+    too, which are `again` in number; `new` is the number of the others.
+    """
+    share = (new + 0.5) / (again + new + 1)
+    won = gain + again * np.log(1 - share) + new * np.log(share)
+    return np.where(won > least_gain, np.clip(np.ceil(255 * share), 1, 255), 0).astype("i8")
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out_col: str = "held_out",
-                least_share: float = 2e-5) -> DataFrame:
+                depth: int = 2, least_gain: float = 2.0) -> DataFrame:
     """Score every whole text with a tree, and a base of word counts, learnt from those not held out.
 
+    Contexts have up to `depth` words, and become states if they win more than
+    `least_gain` nats on words predicted from the other occurrences.  Words that
+    training texts lack count as one, as likely as all words seen once.
+
     Returns the id, held_out, n_tokens (words and one end), n_known (tokens
     that training texts have), train_tokens, base_score (log10 probability by
     single token counts, 0.1 added to each and to one unknown token) and score
-    (log10 probability by the tree and its words).  Null and empty texts are
-    just an end; a null in held_out counts as true.  Null ids are kept,
-    repeated rows stay repeated, other columns are ignored, and an empty table
-    gives an empty result.
+    (log10 probability by the tree).  Null and empty texts are just an end; a
+    null in held_out counts as true.  Null ids are kept, repeated rows stay
+    repeated, other columns are ignored, and an empty table gives an empty
+    result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(held_out_col), F.lit(True)).alias("held_out"),
                        F.col(text_col).cast("string").cast("binary").alias("text"))
-    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES
-    learnt = docs.where("not held_out").select("text")
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(learnt, least_share))
-    all_words = count_words(learnt, tree, buckets)
-
-    def ask(t: pa.Table) -> pa.Table:
-        words, word, sizes = _vocabulary(t["text"].to_pylist())
-        known = np.repeat(~np.array(t["held_out"].to_pylist(), bool), sizes)
-        return _ask(words, t["chunk"][0].as_py(), buckets, np.bincount(word[known], minlength=len(words)))
-
-    def answer(t: pa.Table) -> pa.Table:
-        sizes, order, new, total = _totals(t)
-        out = np.empty(len(order), "i8")
-        out[order] = total[np.cumsum(new) - 1]
-        edges = np.cumsum([0, *sizes])
-        return pa.table({"bucket": t["bucket"], "chunk": t["chunk"],
-                         "counts": pa.array([_planes(out[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())})
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // _BUCKET_BYTES
+
+    def ask_counts(t: pa.Table) -> pa.Table:
+        c, chunk = Chunk(t, depth, buckets), t["chunk"][0].as_py()
+        return _table([row for level in c.levels
+                       for row in level.ask(chunk, np.ones(len(level.keys), bool), level.count(c.learnt & (level.at >= 0)))])
+
+    def ask_states(t: pa.Table, replies: pa.Table) -> pa.Table:
+        if not t.num_rows:
+            return _table([])
+        c, chunk = Chunk(t, depth, buckets), t["chunk"][0].as_py()
+        by_place = dict(zip(replies["place"].to_pylist(), replies["data"].to_pylist()))
+        n = [np.concatenate([_bytes_to_numbers(by_place[p][1]) for p in range(s.first_place, s.first_place + buckets) if p in by_place])
+             for s in c.levels]
+        totals = sum(_bytes_to_numbers(by_place[p][0]) for p in range(buckets))
+        # A note to this chunk itself, passed through.
+        rows = [(-1 - chunk, chunk, None, [_numbers_to_bytes(x) for x in (totals, *n)])]
+        for length in range(1, depth + 1):
+            places = np.flatnonzero(c.learnt & (c.before >= length))
+            context, n_context, n_both, n_shorter, n_word = c.contexts(n, totals[0], length, places)
+            again = n_both > 1
+            won = np.log((n_both[again] - 1) / (n_context[again] - 1) * (n_shorter[again] - 1) / (n_word[again] - 1))
+            level, m = c.levels[length - 1], len(n[length - 1])
+            rows += level.ask(chunk, n[length - 1] > 1, np.bincount(context[again], won, m).astype("f4"),
+                              np.bincount(context[again], minlength=m), np.bincount(context[~again], minlength=m))
+        return _table(rows)
+
+    def find_states(t: pa.Table) -> pa.Table:
+        if t["place"][0].as_py() < 0:
+            return t.select(["place", "chunk", "keys", "data"])
+        keys, data = [unpack(k) for k in t["keys"].to_pylist()], t["data"].to_pylist()
+        found, which = distinct(np.concatenate(keys))
+        gain, again, new = (np.bincount(which, np.concatenate([read(d[i]) for d in data]), len(found))
+                            for i, read in enumerate((lambda d: np.frombuffer(d, "f4"), _bytes_to_numbers, _bytes_to_numbers)))
+        share = new_word_share(gain, again, new, least_gain)
+        edges = np.cumsum([0, *map(len, keys)])
+        return _table([(place, chunk, None, [_numbers_to_bytes(share[which[a:b]])])
+                       for place, chunk, a, b in zip(t["place"].to_pylist(), t["chunk"].to_pylist(), edges, edges[1:])])
 
     def score(t: pa.Table, replies: pa.Table) -> pa.Table:
-        names = ["id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         if not t.num_rows:
             return pa.table([pa.array([], k) for k in kinds], names)
-        words, word, sizes = _vocabulary(t["text"].to_pylist())
-        total = np.empty(len(words), "i8")
-        total[_by_bucket(words, buckets)[0]] = np.concatenate([_longs(d) for d in replies.sort_by("bucket")["counts"].to_pylist()])
-        n, trust = all_words.tokens, all_words.trust
-        base = np.log10((total + 0.1) / (n + 0.1 * (all_words.distinct + 1)))
-        seen = total + trust * 10 ** word_scores(tree.value, words)
-        model = np.log10(np.where(total > 0, seen, trust * max(1 - all_words.share, 1e-3)) / (n + trust))
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        add = lambda values: np.bincount(text, values[word], len(sizes))
-        return pa.table([t["id"], t["held_out"], pa.array(sizes), pa.array(add(total > 0).astype("i8")),
-                         pa.array(add(base)), pa.array(add(model))], names)
-
-    by_chunk = docs.select(F.coalesce(F.floor(F.col("id") / CHUNK_IDS), F.lit(-1)).cast("long").alias("chunk"), "*").groupBy("chunk")
-    replies = by_chunk.applyInArrow(ask, "bucket int, chunk long, words binary, counts binary") \
-        .groupBy("bucket").applyInArrow(answer, "bucket int, chunk long, counts binary")
-    return by_chunk.cogroup(replies.groupBy("chunk")).applyInArrow(
-        score, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double") \
-        .select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
-                F.lit(all_words.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        c, chunk = Chunk(t, depth, buckets), t["chunk"][0].as_py()
+        by_place = dict(zip(replies["place"].to_pylist(), replies["data"].to_pylist()))
+        (total, kinds_of_words, once), *n = map(_bytes_to_numbers, by_place[-1 - chunk])
+        count = n[0][c.levels[0].at]
+        base = np.log10((count + 0.1) / (total + 0.1 * (kinds_of_words + 1)))
+        unseen = max(once, 1)
+        p = np.where(count > 0, count, unseen) / (total + unseen)
+        for length in range(1, depth + 1):
+            first = c.levels[length - 1].first_place
+            share = np.zeros(len(n[length - 1]))
+            share[n[length - 1] > 1] = np.concatenate(
+                [np.zeros(0), *[_bytes_to_numbers(by_place[b][0]) for b in range(first, first + buckets) if b in by_place]]) / 255
+            places = np.flatnonzero(c.before >= length)
+            places = places[share[c.levels[length - 1].at[places - 1]] > 0]
+            context, n_context, n_both, *_ = c.contexts(n, total, length, places)
+            p[places] = (1 - share[context]) * n_both / n_context + share[context] * p[places]
+        text = np.repeat(np.arange(len(c.sizes)), c.sizes)
+        add = lambda values: np.bincount(text, values, len(c.sizes))
+        return pa.table([t["id"], t["held_out"], pa.array(c.sizes), pa.array(add(count > 0).astype("i8")),
+                         pa.array(np.full(len(c.sizes), total)), pa.array(add(base)), pa.array(add(np.log10(p)))], names)
+
+    # Texts are dealt by hash, so that neither long texts nor null ids gather in one chunk.
+    by_chunk = docs.select(F.pmod(F.xxhash64("id", "text"), F.lit(1 + size // _CHUNK_BYTES)).alias("chunk"), "*").groupBy("chunk")
+    counts = by_chunk.applyInArrow(ask_counts, _ROWS).groupBy("place").applyInArrow(add_counts, _ROWS)
+    states = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(ask_states, _ROWS).groupBy("place").applyInArrow(find_states, _ROWS)
+    return by_chunk.cogroup(states.groupBy("chunk")).applyInArrow(
+        score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double") \
+        .withColumnRenamed("id", id_col)
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
