@@ -20,6 +20,7 @@ back which contexts are states.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -35,6 +36,8 @@ END = b"\n"
 # Text that is scored together, and text whose word sequences fill one bucket.
 _CHUNK_BYTES = 8 << 20
 _BUCKET_BYTES = 40 << 20
+# Gains travel as whole numbers of this part of a nat.
+_STEPS = 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = "place long, chunk long, keys binary, data array<binary>"
 
@@ -56,16 +59,19 @@ def distinct(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _numbers_to_bytes(x: np.ndarray) -> bytes:
-    """Non-negative integers in as many bytes as the largest needs, alike bytes together for compression."""
+    """Non-negative integers, most of them small: as many bytes as the largest needs, those of one rank together, compressed."""
     width = max(1, (int(x.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + x.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    coder = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    parts = [coder.compress((x >> 8 * i).astype(np.uint8).tobytes()) for i in range(width)]
+    return b"".join([bytes([width]), *parts, coder.flush()])
 
 
 def _bytes_to_numbers(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :data[0]] = planes.T
-    return out.view("<i8").ravel()
+    ranks = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    out = ranks[0].astype("i8")
+    for i, rank in enumerate(ranks[1:], 1):
+        out |= rank.astype("i8") << 8 * i
+    return out
 
 
 def _table(rows: list[tuple[int, int, bytes | None, list[bytes]]]) -> pa.Table:
@@ -77,8 +83,8 @@ class Sequences:
     """The distinct word sequences of one length in a chunk, in the order of their hashes."""
 
     def __init__(self, h: np.ndarray, starts_in_text: np.ndarray, length: int, buckets: int):
-        # 48 bits within a bucket tell sequences apart; single words, whose counts are reported, keep all 64.
-        drop = 0 if length == 1 else max(0, 16 - (buckets - 1).bit_length())
+        # 40 bits within a bucket tell sequences apart; single words, whose counts are reported, get 56.
+        drop = max(0, (8 if length == 1 else 24) - (buckets - 1).bit_length())
         self.keys, which = distinct(h[starts_in_text] >> np.uint64(drop))
         self.at = np.full(len(h), -1, "i4")
         self.at[starts_in_text] = which
@@ -90,12 +96,11 @@ class Sequences:
         return np.bincount(self.at[places], weights, len(self.keys))
 
     def ask(self, chunk: int, wanted: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, int, bytes, list[bytes]]]:
-        """A row for every bucket, with the wanted sequences and their values."""
+        """A row for every bucket with wanted sequences, and their values; buckets of single words are always asked."""
         for b, (start, end) in enumerate(zip(self.edges, self.edges[1:])):
             mine = start + np.flatnonzero(wanted[start:end])
             if len(mine) or not self.first_place:
-                yield (self.first_place + b, chunk, pack(self.keys[mine]),
-                       [v[mine].tobytes() if v.dtype == "f4" else _numbers_to_bytes(v[mine]) for v in values])
+                yield self.first_place + b, chunk, pack(self.keys[mine]), [_numbers_to_bytes(v[mine]) for v in values]
 
 
 class Chunk:
@@ -122,6 +127,14 @@ class Chunk:
         return (context, n[length - 1][context], n[length][self.levels[length].at[places]],
                 shorter, n[length - 1][self.levels[length - 1].at[places]])
 
+    def open_contexts(self, n: list[np.ndarray], length: int) -> np.ndarray:
+        """Which contexts of this length may be states: not those seen once, or twice with different words."""
+        places = np.flatnonzero(self.learnt & (self.before >= length))
+        places = places[n[length][self.levels[length].at[places]] == 1]
+        new = np.zeros(len(n[length - 1]), bool)
+        new[self.levels[length - 1].at[places - 1]] = True
+        return n[length - 1] > 1 + new
+
 
 def add_counts(t: pa.Table) -> pa.Table:
     """Answer every chunk with how often its sequences occur in all; before them go the totals of the bucket."""
@@ -171,36 +184,38 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return _table([row for level in c.levels
                        for row in level.ask(chunk, np.ones(len(level.keys), bool), level.count(c.learnt & (level.at >= 0)))])
 
+    def read_counts(replies: pa.Table, c: Chunk) -> tuple[np.ndarray, list[np.ndarray], dict[int, list[bytes]]]:
+        """Training words, distinct ones and those seen once; counts of the chunk's sequences; all replies by place."""
+        by_place = dict(zip(replies["place"].to_pylist(), replies["data"].to_pylist()))
+        n = [np.concatenate([np.zeros(0, "i8"), *[_bytes_to_numbers(by_place[p][1]) for p in range(s.first_place, s.first_place + buckets) if p in by_place]])
+             for s in c.levels]
+        return sum(_bytes_to_numbers(by_place[p][0]) for p in range(buckets)), n, by_place
+
     def ask_states(t: pa.Table, replies: pa.Table) -> pa.Table:
         if not t.num_rows:
             return _table([])
         c, chunk = Chunk(t, depth, buckets), t["chunk"][0].as_py()
-        by_place = dict(zip(replies["place"].to_pylist(), replies["data"].to_pylist()))
-        n = [np.concatenate([_bytes_to_numbers(by_place[p][1]) for p in range(s.first_place, s.first_place + buckets) if p in by_place])
-             for s in c.levels]
-        totals = sum(_bytes_to_numbers(by_place[p][0]) for p in range(buckets))
-        # A note to this chunk itself, passed through.
-        rows = [(-1 - chunk, chunk, None, [_numbers_to_bytes(x) for x in (totals, *n)])]
+        (total, _, _), n, _ = read_counts(replies, c)
+        rows = []
         for length in range(1, depth + 1):
             places = np.flatnonzero(c.learnt & (c.before >= length))
-            context, n_context, n_both, n_shorter, n_word = c.contexts(n, totals[0], length, places)
+            context, n_context, n_both, n_shorter, n_word = c.contexts(n, total, length, places)
             again = n_both > 1
             won = np.log((n_both[again] - 1) / (n_context[again] - 1) * (n_shorter[again] - 1) / (n_word[again] - 1))
-            level, m = c.levels[length - 1], len(n[length - 1])
-            rows += level.ask(chunk, n[length - 1] > 1, np.bincount(context[again], won, m).astype("f4"),
-                              np.bincount(context[again], minlength=m), np.bincount(context[~again], minlength=m))
+            m = len(n[length - 1])
+            won = np.rint(_STEPS * np.bincount(context[again], won, m)).astype("i8")
+            rows += c.levels[length - 1].ask(chunk, c.open_contexts(n, length), np.maximum(won, 0), np.maximum(-won, 0),
+                                             np.bincount(context[again], minlength=m), np.bincount(context[~again], minlength=m))
         return _table(rows)
 
     def find_states(t: pa.Table) -> pa.Table:
-        if t["place"][0].as_py() < 0:
-            return t.select(["place", "chunk", "keys", "data"])
         keys, data = [unpack(k) for k in t["keys"].to_pylist()], t["data"].to_pylist()
         found, which = distinct(np.concatenate(keys))
-        gain, again, new = (np.bincount(which, np.concatenate([read(d[i]) for d in data]), len(found))
-                            for i, read in enumerate((lambda d: np.frombuffer(d, "f4"), _bytes_to_numbers, _bytes_to_numbers)))
-        share = new_word_share(gain, again, new, least_gain)
+        won, lost, again, new = (np.bincount(which, np.concatenate([_bytes_to_numbers(d[i]) for d in data]), len(found)) for i in range(4))
+        share = new_word_share((won - lost) / _STEPS, again, new, least_gain)
         edges = np.cumsum([0, *map(len, keys)])
-        return _table([(place, chunk, None, [_numbers_to_bytes(share[which[a:b]])])
+        # Places below zero tell these answers from the counts.
+        return _table([(-1 - place, chunk, None, [_numbers_to_bytes(share[which[a:b]])])
                        for place, chunk, a, b in zip(t["place"].to_pylist(), t["chunk"].to_pylist(), edges, edges[1:])])
 
     def score(t: pa.Table, replies: pa.Table) -> pa.Table:
@@ -208,9 +223,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         if not t.num_rows:
             return pa.table([pa.array([], k) for k in kinds], names)
-        c, chunk = Chunk(t, depth, buckets), t["chunk"][0].as_py()
-        by_place = dict(zip(replies["place"].to_pylist(), replies["data"].to_pylist()))
-        (total, kinds_of_words, once), *n = map(_bytes_to_numbers, by_place[-1 - chunk])
+        c = Chunk(t, depth, buckets)
+        (total, kinds_of_words, once), n, by_place = read_counts(replies, c)
         count = n[0][c.levels[0].at]
         base = np.log10((count + 0.1) / (total + 0.1 * (kinds_of_words + 1)))
         unseen = max(once, 1)
@@ -218,8 +232,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for length in range(1, depth + 1):
             first = c.levels[length - 1].first_place
             share = np.zeros(len(n[length - 1]))
-            share[n[length - 1] > 1] = np.concatenate(
-                [np.zeros(0), *[_bytes_to_numbers(by_place[b][0]) for b in range(first, first + buckets) if b in by_place]]) / 255
+            share[c.open_contexts(n, length)] = np.concatenate(
+                [np.zeros(0), *[_bytes_to_numbers(by_place[-1 - b][0]) for b in range(first, first + buckets) if -1 - b in by_place]]) / 255
             places = np.flatnonzero(c.before >= length)
             places = places[share[c.levels[length - 1].at[places - 1]] > 0]
             context, n_context, n_both, *_ = c.contexts(n, total, length, places)
@@ -233,7 +247,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     by_chunk = docs.select(F.pmod(F.xxhash64("id", "text"), F.lit(1 + size // _CHUNK_BYTES)).alias("chunk"), "*").groupBy("chunk")
     counts = by_chunk.applyInArrow(ask_counts, _ROWS).groupBy("place").applyInArrow(add_counts, _ROWS)
     states = by_chunk.cogroup(counts.groupBy("chunk")).applyInArrow(ask_states, _ROWS).groupBy("place").applyInArrow(find_states, _ROWS)
-    return by_chunk.cogroup(states.groupBy("chunk")).applyInArrow(
+    return by_chunk.cogroup(states.unionByName(counts).groupBy("chunk")).applyInArrow(
         score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double") \
         .withColumnRenamed("id", id_col)
 
