@@ -38,6 +38,7 @@ _CHUNK_BYTES = 8 << 20
 _BUCKET_BYTES = 40 << 20
 # Gains travel as whole numbers of this part of a nat.
 _STEPS = 16
+_SEQUENCE_BITS = 35
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = "place long, chunk long, keys binary, data array<binary>"
 
@@ -83,8 +84,9 @@ class Sequences:
     """The distinct word sequences of one length in a chunk, in the order of their hashes."""
 
     def __init__(self, h: np.ndarray, starts_in_text: np.ndarray, length: int, buckets: int):
-        # 40 bits within a bucket tell sequences apart; single words, whose counts are reported, get 56.
-        drop = max(0, (8 if length == 1 else 24) - (buckets - 1).bit_length())
+        # Single words, whose counts are reported, are told apart by 56 bits within a bucket.  Others get 35: a bucket has some
+        # five million, so one in 7,000 that the training texts lack is taken for another that they have.
+        drop = max(0, 64 - (56 if length == 1 else _SEQUENCE_BITS) - (buckets - 1).bit_length())
         self.keys, which = distinct(h[starts_in_text] >> np.uint64(drop))
         self.at = np.full(len(h), -1, "i4")
         self.at[starts_in_text] = which
@@ -95,12 +97,12 @@ class Sequences:
     def count(self, places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(self.at[places], weights, len(self.keys))
 
-    def ask(self, chunk: int, wanted: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, int, bytes, list[bytes]]]:
+    def ask(self, chunk: int, wanted: np.ndarray, *values: np.ndarray, drop: int = 0) -> Iterator[tuple[int, int, bytes, list[bytes]]]:
         """A row for every bucket with wanted sequences, and their values; buckets of single words are always asked."""
         for b, (start, end) in enumerate(zip(self.edges, self.edges[1:])):
             mine = start + np.flatnonzero(wanted[start:end])
             if len(mine) or not self.first_place:
-                yield self.first_place + b, chunk, pack(self.keys[mine]), [_numbers_to_bytes(v[mine]) for v in values]
+                yield self.first_place + b, chunk, pack(self.keys[mine] >> np.uint64(drop)), [_numbers_to_bytes(v[mine]) for v in values]
 
 
 class Chunk:
@@ -205,7 +207,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             m = len(n[length - 1])
             won = np.rint(_STEPS * np.bincount(context[again], won, m)).astype("i8")
             rows += c.levels[length - 1].ask(chunk, c.open_contexts(n, length), np.maximum(won, 0), np.maximum(-won, 0),
-                                             np.bincount(context[again], minlength=m), np.bincount(context[~again], minlength=m))
+                                             np.bincount(context[again], minlength=m), np.bincount(context[~again], minlength=m),
+                                             drop=56 - _SEQUENCE_BITS if length == 1 else 0)
         return _table(rows)
 
     def find_states(t: pa.Table) -> pa.Table:
