@@ -126,8 +126,11 @@ class Chunk:
         its first word, and both."""
         context = self.levels[length - 1].at[places - 1]
         shorter = n[length - 2][self.levels[length - 2].at[places - 1]] if length > 1 else np.full(len(places), total)
-        return (context, n[length - 1][context], n[length][self.levels[length].at[places]],
-                shorter, n[length - 1][self.levels[length - 1].at[places]])
+        # A longer sequence is never more common than its parts; only one taken for another could seem so.
+        n_context = np.minimum(n[length - 1][context], shorter)
+        n_word = n[length - 1][self.levels[length - 1].at[places]]
+        n_both = np.minimum(np.minimum(n[length][self.levels[length].at[places]], n_context), n_word)
+        return context, n_context, n_both, shorter, n_word
 
     def open_contexts(self, n: list[np.ndarray], length: int) -> np.ndarray:
         """Which contexts of this length may be states: not those seen once, or twice with different words."""
@@ -240,7 +243,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             places = np.flatnonzero(c.before >= length)
             places = places[share[c.levels[length - 1].at[places - 1]] > 0]
             context, n_context, n_both, *_ = c.contexts(n, total, length, places)
-            p[places] = (1 - share[context]) * n_both / n_context + share[context] * p[places]
+            p[places] = (1 - share[context]) * n_both / np.maximum(n_context, 1) + share[context] * p[places]
         text = np.repeat(np.arange(len(c.sizes)), c.sizes)
         add = lambda values: np.bincount(text, values, len(c.sizes))
         return pa.table([t["id"], t["held_out"], pa.array(c.sizes), pa.array(add(count > 0).astype("i8")),

@@ -76,6 +76,12 @@ def test_scores_equal_those_of_a_tree_built_by_hand(spark, monkeypatch, depth):
         assert math.isclose(r.score, want, rel_tol=1e-9)
 
 
+def test_sequences_taken_for_others_leave_scores_finite(spark, sf001, monkeypatch):
+    monkeypatch.setattr(lm, "_SEQUENCE_BITS", 16)
+    scores = [r.score for r in lm.scored_documents(spark, sf001).select("score").collect()]
+    assert all(math.isfinite(x) and x <= 0 for x in scores)
+
+
 def test_empty_table_and_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b", True)], "doc_id long, text string, held_out boolean")
     assert lm.score_texts(df.limit(0)).count() == 0
