@@ -12,6 +12,9 @@ row per path and type before the next level is looked at.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +47,27 @@ def _inner_objects(fields: DataFrame) -> DataFrame:
     return down.filter(F.schema_of_variant("node").startswith("OBJECT"))
 
 
+def _counts_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per path and type of each batch."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["path", "json_type"]).aggregate([("n", "sum"), ("empty", "sum"), ("example", "min")])
+        yield from counts.select(["path", "json_type", "n_sum", "empty_sum", "example_min"]).rename_columns(batch.schema.names).to_batches()
+
+
 def _path_counts(fields: DataFrame) -> DataFrame:
-    """Per path and type: fields, empty ones, the least example, and whether any can be opened."""
+    """Per path and type: fields, empty ones, and the least example.
+
+    Spark sorts all rows of a task to find the least text of each group.  So
+    fields are counted batch by batch first, and only those counts are sorted.
+    """
     text = F.when(~F.col("json_type").isin("object", "array", "null"), F.try_variant_get("value", "$", "string"))
     empty = (F.col("json_type") == "null") | (F.col("json_type") == "string") & F.trim(text).isin("", "-")
     example = F.when(F.col("key").isin(*PERSONAL_KEYS), F.when(text.isNotNull(), MASK)).otherwise(F.substring(text, 1, EXAMPLE_LENGTH))
-    return fields.groupBy("path", "json_type").agg(
-        F.count("*").alias("n"), F.count_if(empty).alias("empty"), F.min(F.when(~empty, example)).alias("example"))
+    counted = fields.select("path", "json_type", F.lit(1).cast("long").alias("n"), empty.cast("long").alias("empty"),
+                            F.when(~empty, example).alias("example")) \
+        .mapInArrow(_counts_of_batches, "path string, json_type string, n long, empty long, example string")
+    return counted.groupBy("path", "json_type").agg(
+        F.sum("n").alias("n"), F.sum("empty").alias("empty"), F.min("example").alias("example"))
 
 
 def profile_documents(docs: DataFrame, doc_col: str = "payload") -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from facetwork.operators import catalog, pages
+from facetwork.operators import catalog, document_profile, pages
 from facetwork.operators.document_profile import profile_documents
 from facetwork.sources.documents import land_event_documents, normalize_documents
 
@@ -52,6 +52,18 @@ def test_profile_counts_types_and_masks_people(spark):
         "o.deep": (["object"], 25.0, 0.0, None), "o.deep.x": (["number"], 25.0, 0.0, "1.5")}
 
 
+def test_profile_sorts_counts_and_not_fields(spark):
+    values = ["b", "-", None, "é", "a", 1]
+    fields = spark.range(0, 60_000, numPartitions=2).select(
+        F.lit("x").alias("path"), F.lit("x").alias("key"), F.try_parse_json(F.element_at(
+            F.array(*[F.lit(json.dumps(v)) for v in values]), (F.col("id") % 6 + 1).cast("int"))).alias("value"))
+    counts = document_profile._path_counts(fields.withColumn("json_type", document_profile._kind(F.col("value"))))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.rfind("Sort ") < plan.find("MapInArrow")  # children come last
+    assert {r.json_type: (r.n, r.empty, r.example) for r in counts.collect()} == {
+        "string": (40_000, 10_000, "a"), "null": (10_000, 10_000, None), "integer": (10_000, 0, "1")}
+
+
 def _page(*blocks, head=""):
     return head + "".join(f'<script type="application/ld+json">{b}</script>' for b in blocks)
 
