@@ -70,6 +70,12 @@ def block_tables(radius: int) -> list[int]:
 
 
 def _tables(fp: str, radius: int) -> Column:
+    """One row per permuted table.
+
+    Spark's size estimates leave out that this multiplies rows, and it would
+    broadcast the result as if it were small.  So joins of these rows ask for a
+    merge join.
+    """
     return F.inline(F.array(*[F.struct(F.lit(i).alias("part"), F.col(fp).bitwiseAND(F.lit(m)).alias("key"))
                               for i, m in enumerate(block_tables(radius))]))
 
@@ -81,7 +87,7 @@ def within_radius(queries: DataFrame, index: DataFrame, radius: int = 3) -> Data
     """
     q = queries.select("fp").distinct().select("fp", _tables("fp", radius))
     x = index.select(F.col("fp").alias("found")).distinct().select("found", _tables("found", radius))
-    return q.join(x, ["part", "key"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("found"))) <= radius) \
+    return q.join(x.hint("merge"), ["part", "key"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("found"))) <= radius) \
         .select("fp", "found").distinct()
 
 
@@ -95,4 +101,4 @@ def has_neighbour(fps: DataFrame, radius: int = 3) -> DataFrame:
     other = tables.select(F.col("fp").alias("found"), F.col("part").alias("part2"), F.col("key").alias("key2"))
     near = (F.col("part") == F.col("part2")) & (F.col("key") == F.col("key2")) & (F.col("fp") != F.col("found")) \
         & (F.bit_count(F.col("fp").bitwiseXOR(F.col("found"))) <= radius)
-    return tables.join(other, near, "left_semi").select("fp").distinct()
+    return tables.join(other.hint("merge"), near, "left_semi").select("fp").distinct()

@@ -46,3 +46,9 @@ def test_block_tables_find_everything_in_the_radius(spark):
         assert got == want
         near = {r.fp & (1 << 64) - 1 for r in tf.has_neighbour(df, radius).collect()}
         assert near == {a for a, b in want if a != b}
+
+
+def test_rows_of_permuted_tables_are_not_broadcast(spark):
+    df = spark.range(50).select(F.xxhash64("id").alias("fp"))
+    for found in (tf.within_radius(df, df), tf.has_neighbour(df)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
